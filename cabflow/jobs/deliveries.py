@@ -158,3 +158,132 @@ def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
         .unionByName(bronze.select(F.lit("bronze").alias("layer"), "rows"))
         .unionByName(silver_rows.select(F.lit("silver").alias("layer"), "rows"))
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over the source tables as views.
+
+_TYPES_SQL = """
+cols AS (
+  SELECT table_name, column_name, ordinal_position,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'BOOLEAN' THEN 'boolean'
+                        ELSE lower(data_type) END AS t
+  FROM information_schema.columns
+  WHERE table_name IN ('yellow_trips', 'yellow_trips_alt')
+)"""
+
+SCAN_PERIOD_FILES_SQL = "SELECT * FROM yellow_trips_alt WHERE file_year = 2023 AND file_month = 5"
+
+LANDING_SCHEMA_DRIFT_SQL = f"""
+WITH {_TYPES_SQL}
+SELECT column_name,
+       max(t) FILTER (WHERE table_name = 'yellow_trips') AS yellow_trips_type,
+       max(t) FILTER (WHERE table_name = 'yellow_trips_alt') AS yellow_trips_alt_type,
+       (count(*) < 2 OR min(t) <> max(t)) AS drifted
+FROM cols GROUP BY column_name
+"""
+
+CHECK_REQUIRED_COLUMNS_SQL = f"""
+WITH {_TYPES_SQL},
+req(column_name, alias) AS (VALUES
+  ('VendorID', NULL), ('passenger_count', NULL), ('RatecodeID', NULL), ('PULocationID', NULL),
+  ('DOLocationID', NULL), ('payment_type', NULL), ('airport_fee', 'Airport_fee'), ('total_amount', NULL),
+  ('tpep_pickup_datetime', NULL), ('tpep_dropoff_datetime', NULL)),
+tabs(table_name) AS (VALUES ('yellow_trips'), ('yellow_trips_alt'))
+SELECT tabs.table_name, req.column_name,
+       coalesce(e.column_name, a.column_name) AS found_as, coalesce(e.t, a.t) AS data_type
+FROM tabs CROSS JOIN req
+LEFT JOIN cols e ON e.table_name = tabs.table_name AND e.column_name = req.column_name
+LEFT JOIN cols a ON a.table_name = tabs.table_name AND a.column_name = req.alias
+"""
+
+_OLDER_LAYOUT_COLUMNS = (
+    "congestion_surcharge, total_amount, improvement_surcharge, tolls_amount, tip_amount, mta_tax, extra, "
+    "fare_amount, payment_type, DOLocationID, PULocationID, store_and_fwd_flag, RatecodeID, trip_distance, "
+    "passenger_count, tpep_dropoff_datetime, tpep_pickup_datetime, VendorID, extra_note, file_name, file_year, file_month"
+)
+
+RENAME_DRIFTED_COLUMNS_SQL = f'SELECT "Airport_fee" AS airport_fee, {_OLDER_LAYOUT_COLUMNS} FROM yellow_trips_alt'
+
+NORMALIZE_TYPES_SQL = """
+SELECT CAST("Airport_fee" AS DOUBLE) AS airport_fee, congestion_surcharge, total_amount, improvement_surcharge,
+       tolls_amount, tip_amount, mta_tax, extra, fare_amount, CAST(payment_type AS BIGINT) AS payment_type,
+       CAST(DOLocationID AS BIGINT) AS DOLocationID, CAST(PULocationID AS BIGINT) AS PULocationID,
+       store_and_fwd_flag, CAST(RatecodeID AS DOUBLE) AS RatecodeID, trip_distance,
+       CAST(passenger_count AS DOUBLE) AS passenger_count, tpep_dropoff_datetime, tpep_pickup_datetime,
+       CAST(VendorID AS BIGINT) AS VendorID, extra_note, file_name, file_year, file_month
+FROM yellow_trips_alt
+"""
+
+TAG_SOURCE_FILE_SQL = "SELECT *, file_name AS _source_file FROM yellow_trips"
+
+TAG_PERIOD_SQL = "SELECT *, file_year AS _year, file_month AS _month FROM yellow_trips"
+
+UNION_DRIFTED_SQL = f"WITH {inputs.LANDING_ROWS_SQL} SELECT * FROM landing"
+
+SELECT_REQUIRED_SQL = f"""WITH {inputs.LANDING_ROWS_SQL}
+SELECT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime FROM landing"""
+
+_WITH_TYPED = f"WITH {inputs.LANDING_ROWS_SQL},{inputs.TYPED_ROWS_SQL}"
+_TYPED8 = (
+    "VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime, "
+    "trip_year, trip_month, trip_hour"
+)
+
+CAST_SERVING_TYPES_SQL = f"""{_WITH_TYPED}
+SELECT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime FROM typed"""
+
+DERIVE_CALENDAR_SQL = f"{_WITH_TYPED} SELECT {_TYPED8} FROM typed"
+
+REQUIRE_PASSENGERS_SQL = f"{_WITH_TYPED} SELECT {_TYPED8} FROM typed WHERE passenger_count > 0"
+
+REQUIRE_NONNEGATIVE_AMOUNT_SQL = f"{_WITH_TYPED} SELECT {_TYPED8} FROM typed WHERE total_amount >= 0"
+
+REQUIRE_CHRONOLOGY_SQL = f"""{_WITH_TYPED} SELECT {_TYPED8} FROM typed
+WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+  AND tpep_dropoff_datetime >= tpep_pickup_datetime"""
+
+RESTRICT_PERIOD_RANGE_SQL = f"""{_WITH_TYPED} SELECT {_TYPED8} FROM typed
+WHERE trip_year = 2023 AND trip_month BETWEEN 1 AND 5"""
+
+DEDUPE_ROWS_SQL = f"{_WITH_TYPED} SELECT DISTINCT {_TYPED8} FROM typed"
+
+CLEAN_TRIPS_SQL = f"{inputs.WITH_SILVER_SQL} SELECT * FROM silver"
+
+DUPLICATE_REPORT_SQL = f"""{_WITH_TYPED},
+groups AS (SELECT count(*) AS n FROM typed GROUP BY {_TYPED8} HAVING count(*) >= 2)
+SELECT CAST(n AS INTEGER) AS copies, count(*) AS groups, CAST(sum(n - 1) AS BIGINT) AS extra_rows
+FROM groups GROUP BY n
+"""
+
+_RULES = {
+    "passengers": "coalesce(passenger_count > 0, false)",
+    "amount": "coalesce(total_amount >= 0, false)",
+    "chronology": (
+        "coalesce(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL "
+        "AND tpep_dropoff_datetime >= tpep_pickup_datetime, false)"
+    ),
+    "period": "coalesce(trip_year = 2023 AND trip_month BETWEEN 1 AND 5, false)",
+    "own_period": "coalesce(trip_year = file_year AND trip_month = file_month, false)",
+    "all_four": f"({inputs.SILVER_RULES_SQL})",
+}
+
+RULE_FAILURE_COUNTS_SQL = f"""{_WITH_TYPED}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS rule, count(*) FILTER (WHERE NOT {cond}) AS failed, count(*) FILTER (WHERE {cond}) AS passed FROM typed"
+    for name, cond in _RULES.items()
+)
+
+CROSS_PERIOD_ROWS_SQL = f"""{_WITH_TYPED}
+SELECT file_year, file_month, trip_year, trip_month, count(*) AS rows
+FROM typed
+WHERE tpep_pickup_datetime IS NOT NULL AND NOT (trip_year = file_year AND trip_month = file_month)
+GROUP BY file_year, file_month, trip_year, trip_month
+"""
+
+ROW_COUNT_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT 'landing' AS layer, (SELECT count(*) FROM yellow_trips) + (SELECT count(*) FROM yellow_trips_alt) AS rows
+UNION ALL SELECT 'bronze', (SELECT count(*) FROM landing)
+UNION ALL SELECT 'silver', (SELECT count(*) FROM silver)
+"""

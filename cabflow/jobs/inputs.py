@@ -58,3 +58,76 @@ def fleet_silver(spark: SparkSession, source_dir: str, fleet: Fleet) -> DataFram
     if fleet == YELLOW:
         return yellow_silver(spark, source_dir)
     return silver_frame(green_delivery(spark, source_dir), fleet)
+
+
+# Reference SQL (DuckDB dialect) over the source tables registered as views
+# under their names.  The fragments below are common table expressions the
+# per-job reference queries are built from; tests compare each job with its
+# reference query.
+
+# Both yellow layouts in bronze types, matched by name, file columns kept.
+LANDING_ROWS_SQL = """
+landing AS (
+  SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+         CAST(RatecodeID AS DOUBLE) AS RatecodeID, store_and_fwd_flag,
+         CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+         CAST(payment_type AS BIGINT) AS payment_type, fare_amount, extra, mta_tax, tip_amount,
+         tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+         CAST(airport_fee AS DOUBLE) AS airport_fee, CAST(NULL AS VARCHAR) AS extra_note,
+         file_name, file_year, file_month
+  FROM yellow_trips
+  UNION ALL
+  SELECT CAST(VendorID AS BIGINT), tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(passenger_count AS DOUBLE), trip_distance, CAST(RatecodeID AS DOUBLE), store_and_fwd_flag,
+         CAST(PULocationID AS BIGINT), CAST(DOLocationID AS BIGINT), CAST(payment_type AS BIGINT),
+         fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+         congestion_surcharge, CAST("Airport_fee" AS DOUBLE), extra_note, file_name, file_year, file_month
+  FROM yellow_trips_alt
+)"""
+
+# The eight typed serving columns plus the file columns; counts truncate toward zero.
+TYPED_ROWS_SQL = """
+typed AS (
+  SELECT TRY_CAST(trunc(VendorID) AS INTEGER) AS VendorID,
+         TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+         CAST(total_amount AS DOUBLE) AS total_amount,
+         tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year,
+         CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month,
+         CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour,
+         file_name, file_year, file_month
+  FROM landing
+)"""
+
+# The four silver rules as one predicate over typed rows (NULL fails).
+SILVER_RULES_SQL = """
+  coalesce(passenger_count > 0, false)
+  AND coalesce(total_amount >= 0, false)
+  AND coalesce(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+               AND tpep_dropoff_datetime >= tpep_pickup_datetime, false)
+  AND coalesce(trip_year = 2023 AND trip_month BETWEEN 1 AND 5, false)"""
+
+SILVER_ROWS_SQL = f"""
+silver AS (
+  SELECT DISTINCT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+         trip_year, trip_month, trip_hour
+  FROM typed
+  WHERE {SILVER_RULES_SQL}
+)"""
+
+WITH_SILVER_SQL = f"WITH {LANDING_ROWS_SQL},{TYPED_ROWS_SQL},{SILVER_ROWS_SQL}"
+
+
+def rounded_mean_sql(col: str, money: bool) -> str:
+    """Mean rounded half up to 2 decimals, exactly, for non-negative inputs.
+
+    Money is summed in whole cents and counts as integers, so the rounding
+    is done on an exact rational rather than on a floating-point mean.  Any
+    NaN makes the mean NaN.
+    """
+    if money:
+        cents = f"TRY_CAST(round({col} * 100) AS BIGINT)"
+        exact = f"((2 * sum({cents}) + count(*)) // (2 * count(*))) / 100.0"
+        return f"CASE WHEN bool_or(isnan({col})) THEN CAST('NaN' AS DOUBLE) ELSE CAST({exact} AS DOUBLE) END"
+    return f"CAST(((200 * sum({col}) + count(*)) // (2 * count(*))) / 100.0 AS DOUBLE)"

@@ -198,3 +198,91 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("bronze_rows", F.lit(0)).cast("bigint").alias("bronze_rows"),
         F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_rows"),
     ).orderBy("period_year", "period_month")
+
+
+# Reference SQL (DuckDB) of the jobs above, over the source tables as views.
+
+SILVER_ROWS_SQL = f"{inputs.WITH_SILVER_SQL} SELECT * FROM silver"
+
+BRONZE_PARTITION_COUNTS_SQL = f"""WITH {inputs.LANDING_ROWS_SQL}
+SELECT file_year AS _year, file_month AS _month, count(*) AS qtd
+FROM landing GROUP BY file_year, file_month ORDER BY 1, 2"""
+
+CLEANING_AUDIT_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT (SELECT count(*) FROM typed) AS rows_before, (SELECT count(*) FROM silver) AS rows_after,
+       (SELECT count(*) FROM typed) - (SELECT count(*) FROM silver) AS rows_removed"""
+
+SILVER_PARTITION_COUNTS_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT trip_year, trip_month, count(*) AS qtd FROM silver GROUP BY trip_year, trip_month ORDER BY 1, 2"""
+
+MONTHLY_MEAN_TOTAL_SQL_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT trip_year, trip_month, {inputs.rounded_mean_sql('total_amount', money=True)} AS avg_total_amount
+FROM silver GROUP BY trip_year, trip_month ORDER BY 1, 2"""
+
+HOURLY_MEAN_PASSENGERS_SQL_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT trip_hour, {inputs.rounded_mean_sql('passenger_count', money=False)} AS avg_passenger_count
+FROM silver WHERE trip_year = 2023 AND trip_month = 5 GROUP BY trip_hour ORDER BY 1"""
+
+SELECT_PERIOD_SQL = f"{inputs.WITH_SILVER_SQL} SELECT * FROM silver WHERE trip_year = 2023 AND trip_month = 5"
+
+BUILD_GOLD_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT 'gold.media_total_amount_por_mes' AS table_name,
+       (SELECT count(DISTINCT (trip_year, trip_month)) FROM silver) AS row_count
+UNION ALL
+SELECT 'gold.media_passageiros_por_hora_maio',
+       (SELECT count(DISTINCT trip_hour) FROM silver WHERE trip_year = 2023 AND trip_month = 5)"""
+
+BUILD_SILVER_OWN_PERIOD_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},{inputs.TYPED_ROWS_SQL},
+own_silver AS (
+  SELECT DISTINCT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+         trip_year, trip_month, trip_hour
+  FROM typed
+  WHERE coalesce(trip_year = file_year AND trip_month = file_month, false) AND {inputs.SILVER_RULES_SQL}
+)
+SELECT * FROM own_silver"""
+
+BUILD_GREEN_SILVER_SQL = """
+WITH green_typed AS (
+  SELECT TRY_CAST(trunc(VendorID) AS INTEGER) AS VendorID,
+         TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+         CAST(total_amount AS DOUBLE) AS total_amount,
+         lpep_pickup_datetime, lpep_dropoff_datetime,
+         CAST(year(lpep_pickup_datetime) AS INTEGER) AS trip_year,
+         CAST(month(lpep_pickup_datetime) AS INTEGER) AS trip_month,
+         CAST(hour(lpep_pickup_datetime) AS INTEGER) AS trip_hour
+  FROM green_trips
+)
+SELECT DISTINCT * FROM green_typed
+WHERE coalesce(passenger_count > 0, false) AND coalesce(total_amount >= 0, false)
+  AND coalesce(lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL
+               AND lpep_dropoff_datetime >= lpep_pickup_datetime, false)
+  AND coalesce(trip_year = 2023 AND trip_month BETWEEN 1 AND 5, false)
+"""
+
+REJECT_REASONS_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},{inputs.TYPED_ROWS_SQL},
+judged AS (
+  SELECT *, CASE
+      WHEN NOT coalesce(passenger_count > 0, false) THEN 'passengers'
+      WHEN NOT coalesce(total_amount >= 0, false) THEN 'amount'
+      WHEN NOT coalesce(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+                        AND tpep_dropoff_datetime >= tpep_pickup_datetime, false) THEN 'chronology'
+      WHEN NOT coalesce(trip_year = 2023 AND trip_month BETWEEN 1 AND 5, false) THEN 'period'
+    END AS reject_reason
+  FROM typed
+)
+SELECT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+       trip_year, trip_month, trip_hour, file_name AS _source_file, file_year AS _year, file_month AS _month,
+       reject_reason
+FROM judged WHERE reject_reason IS NOT NULL"""
+
+ROWS_PER_SOURCE_FILE_SQL = f"""WITH {inputs.LANDING_ROWS_SQL}
+SELECT file_name AS _source_file, file_year AS _year, file_month AS _month, count(*) AS rows
+FROM landing GROUP BY file_name, file_year, file_month"""
+
+LAYER_RECONCILIATION_SQL = f"""{inputs.WITH_SILVER_SQL},
+b AS (SELECT file_year AS y, file_month AS m, count(*) AS n FROM landing GROUP BY 1, 2),
+s AS (SELECT trip_year AS y, trip_month AS m, count(*) AS n FROM silver GROUP BY 1, 2)
+SELECT coalesce(b.y, s.y) AS period_year, coalesce(b.m, s.m) AS period_month,
+       coalesce(b.n, 0) AS bronze_rows, coalesce(s.n, 0) AS silver_rows
+FROM b FULL OUTER JOIN s ON b.y = s.y AND b.m = s.m
+ORDER BY 1, 2"""

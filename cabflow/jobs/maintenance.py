@@ -77,3 +77,53 @@ def land_missing_files(spark: SparkSession, source_dir: str) -> DataFrame:
         inputs.table(spark, source_dir, inputs.REMOTE_FILES),
         inputs.table(spark, source_dir, inputs.LANDED_FILES),
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over the source tables as views.
+
+SILVER_ROWS_SQL = f"{inputs.WITH_SILVER_SQL} SELECT * FROM silver"
+
+REPLAY_FROM_LANDING_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT 'bronze.yellow_tripdata' AS table_name, (SELECT count(*) FROM landing) AS row_count
+UNION ALL SELECT 'silver.yellow_tripdata', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'gold.media_total_amount_por_mes', (SELECT count(DISTINCT (trip_year, trip_month)) FROM silver)
+UNION ALL SELECT 'gold.media_passageiros_por_hora_maio',
+                 (SELECT count(DISTINCT trip_hour) FROM silver WHERE trip_year = 2023 AND trip_month = 5)"""
+
+_TRIP_COLUMNS = (
+    "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, "
+    "store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, "
+    "tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee"
+)
+
+UPSERT_TRIP_UPDATES_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID
+      ORDER BY updated_at DESC, update_id DESC) AS rn
+  FROM trip_updates
+),
+winners AS (SELECT {_TRIP_COLUMNS} FROM ranked WHERE rn = 1)
+SELECT {_TRIP_COLUMNS} FROM landing t
+WHERE NOT EXISTS (
+  SELECT 1 FROM winners w
+  WHERE w.VendorID IS NOT DISTINCT FROM t.VendorID
+    AND w.tpep_pickup_datetime IS NOT DISTINCT FROM t.tpep_pickup_datetime
+    AND w.tpep_dropoff_datetime IS NOT DISTINCT FROM t.tpep_dropoff_datetime
+    AND w.PULocationID IS NOT DISTINCT FROM t.PULocationID)
+UNION ALL
+SELECT {_TRIP_COLUMNS} FROM winners"""
+
+LAND_MISSING_FILES_SQL = """
+WITH wanted AS (
+  SELECT printf('yellow_tripdata_2023-%02d.parquet', m) AS file_name,
+         printf('landing/yellow_tripdata/year=2023/month=%02d/yellow_tripdata_2023-%02d.parquet', m, m) AS landing_path
+  FROM range(1, 6) AS months(m)
+)
+SELECT w.file_name, r.source_uri, w.landing_path, r.content_length AS source_length, l.length AS landed_length,
+       CASE WHEN l.length = r.content_length THEN 'skipped'
+            WHEN r.file_name IS NOT NULL THEN 'copied'
+            ELSE 'unavailable' END AS status
+FROM wanted w
+LEFT JOIN remote_files r ON r.file_name = w.file_name
+LEFT JOIN landed_files l ON l.path = w.landing_path"""

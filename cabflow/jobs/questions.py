@@ -50,3 +50,76 @@ def hourly_mean_passengers_all_fleets(spark: SparkSession, source_dir: str) -> D
     """Question 2 over yellow and green May 2023 silver rows pooled."""
     cols = [TRIP_YEAR_COL, TRIP_MONTH_COL, TRIP_HOUR_COL, "passenger_count"]
     return gold.hourly_mean_passengers(_pooled(spark, source_dir, cols), QUESTION_MONTH)
+
+
+# Reference SQL (DuckDB) of the jobs above, over the source tables as views.
+
+_Q1_BODY = f"""
+SELECT trip_year, trip_month, {inputs.rounded_mean_sql('total_amount', money=True)} AS media_total_amount,
+       count(*) AS qtd_corridas
+FROM {{rows}} GROUP BY trip_year, trip_month ORDER BY trip_year, trip_month
+"""
+
+_Q2_BODY = f"""
+SELECT trip_hour, {inputs.rounded_mean_sql('passenger_count', money=False)} AS media_passenger_count,
+       count(*) AS qtd_corridas
+FROM {{rows}} WHERE trip_year = 2023 AND trip_month = 5 GROUP BY trip_hour ORDER BY trip_hour
+"""
+
+MONTHLY_MEAN_TOTAL_SQL = inputs.WITH_SILVER_SQL + _Q1_BODY.format(rows="silver")
+
+HOURLY_MEAN_PASSENGERS_SQL = inputs.WITH_SILVER_SQL + _Q2_BODY.format(rows="silver")
+
+HOURLY_MEAN_PASSENGERS_BY_MONTH_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT trip_year, trip_month, trip_hour,
+       {inputs.rounded_mean_sql('passenger_count', money=False)} AS media_passenger_count,
+       count(*) AS qtd_corridas
+FROM silver GROUP BY trip_year, trip_month, trip_hour ORDER BY trip_year, trip_month, trip_hour
+"""
+
+OWN_PERIOD_SILVER_ROWS_SQL = f"""
+own_silver AS (
+  SELECT DISTINCT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+         trip_year, trip_month, trip_hour
+  FROM typed
+  WHERE coalesce(trip_year = file_year AND trip_month = file_month, false) AND {inputs.SILVER_RULES_SQL}
+)"""
+
+MONTHLY_MEAN_TOTAL_OWN_PERIOD_SQL = (
+    f"WITH {inputs.LANDING_ROWS_SQL},{inputs.TYPED_ROWS_SQL},{OWN_PERIOD_SILVER_ROWS_SQL}"
+    + _Q1_BODY.format(rows="own_silver")
+)
+
+GREEN_SILVER_ROWS_SQL = f"""
+green_typed AS (
+  SELECT TRY_CAST(trunc(VendorID) AS INTEGER) AS VendorID,
+         TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+         CAST(total_amount AS DOUBLE) AS total_amount,
+         lpep_pickup_datetime, lpep_dropoff_datetime,
+         CAST(year(lpep_pickup_datetime) AS INTEGER) AS trip_year,
+         CAST(month(lpep_pickup_datetime) AS INTEGER) AS trip_month,
+         CAST(hour(lpep_pickup_datetime) AS INTEGER) AS trip_hour
+  FROM green_trips
+),
+green_silver AS (
+  SELECT DISTINCT * FROM green_typed
+  WHERE coalesce(passenger_count > 0, false) AND coalesce(total_amount >= 0, false)
+    AND coalesce(lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL
+                 AND lpep_dropoff_datetime >= lpep_pickup_datetime, false)
+    AND coalesce(trip_year = 2023 AND trip_month BETWEEN 1 AND 5, false)
+)"""
+
+_POOLED_SQL = """
+pooled AS (
+  SELECT trip_year, trip_month, trip_hour, passenger_count, total_amount FROM silver
+  UNION ALL
+  SELECT trip_year, trip_month, trip_hour, passenger_count, total_amount FROM green_silver
+)"""
+
+MONTHLY_MEAN_TOTAL_ALL_FLEETS_SQL = (
+    f"{inputs.WITH_SILVER_SQL},{GREEN_SILVER_ROWS_SQL},{_POOLED_SQL}" + _Q1_BODY.format(rows="pooled")
+)
+
+HOURLY_MEAN_PASSENGERS_ALL_FLEETS_SQL = (
+    f"{inputs.WITH_SILVER_SQL},{GREEN_SILVER_ROWS_SQL},{_POOLED_SQL}" + _Q2_BODY.format(rows="pooled")
+)

@@ -1 +1,55 @@
-"""Streaming jobs."""
+"""Streaming jobs: each drains the deliveries available now and returns the table it keeps.
+
+Run again, a job resumes from its checkpoint: rows already processed are not
+read again, so its table holds every delivered row exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabflow.config import DEFAULT_LAKE, TRIP_HOUR_COL, TRIP_MONTH_COL, TRIP_YEAR_COL
+from cabflow.jobs import inputs, layers as layer_jobs, questions
+from cabflow.plans.bronze import read_bronze
+from cabflow.plans.silver import read_silver
+from cabflow.streaming import layers
+
+LAKE = DEFAULT_LAKE
+MONTHLY_ANSWER_TABLE = f"{LAKE.gold('monthly_mean_total')}_stream"
+HOURLY_ANSWER_TABLE = f"{LAKE.gold('hourly_mean_passengers')}_stream"
+
+
+def _delivery_streams(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: layers.file_stream(spark, source_dir, f"{name}.parquet") for name in inputs.YELLOW_LAYOUTS}
+
+
+def stream_landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both yellow layouts into bronze; bronze read back."""
+    layers.start_landing_to_bronze(spark, _delivery_streams(spark, source_dir), LAKE)
+    return read_bronze(spark, LAKE.bronze())
+
+
+def stream_bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the deliveries into bronze, then bronze into silver; silver read back."""
+    layers.start_landing_to_bronze(spark, _delivery_streams(spark, source_dir), LAKE)
+    layers.start_bronze_to_silver(spark, LAKE)
+    return read_silver(spark, LAKE.silver())
+
+
+def stream_monthly_mean_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Question 1 kept current over the streamed deliveries; the answer table read back."""
+    layers.start_question(spark, _delivery_streams(spark, source_dir), "monthly_mean_total", MONTHLY_ANSWER_TABLE, LAKE)
+    return layers.answer_table(spark, MONTHLY_ANSWER_TABLE, [TRIP_YEAR_COL, TRIP_MONTH_COL])
+
+
+def stream_hourly_mean_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Question 2 kept current over the streamed deliveries; the answer table read back."""
+    layers.start_question(spark, _delivery_streams(spark, source_dir), "hourly_mean_passengers", HOURLY_ANSWER_TABLE, LAKE)
+    return layers.answer_table(spark, HOURLY_ANSWER_TABLE, [TRIP_HOUR_COL])
+
+
+
+# Reference SQL (DuckDB): a drained stream holds what the batch jobs compute.
+STREAMED_SILVER_ROWS_SQL = layer_jobs.SILVER_ROWS_SQL
+STREAMED_MONTHLY_MEAN_TOTAL_SQL = questions.MONTHLY_MEAN_TOTAL_SQL
+STREAMED_HOURLY_MEAN_PASSENGERS_SQL = questions.HOURLY_MEAN_PASSENGERS_SQL
