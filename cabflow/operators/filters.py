@@ -21,7 +21,6 @@ from cabflow.config import (
 )
 from cabflow.functions.rules import (
     Rule,
-    all_pass,
     amount_rule,
     chronology_rule,
     own_period_rule,
@@ -31,8 +30,19 @@ from cabflow.functions.rules import (
 
 
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Keep rows passing every rule (a NULL predicate drops the row)."""
-    return df.filter(all_pass(rules)) if rules else df
+    """Keep rows passing every rule (a NULL predicate drops the row).
+
+    The predicates are combined as they are, without turning NULL into
+    FALSE: a filter drops both, and the bare comparisons (``total_amount >=
+    0``, the pickup range, the not-null tests) reach the Parquet scan as
+    pushed filters.
+    """
+    if not rules:
+        return df
+    cond = rules[0].predicate
+    for r in rules[1:]:
+        cond = cond & r.predicate
+    return df.filter(cond)
 
 
 def require_passengers(df: DataFrame) -> DataFrame:
