@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ COPIED = "copied"
 UNAVAILABLE = "unavailable"
 FAILED = "failed"
 
+LISTING_SCHEMA = "path string, file_name string, length bigint, modification_time timestamp"
+
 
 def source_manifest(
     spark: SparkSession,
@@ -60,12 +63,17 @@ def list_landing(spark: SparkSession, landing_root: str) -> DataFrame:
     file metadata is read.  Spark skips hidden (``.``) and marker (``_``) files.
     """
     root = landing_root.rstrip("/")
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
+    try:
+        listed = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(root)
+            .select("path", "length", "modificationTime")
+        )
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LISTING_SCHEMA)
     root_path = urlparse(root).path.rstrip("/") or root
     rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(root_path) + "/", "")
     return listed.select(
