@@ -73,13 +73,6 @@ def cleaning_rules(fleet: Fleet = YELLOW, months: PeriodRange = SERVING_RANGE) -
     return [passengers_rule(), amount_rule(), chronology_rule(fleet), period_rule(fleet, months)]
 
 
-def all_pass(rules: Sequence[Rule]) -> Column:
-    cond = F.lit(True)
-    for r in rules:
-        cond = cond & r.passes()
-    return cond
-
-
 def first_failed_rule(rules: Sequence[Rule]) -> Column:
     """Name of the first rule a row fails, or NULL when it passes all of them."""
     expr = None

@@ -25,6 +25,7 @@ from cabflow.config import (
     silver_columns,
 )
 from cabflow.jobs import inputs
+from cabflow.operators.aggregates import sort_by_keys
 from cabflow.operators.filters import require_own_period
 from cabflow.operators.filters import select_period as month_of
 from cabflow.plans import bronze as bronze_plan
@@ -127,7 +128,7 @@ def select_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_by_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver rows sorted by pickup year, month and hour."""
-    return inputs.yellow_silver(spark, source_dir).orderBy(TRIP_YEAR_COL, TRIP_MONTH_COL, TRIP_HOUR_COL)
+    return sort_by_keys(inputs.yellow_silver(spark, source_dir), [TRIP_YEAR_COL, TRIP_MONTH_COL, TRIP_HOUR_COL])
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:

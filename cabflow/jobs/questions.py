@@ -36,6 +36,11 @@ def monthly_mean_total_own_period(spark: SparkSession, source_dir: str) -> DataF
     return gold.monthly_mean_total(silver.own_period_silver_frame(inputs.yellow_bronze(spark, source_dir)))
 
 
+def monthly_mean_total_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Question 1 split by technology provider (a NULL vendor is its own group)."""
+    return gold.monthly_mean_total_by_vendor(inputs.yellow_silver(spark, source_dir))
+
+
 def _pooled(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFrame:
     frames = [inputs.fleet_silver(spark, source_dir, fleet) for fleet in (YELLOW, GREEN)]
     return gold.pooled(frames, columns)
@@ -116,6 +121,12 @@ pooled AS (
   SELECT trip_year, trip_month, trip_hour, passenger_count, total_amount FROM green_silver
 )"""
 
+MONTHLY_MEAN_TOTAL_BY_VENDOR_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT trip_year, trip_month, VendorID, {inputs.rounded_mean_sql('total_amount', money=True)} AS media_total_amount,
+       count(*) AS qtd_corridas
+FROM silver GROUP BY trip_year, trip_month, VendorID ORDER BY trip_year, trip_month, VendorID NULLS FIRST
+"""
+
 MONTHLY_MEAN_TOTAL_ALL_FLEETS_SQL = (
     f"{inputs.WITH_SILVER_SQL},{GREEN_SILVER_ROWS_SQL},{_POOLED_SQL}" + _Q1_BODY.format(rows="pooled")
 )

@@ -15,6 +15,9 @@ from cabflow.plans.silver import read_silver
 from cabflow.streaming import layers
 
 LAKE = DEFAULT_LAKE
+# Streamed layers have tables of their own beside the batch-built ones.
+STREAMED_BRONZE_TABLE = f"{LAKE.bronze()}_stream"
+STREAMED_SILVER_TABLE = f"{LAKE.silver()}_stream"
 MONTHLY_ANSWER_TABLE = f"{LAKE.gold('monthly_mean_total')}_stream"
 HOURLY_ANSWER_TABLE = f"{LAKE.gold('hourly_mean_passengers')}_stream"
 
@@ -25,26 +28,28 @@ def _delivery_streams(spark: SparkSession, source_dir: str) -> dict[str, DataFra
 
 def stream_landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream both yellow layouts into bronze; bronze read back."""
-    layers.start_landing_to_bronze(spark, _delivery_streams(spark, source_dir), LAKE)
-    return read_bronze(spark, LAKE.bronze())
+    layers.start_landing_to_bronze(spark, _delivery_streams(spark, source_dir), STREAMED_BRONZE_TABLE, source_dir, LAKE)
+    return read_bronze(spark, STREAMED_BRONZE_TABLE)
 
 
 def stream_bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the deliveries into bronze, then bronze into silver; silver read back."""
-    layers.start_landing_to_bronze(spark, _delivery_streams(spark, source_dir), LAKE)
-    layers.start_bronze_to_silver(spark, LAKE)
-    return read_silver(spark, LAKE.silver())
+    layers.start_landing_to_bronze(spark, _delivery_streams(spark, source_dir), STREAMED_BRONZE_TABLE, source_dir, LAKE)
+    layers.start_bronze_to_silver(spark, STREAMED_BRONZE_TABLE, STREAMED_SILVER_TABLE, LAKE)
+    return read_silver(spark, STREAMED_SILVER_TABLE)
 
 
 def stream_monthly_mean_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Question 1 kept current over the streamed deliveries; the answer table read back."""
-    layers.start_question(spark, _delivery_streams(spark, source_dir), "monthly_mean_total", MONTHLY_ANSWER_TABLE, LAKE)
+    streams = _delivery_streams(spark, source_dir)
+    layers.start_question(spark, streams, "monthly_mean_total", MONTHLY_ANSWER_TABLE, source_dir, LAKE)
     return layers.answer_table(spark, MONTHLY_ANSWER_TABLE, [TRIP_YEAR_COL, TRIP_MONTH_COL])
 
 
 def stream_hourly_mean_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Question 2 kept current over the streamed deliveries; the answer table read back."""
-    layers.start_question(spark, _delivery_streams(spark, source_dir), "hourly_mean_passengers", HOURLY_ANSWER_TABLE, LAKE)
+    streams = _delivery_streams(spark, source_dir)
+    layers.start_question(spark, streams, "hourly_mean_passengers", HOURLY_ANSWER_TABLE, source_dir, LAKE)
     return layers.answer_table(spark, HOURLY_ANSWER_TABLE, [TRIP_HOUR_COL])
 
 

@@ -1,6 +1,6 @@
 """DataFrame transformations; each takes and returns a DataFrame."""
 
-from cabflow.operators.aggregates import grouped_counts, mean_and_count, row_count, rule_outcomes
+from cabflow.operators.aggregates import grouped_counts, mean_and_count, row_count, rule_outcomes, sort_by_keys
 from cabflow.operators.dedupe import dedupe_rows, duplicate_report
 from cabflow.operators.filters import (
     apply_rules,
@@ -48,6 +48,7 @@ __all__ = [
     "rule_outcomes",
     "select_period",
     "select_required",
+    "sort_by_keys",
     "tag_ingestion_time",
     "tag_period",
     "tag_source_file",

@@ -64,3 +64,15 @@ def rule_outcomes(df: DataFrame, rules: Sequence[Rule], combined: Sequence[tuple
     stack_args = ", ".join(f"'{name}', CAST(coalesce(_f{i}, 0) AS BIGINT)" for i, (name, _) in enumerate(checks))
     long = wide.selectExpr("_total", f"stack({len(checks)}, {stack_args}) AS (rule, failed)")
     return long.select("rule", "failed", (F.col("_total") - F.col("failed")).alias("passed"))
+
+
+def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending global sort on ``keys``, with the other columns as tie-breakers.
+
+    A global sort range-partitions on its sort key.  On a few coarse keys
+    (months, hours) a key holding a large share of the rows would land in one
+    task; with every column in the key the rows of a hot key are split
+    across tasks too.  The order on ``keys`` is the same.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    return df.orderBy(*keys, *rest)

@@ -17,10 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class DuplicateKeyError(ValueError):
-    """An update batch carries one key twice with no way to pick a winner."""
-
-
 def null_safe_match(keys: Sequence[str], left: str = "_l", right: str = "_r") -> Column:
     """Join condition between aliases ``left`` and ``right``: every key equal, NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])

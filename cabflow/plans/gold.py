@@ -84,6 +84,11 @@ def hourly_mean_passengers_by_month(silver: DataFrame) -> DataFrame:
     return mean_and_count(silver, [*MONTH_KEYS, TRIP_HOUR_COL], "passenger_count", "media_passenger_count")
 
 
+def monthly_mean_total_by_vendor(silver: DataFrame) -> DataFrame:
+    """Question 1 per technology provider: mean total and trips per pickup month and ``VendorID``."""
+    return mean_and_count(silver, [*MONTH_KEYS, "VendorID"], "total_amount", "media_total_amount")
+
+
 def pooled(frames: list[DataFrame], columns: list[str]) -> DataFrame:
     """Rows of several fleets' silver tables together (each deduplicated on its own)."""
     result = frames[0].select(*columns)

@@ -31,6 +31,7 @@ from cabflow.config import (
     Fleet,
     Lake,
     Period,
+    PeriodRange,
     silver_columns,
 )
 from cabflow.functions.calendar import in_period_range
@@ -94,12 +95,13 @@ def reprocess_file_period(
     touched |= _pickup_months(spark.table(bronze_name).filter(in_period), fleet)
     specs = [{TRIP_YEAR_COL: y, TRIP_MONTH_COL: m} for y, m in sorted(touched)]
     if specs:
-        rebuilt = silver_frame(spark.table(bronze_name), fleet)
+        # Pickup ranges of the touched months: pushed to the bronze scan.
         in_touched = F.lit(False)
         for y, m in touched:
-            in_touched = in_touched | ((F.col(TRIP_YEAR_COL) == y) & (F.col(TRIP_MONTH_COL) == m))
+            in_touched = in_touched | in_period_range(fleet.pickup, PeriodRange(y, m, m))
+        rebuilt = silver_frame(spark.table(bronze_name).filter(in_touched), fleet)
         clear_partitions(spark, silver_name, specs)
-        append_rows(rebuilt.filter(in_touched), silver_name)
+        append_rows(rebuilt, silver_name)
     build_gold(spark, lake, fleet)
     return read_silver(spark, silver_name, fleet)
 

@@ -22,7 +22,6 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -212,18 +211,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     chosen = f"{application_root(spark)}/_checkpoints"
     sc.setCheckpointDir(chosen)
     return chosen
-
-
-def nonempty(df: DataFrame) -> bool:
-    return not df.isEmpty()
-
-
-def lit_specs(specs: Sequence[Mapping[str, object]]):
-    """Filter matching any of the partition specs."""
-    cond = F.lit(False)
-    for spec in specs:
-        one = F.lit(True)
-        for k, v in spec.items():
-            one = one & (F.col(k) == F.lit(v))
-        cond = cond | one
-    return cond

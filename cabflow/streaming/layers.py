@@ -18,8 +18,14 @@ differ:
   rewrites the small answer table whole, which makes the write idempotent.
 
 Checkpoints live under the session's checkpoint folder (see
-:func:`cabflow.sinks.tables.checkpoint_root`), one per query and per set of
-tables, so a restart resumes where the previous run stopped.
+:func:`cabflow.sinks.tables.checkpoint_root`), one per query, sources and
+sink table, so a restart resumes where the previous run stopped.
+
+A stream owns its sink table.  When a stream starts without progress in its
+checkpoint it is an initial load, and the sink table is first replaced by an
+empty one; afterwards only the stream appends to it.  Batch writes into a
+streamed table would bypass the sink's log, so streamed layers get tables
+of their own.
 """
 
 from __future__ import annotations
@@ -27,6 +33,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,10 +64,30 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def stream_checkpoint(spark: SparkSession, query_name: str) -> str:
-    """Checkpoint folder of a named query, tied to the folder its tables live in."""
-    scope = hashlib.sha1(application_root(spark).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/cabflow-streams/{scope}/{query_name}"
+def stream_checkpoint(spark: SparkSession, query_name: str, *scope: str) -> str:
+    """Checkpoint folder of a query, tied to its sources, its sink and the folder tables live in."""
+    key = "\x1f".join([application_root(spark), *scope])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/cabflow-streams/{query_name}-{digest}"
+
+
+def has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """True when the checkpoint has committed at least one micro-batch."""
+    try:
+        commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return not commits.isEmpty()
+
+
+def _prepare_sink(spark: SparkSession, stream: DataFrame, table: str, partitions, checkpoint: str, fmt: str) -> None:
+    """On an initial load, replace the sink table by an empty one with the stream's schema."""
+    ensure_namespace(spark, table.split(".")[0])
+    if not has_progress(spark, checkpoint):
+        empty = spark.createDataFrame([], stream.schema)
+        overwrite_table(empty, table, partitions, None, fmt)
 
 
 def file_stream(
@@ -101,29 +128,31 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 def start_landing_to_bronze(
     spark: SparkSession,
     streams: Mapping[str, DataFrame],
+    table_name: str,
+    source_id: str,
     lake: Lake = DEFAULT_LAKE,
-    fleet: Fleet = YELLOW,
     query_name: str = "landing_to_bronze",
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Append every delivered row to bronze, with lineage, as deliveries arrive.
+    """Append every delivered row to bronze table ``table_name``, with lineage, as deliveries arrive.
 
-    ``_ingestion_timestamp`` is the time of the micro-batch that wrote the row.
-    With ``available_now`` the query drains what is there and stops;
-    otherwise it keeps running until stopped.
+    ``source_id`` names the deliveries (for instance their folder); with the
+    table it identifies the checkpoint.  ``_ingestion_timestamp`` is the time
+    of the micro-batch that wrote the row.  With ``available_now`` the query
+    drains what is there and stops; otherwise it runs until stopped.
     """
-    name = lake.bronze(fleet)
-    ensure_namespace(spark, name.split(".")[0])
+    rows = bronze_frame(streams)
+    checkpoint = stream_checkpoint(spark, query_name, source_id, table_name)
+    _prepare_sink(spark, rows, table_name, BRONZE_PARTITIONS, checkpoint, lake.table_format)
     writer = (
-        bronze_frame(streams)
-        .writeStream.format(lake.table_format)
+        rows.writeStream.format(lake.table_format)
         .partitionBy(*BRONZE_PARTITIONS)
-        .option("checkpointLocation", stream_checkpoint(spark, query_name))
+        .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.toTable(name), wait and available_now)
+    return _run(writer.toTable(table_name), wait and available_now)
 
 
 def silver_stream(bronze_rows: DataFrame, fleet: Fleet = YELLOW, months: PeriodRange = SERVING_RANGE) -> DataFrame:
@@ -139,6 +168,8 @@ def silver_stream(bronze_rows: DataFrame, fleet: Fleet = YELLOW, months: PeriodR
 
 def start_bronze_to_silver(
     spark: SparkSession,
+    bronze_table: str,
+    silver_table: str,
     lake: Lake = DEFAULT_LAKE,
     fleet: Fleet = YELLOW,
     query_name: str = "bronze_to_silver",
@@ -146,19 +177,23 @@ def start_bronze_to_silver(
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Clean the bronze table's files into silver as they are committed."""
-    bronze_rows = file_stream(spark, table_folder(spark, lake.bronze(fleet)), "*.parquet", max_files_per_trigger)
-    name = lake.silver(fleet)
-    ensure_namespace(spark, name.split(".")[0])
+    """Clean the files committed to a streamed bronze table into silver table ``silver_table``.
+
+    The source reads the bronze folder through the bronze sink's log, so it
+    sees exactly the committed batches.
+    """
+    folder = table_folder(spark, bronze_table)
+    rows = silver_stream(file_stream(spark, folder, "*.parquet", max_files_per_trigger), fleet)
+    checkpoint = stream_checkpoint(spark, query_name, folder, silver_table)
+    _prepare_sink(spark, rows, silver_table, SILVER_PARTITIONS, checkpoint, lake.table_format)
     writer = (
-        silver_stream(bronze_rows, fleet)
-        .writeStream.format(lake.table_format)
+        rows.writeStream.format(lake.table_format)
         .partitionBy(*SILVER_PARTITIONS)
-        .option("checkpointLocation", stream_checkpoint(spark, query_name))
+        .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.toTable(name), wait and available_now)
+    return _run(writer.toTable(silver_table), wait and available_now)
 
 
 def _replace_answer(name: str, table_format: str):
@@ -173,6 +208,7 @@ def start_question(
     streams: Mapping[str, DataFrame],
     question: str,
     table_name: str,
+    source_id: str,
     lake: Lake = DEFAULT_LAKE,
     fleet: Fleet = YELLOW,
     period: Period = QUESTION_MONTH,
@@ -198,7 +234,7 @@ def start_question(
     writer = (
         answer.writeStream.outputMode("complete")
         .foreachBatch(_replace_answer(table_name, lake.table_format))
-        .option("checkpointLocation", stream_checkpoint(spark, query_name or f"question_{question}"))
+        .option("checkpointLocation", stream_checkpoint(spark, query_name or question, source_id, table_name))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait and available_now)
@@ -211,6 +247,7 @@ def answer_table(spark: SparkSession, name: str, keys: list[str]) -> DataFrame:
 __all__ = [
     "answer_table",
     "file_stream",
+    "has_progress",
     "silver_stream",
     "start_bronze_to_silver",
     "start_landing_to_bronze",

@@ -76,6 +76,10 @@ CASES = {
     "duplicate_report": (deliveries.duplicate_report, deliveries.DUPLICATE_REPORT_SQL),
     "layer_reconciliation": (layers.layer_reconciliation, layers.LAYER_RECONCILIATION_SQL),
     "merge_into_silver": (maintenance.merge_into_silver, maintenance.SILVER_ROWS_SQL),
+    "monthly_mean_total_by_vendor": (
+        questions.monthly_mean_total_by_vendor,
+        questions.MONTHLY_MEAN_TOTAL_BY_VENDOR_SQL,
+    ),
 }
 
 

@@ -31,18 +31,18 @@ def test_bronze_and_silver_streams_survive_restarts(spark, sf001, fresh_dir):
     a.coalesce(1).write.parquet(str(current))
     alt.coalesce(1).write.parquet(str(older))
 
-    layers.start_landing_to_bronze(spark, _streams(spark, current, older), LAKE, query_name="t_bronze")
-    layers.start_bronze_to_silver(spark, LAKE, query_name="t_silver")
+    layers.start_landing_to_bronze(spark, _streams(spark, current, older), LAKE.bronze(), str(fresh_dir), LAKE)
+    layers.start_bronze_to_silver(spark, LAKE.bronze(), LAKE.silver(), LAKE)
     assert spark.table(LAKE.bronze()).count() == a.count() + alt.count()
 
     # Restart after more deliveries; the last one repeats rows already delivered.
     b.coalesce(1).write.mode("append").parquet(str(current))
     c.union(a.limit(20)).coalesce(1).write.mode("append").parquet(str(current))
-    layers.start_landing_to_bronze(spark, _streams(spark, current, older), LAKE, query_name="t_bronze")
-    layers.start_bronze_to_silver(spark, LAKE, query_name="t_silver", max_files_per_trigger=1)
+    layers.start_landing_to_bronze(spark, _streams(spark, current, older), LAKE.bronze(), str(fresh_dir), LAKE)
+    layers.start_bronze_to_silver(spark, LAKE.bronze(), LAKE.silver(), LAKE, max_files_per_trigger=1)
     # And once more with nothing new: nothing changes.
-    layers.start_landing_to_bronze(spark, _streams(spark, current, older), LAKE, query_name="t_bronze")
-    layers.start_bronze_to_silver(spark, LAKE, query_name="t_silver")
+    layers.start_landing_to_bronze(spark, _streams(spark, current, older), LAKE.bronze(), str(fresh_dir), LAKE)
+    layers.start_bronze_to_silver(spark, LAKE.bronze(), LAKE.silver(), LAKE)
 
     delivered = {"current": a.union(b).union(c).union(a.limit(20)), "older": alt}
     bronze_rows = read_bronze(spark, LAKE.bronze())
@@ -59,10 +59,10 @@ def test_question_stream_does_not_double_count_after_restart(spark, sf001, fresh
     first.coalesce(1).write.parquet(str(current))
     alt.coalesce(1).write.parquet(str(older))
     table = f"{LAKE.gold_db}.q1_live"
-    layers.start_question(spark, _streams(spark, current, older), "monthly_mean_total", table, LAKE, query_name="t_q1")
+    layers.start_question(spark, _streams(spark, current, older), "monthly_mean_total", table, str(fresh_dir), LAKE)
     second.union(first.limit(50)).coalesce(1).write.mode("append").parquet(str(current))
-    layers.start_question(spark, _streams(spark, current, older), "monthly_mean_total", table, LAKE, query_name="t_q1")
-    layers.start_question(spark, _streams(spark, current, older), "monthly_mean_total", table, LAKE, query_name="t_q1")
+    layers.start_question(spark, _streams(spark, current, older), "monthly_mean_total", table, str(fresh_dir), LAKE)
+    layers.start_question(spark, _streams(spark, current, older), "monthly_mean_total", table, str(fresh_dir), LAKE)
     expected = monthly_mean_total(silver_frame(bronze_frame({"current": yellow, "older": alt})))
     assert _same_rows(spark.table(table), expected)
 
