@@ -127,7 +127,7 @@ class Lake:
     """Catalog names of the layers.
 
     ``bronze_db``, ``silver_db`` and ``gold_db`` are namespaces; the table
-    names follow the reference layout ``<layer>.<dataset>``.
+    names follow the layout ``<layer>.<dataset>``.
     """
 
     bronze_db: str = "bronze"

@@ -160,7 +160,7 @@ def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the jobs above, over the source tables as views.
+# Expected-rows SQL (DuckDB) of the jobs above, over the source tables as views.
 
 _TYPES_SQL = """
 cols AS (

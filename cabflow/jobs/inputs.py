@@ -60,10 +60,10 @@ def fleet_silver(spark: SparkSession, source_dir: str, fleet: Fleet) -> DataFram
     return silver_frame(green_delivery(spark, source_dir), fleet)
 
 
-# Reference SQL (DuckDB dialect) over the source tables registered as views
+# Expected-rows SQL (DuckDB dialect) over the source tables registered as views
 # under their names.  The fragments below are common table expressions the
-# per-job reference queries are built from; tests compare each job with its
-# reference query.
+# per-job expected-rows queries are built from; tests compare each job with
+# its query.
 
 # Both yellow layouts in bronze types, matched by name, file columns kept.
 LANDING_ROWS_SQL = """

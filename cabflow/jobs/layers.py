@@ -201,7 +201,7 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     ).orderBy("period_year", "period_month")
 
 
-# Reference SQL (DuckDB) of the jobs above, over the source tables as views.
+# Expected-rows SQL (DuckDB) of the jobs above, over the source tables as views.
 
 SILVER_ROWS_SQL = f"{inputs.WITH_SILVER_SQL} SELECT * FROM silver"
 

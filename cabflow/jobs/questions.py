@@ -57,7 +57,7 @@ def hourly_mean_passengers_all_fleets(spark: SparkSession, source_dir: str) -> D
     return gold.hourly_mean_passengers(_pooled(spark, source_dir, cols), QUESTION_MONTH)
 
 
-# Reference SQL (DuckDB) of the jobs above, over the source tables as views.
+# Expected-rows SQL (DuckDB) of the jobs above, over the source tables as views.
 
 _Q1_BODY = f"""
 SELECT trip_year, trip_month, {inputs.rounded_mean_sql('total_amount', money=True)} AS media_total_amount,

@@ -54,7 +54,7 @@ def stream_hourly_mean_passengers(spark: SparkSession, source_dir: str) -> DataF
 
 
 
-# Reference SQL (DuckDB): a drained stream holds what the batch jobs compute.
+# Expected-rows SQL (DuckDB): a drained stream holds what the batch jobs compute.
 STREAMED_SILVER_ROWS_SQL = layer_jobs.SILVER_ROWS_SQL
 STREAMED_MONTHLY_MEAN_TOTAL_SQL = questions.MONTHLY_MEAN_TOTAL_SQL
 STREAMED_HOURLY_MEAN_PASSENGERS_SQL = questions.HOURLY_MEAN_PASSENGERS_SQL

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-# n, file_month, VendorID, passenger_count, total_amount, pickup, dropoff, PULocationID, verdict
+# n, file_month, VendorID, passenger_count, total_amount, pickup, dropoff, PULocationID, outcome
 EDGE_ROWS = [
     (1, 1, 1, 1.0, 10.0, "2023-01-01 00:00:00", "2023-01-01 00:10:00", 10, "keep"),
     (2, 1, 1, 1.0, 10.0, "2023-01-01 00:00:00", "2023-01-01 00:10:00", 10, "dedupe"),

@@ -1,4 +1,4 @@
-"""Compare a job's rows with its DuckDB reference query over the same Parquet tables."""
+"""Compare a job's rows with its DuckDB expected-rows query over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-def reference_rows(source_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
+def expected_rows(source_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb_over(source_dir)
     try:
         cur = con.execute(sql)
@@ -57,7 +57,7 @@ def reference_rows(source_dir: str | Path, sql: str) -> tuple[list[str], list[tu
 
 def compare(df, source_dir: str | Path, sql: str) -> tuple[bool, str]:
     """True when ``df`` holds the same multiset of rows (and column names) as ``sql``."""
-    names, expected = reference_rows(source_dir, sql)
+    names, expected = expected_rows(source_dir, sql)
     got = [tuple(r) for r in df.collect()]
     if list(df.columns) != names:
         return False, f"columns differ: {df.columns} vs {names}"
@@ -66,4 +66,4 @@ def compare(df, source_dir: str | Path, sql: str) -> tuple[bool, str]:
         return True, f"{len(got)} rows equal"
     only_got = list((a - b).elements())[:5]
     only_exp = list((b - a).elements())[:5]
-    return False, f"{len(got)} vs {len(expected)} rows; only in job {only_got}; only in reference {only_exp}"
+    return False, f"{len(got)} vs {len(expected)} rows; only in job {only_got}; only in expected {only_exp}"

@@ -1,4 +1,4 @@
-"""Every job with a reference query returns the rows of that query, on the tables with
+"""Every job with an expected-rows query returns the rows of that query, on the tables with
 nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -84,14 +84,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, odd, name):
+def test_job_matches_expected_sql(spark, odd, name):
     job, sql = CASES[name]
     ok, message = compare(job(spark, odd), odd, sql)
     assert ok, message
 
 
 @pytest.mark.parametrize("name", ["monthly_mean_total", "hourly_mean_passengers", "clean_trips", "upsert_trip_updates"])
-def test_job_matches_reference_sql_at_small_scale(spark, sf001, name):
+def test_job_matches_expected_sql_at_small_scale(spark, sf001, name):
     job, sql = CASES[name]
     ok, message = compare(job(spark, sf001), sf001, sql)
     assert ok, message
