@@ -61,6 +61,11 @@ class LayerBuild:
     table: DataFrame
     rows: int
 
+    @property
+    def partition_counts(self) -> DataFrame:
+        """Rows per file period of the written table (computed when used)."""
+        return bronze_partition_counts(self.table)
+
 
 def _frames(layouts: Mapping[str, DataFrame] | Sequence[DataFrame]) -> list[DataFrame]:
     return list(layouts.values()) if isinstance(layouts, Mapping) else list(layouts)
@@ -123,8 +128,11 @@ def build_bronze(
     overwrite_table(frame, name, BRONZE_PARTITIONS, None, lake.table_format)
     rows = int(metrics.get["rows"])
     table = read_bronze(spark, name)
-    log.info("bronze %s: %d rows; schema %s", name, rows, table.schema.simpleString())
-    return LayerBuild(name, table, rows)
+    build = LayerBuild(name, table, rows)
+    if log.isEnabledFor(logging.INFO):
+        log.info("bronze %s: %d rows; schema %s", name, rows, table.schema.simpleString())
+        log.info("bronze %s rows per partition: %s", name, [tuple(r) for r in build.partition_counts.collect()])
+    return build
 
 
 def read_bronze(spark: SparkSession, name: str) -> DataFrame:

@@ -56,6 +56,11 @@ class SilverBuild:
     def rows_removed(self) -> int:
         return self.rows_before - self.rows_after
 
+    @property
+    def partition_counts(self) -> DataFrame:
+        """Rows per pickup period of the written table (computed when used)."""
+        return silver_partition_counts(self.table)
+
     def audit(self, spark: SparkSession) -> DataFrame:
         """``rows_before``, ``rows_after``, ``rows_removed`` as one row."""
         return spark.createDataFrame(
@@ -121,13 +126,16 @@ def build_silver(
     frame = silver_frame(bronze, fleet, before=before, after=after)
     overwrite_table(frame, name, SILVER_PARTITIONS, path, lake.table_format)
     build = SilverBuild(name, read_silver(spark, name, fleet), int(before.get["rows"]), int(after.get["rows"]))
-    log.info(
-        "silver %s: %d rows before cleaning, %d after, %d removed",
-        name,
-        build.rows_before,
-        build.rows_after,
-        build.rows_removed,
-    )
+    if log.isEnabledFor(logging.INFO):
+        log.info(
+            "silver %s: %d rows before cleaning, %d after, %d removed; schema %s",
+            name,
+            build.rows_before,
+            build.rows_after,
+            build.rows_removed,
+            build.table.schema.simpleString(),
+        )
+        log.info("silver %s rows per partition: %s", name, [tuple(r) for r in build.partition_counts.collect()])
     return build
 
 

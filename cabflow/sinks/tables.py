@@ -195,19 +195,20 @@ def partition_values(df: DataFrame, columns: Sequence[str]) -> list[dict]:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The cluster's shared checkpoint folder, stable across applications.
 
-    Taken from the session (``SparkContext.getCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting); only when neither is set is a folder
-    inside this application's warehouse folder chosen and set.
+    The ``spark.checkpoint.dir`` setting when the session has one; otherwise
+    the folder given to ``SparkContext.setCheckpointDir`` (Spark adds one
+    sub-folder per application below it, which would not survive a restart);
+    only when neither is set is a folder inside the warehouse chosen and set.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
     chosen = f"{application_root(spark)}/_checkpoints"
     sc.setCheckpointDir(chosen)
     return chosen

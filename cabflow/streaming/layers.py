@@ -12,7 +12,7 @@ differ:
   replayed after a failure is never seen twice;
 * deduplication across batches is Spark's streaming ``dropDuplicates``:
   every distinct silver row seen so far is kept in the state store, in the
-  checkpoint.  That state grows with silver; on large clusters run it on
+  checkpoint.  That state grows with silver, so the stateful queries run on
   the RocksDB state store (:func:`use_rocksdb_state`);
 * the two answers are streaming aggregations in complete mode; each batch
   rewrites the small answer table whole, which makes the write idempotent.
@@ -56,12 +56,23 @@ from cabflow.plans.bronze import bronze_frame
 from cabflow.plans.gold import hourly_mean_passengers, monthly_mean_total
 from cabflow.sinks.tables import application_root, checkpoint_root, ensure_namespace, overwrite_table
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk) for queries started afterwards."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    """Keep streaming state in RocksDB for stateful queries started from now on.
+
+    The default provider holds all state on the executors' heap; the
+    deduplication state grows with silver, so it belongs in RocksDB (off-heap,
+    backed by local disk, checkpointed incrementally).  A provider the session
+    already names other than the default is left alone.  The provider, like
+    the number of state partitions (``spark.sql.shuffle.partitions``), is fixed
+    in the checkpoint when a query first starts.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
 def stream_checkpoint(spark: SparkSession, query_name: str, *scope: str) -> str:
@@ -182,6 +193,7 @@ def start_bronze_to_silver(
     The source reads the bronze folder through the bronze sink's log, so it
     sees exactly the committed batches.
     """
+    use_rocksdb_state(spark)
     folder = table_folder(spark, bronze_table)
     rows = silver_stream(file_stream(spark, folder, "*.parquet", max_files_per_trigger), fleet)
     checkpoint = stream_checkpoint(spark, query_name, folder, silver_table)
@@ -223,6 +235,7 @@ def start_question(
     aggregated; the aggregate state lives in the checkpoint, so a restart
     resumes without counting a row twice.
     """
+    use_rocksdb_state(spark)
     rows = silver_stream(bronze_frame(streams), fleet)
     if question == "monthly_mean_total":
         answer = monthly_mean_total(rows)

@@ -58,3 +58,20 @@ def test_required_columns_found_under_their_older_spelling(spark, sf001):
     assert rows[("yellow_trips", "airport_fee")].found_as == "airport_fee"
     assert all(r.found_as is not None for r in rows.values())
     assert len(rows) == 20
+
+
+def test_builds_report_rows_per_partition(spark, sf001):
+    from cabflow.jobs import inputs
+    from cabflow.plans import bronze, silver
+
+    b = bronze.build_bronze(spark, inputs.yellow_layouts(spark, sf001))
+    counts = {(r._year, r._month): r.qtd for r in b.partition_counts.collect()}
+    assert sum(counts.values()) == b.rows
+    s = silver.build_silver(spark)
+    assert sum(r.qtd for r in s.partition_counts.collect()) == s.rows_after
+
+
+def test_checkpoint_root_is_the_configured_folder(spark, scratch):
+    from cabflow.sinks.tables import checkpoint_root
+
+    assert checkpoint_root(spark) == str(scratch / "checkpoints")
