@@ -95,6 +95,31 @@ def silver_frame(
     return result
 
 
+COPIES_COL = "_copies"
+
+
+def audited_silver_frame(
+    bronze: DataFrame,
+    before: Observation,
+    after: Observation,
+    fleet: Fleet = YELLOW,
+    months: PeriodRange = SERVING_RANGE,
+) -> DataFrame:
+    """Silver rows with exact audit counts, for builds that write.
+
+    Typed rows are first collapsed to distinct rows carrying their number of
+    copies, then the rules apply.  Both counts are observed after the
+    shuffle, in the stage that writes: Spark applies a result task's metrics
+    once, whereas map tasks re-run after a lost executor would add theirs
+    again.  Rows failing a rule cross the shuffle here, deduplicated.
+    """
+    typed = typed_trips(bronze, fleet)
+    distinct = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias(COPIES_COL))
+    counted = distinct.observe(before, F.coalesce(F.sum(COPIES_COL), F.lit(0)).alias("rows"))
+    kept = apply_rules(counted, cleaning_rules(fleet, months)).drop(COPIES_COL)
+    return kept.observe(after, F.count(F.lit(1)).alias("rows"))
+
+
 def own_period_silver_frame(bronze: DataFrame, fleet: Fleet = YELLOW, months: PeriodRange = SERVING_RANGE) -> DataFrame:
     """Silver rows of the bronze rows whose pickup lies in the month of their own file.
 
@@ -117,13 +142,13 @@ def build_silver(
 
     ``path`` makes silver an external table stored there.  ``source``
     replaces the bronze table as input (for variants such as the own-period
-    silver).  Rows before and after cleaning are observed during the write,
-    so the audit costs no extra scan.
+    silver).  Rows before and after cleaning are observed during the write
+    (see :func:`audited_silver_frame`), so the audit costs no extra scan.
     """
     name = table_name or lake.silver(fleet)
     bronze = source if source is not None else spark.table(lake.bronze(fleet))
     before, after = Observation("silver_in"), Observation("silver_out")
-    frame = silver_frame(bronze, fleet, before=before, after=after)
+    frame = audited_silver_frame(bronze, before, after, fleet)
     overwrite_table(frame, name, SILVER_PARTITIONS, path, lake.table_format)
     build = SilverBuild(name, read_silver(spark, name, fleet), int(before.get["rows"]), int(after.get["rows"]))
     if log.isEnabledFor(logging.INFO):

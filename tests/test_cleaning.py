@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 from edge_rows import EDGE_ROWS, edge_deliveries
@@ -113,3 +115,22 @@ def test_lake_names():
     assert DEFAULT_LAKE.silver() == "silver.yellow_tripdata"
     assert DEFAULT_LAKE.gold("monthly_mean_total") == "gold.media_total_amount_por_mes"
     assert DEFAULT_LAKE.gold("hourly_mean_passengers") == "gold.media_passageiros_por_hora_maio"
+
+
+def test_audited_silver_counts_after_the_shuffle(spark):
+    from cabflow.plans.silver import audited_silver_frame
+
+    before, after = Observation("ab"), Observation("aa")
+    frame = audited_silver_frame(_bronze(spark), before, after)
+    rows = frame.collect()
+    assert len(rows) == 9 and before.get["rows"] == 22 and after.get["rows"] == 9
+    assert sorted(frame.columns) == sorted(silver_frame(_bronze(spark)).columns)
+    unexecuted = audited_silver_frame(_bronze(spark), Observation("pb"), Observation("pa"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        unexecuted.explain()
+    tree = out.getvalue()
+    exchange = tree.index("Exchange")
+    # The plan prints top-down: both metrics sit above (after) the shuffle.
+    metrics = [i for i in range(len(tree)) if tree.startswith("CollectMetrics", i)]
+    assert len(metrics) == 2 and all(i < exchange for i in metrics)
