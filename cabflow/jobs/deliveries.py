@@ -184,18 +184,26 @@ SELECT column_name,
 FROM cols GROUP BY column_name
 """
 
+_REQUIRED = (
+    ("VendorID", None), ("passenger_count", None), ("RatecodeID", None), ("PULocationID", None),
+    ("DOLocationID", None), ("payment_type", None), ("airport_fee", "Airport_fee"), ("total_amount", None),
+    ("tpep_pickup_datetime", None), ("tpep_dropoff_datetime", None),
+)
+_REQUIRED_VALUES = ",\n  ".join(
+    "('{}', '{}', {})".format(t, c, "'" + a + "'" if a else "NULL")
+    for t in ("yellow_trips", "yellow_trips_alt")
+    for c, a in _REQUIRED
+)
+
 CHECK_REQUIRED_COLUMNS_SQL = f"""
 WITH {_TYPES_SQL},
-req(column_name, alias) AS (VALUES
-  ('VendorID', NULL), ('passenger_count', NULL), ('RatecodeID', NULL), ('PULocationID', NULL),
-  ('DOLocationID', NULL), ('payment_type', NULL), ('airport_fee', 'Airport_fee'), ('total_amount', NULL),
-  ('tpep_pickup_datetime', NULL), ('tpep_dropoff_datetime', NULL)),
-tabs(table_name) AS (VALUES ('yellow_trips'), ('yellow_trips_alt'))
-SELECT tabs.table_name, req.column_name,
+req(table_name, column_name, alias) AS (VALUES
+  {_REQUIRED_VALUES})
+SELECT req.table_name, req.column_name,
        coalesce(e.column_name, a.column_name) AS found_as, coalesce(e.t, a.t) AS data_type
-FROM tabs CROSS JOIN req
-LEFT JOIN cols e ON e.table_name = tabs.table_name AND e.column_name = req.column_name
-LEFT JOIN cols a ON a.table_name = tabs.table_name AND a.column_name = req.alias
+FROM req
+LEFT JOIN cols e ON e.table_name = req.table_name AND e.column_name = req.column_name
+LEFT JOIN cols a ON a.table_name = req.table_name AND a.column_name = req.alias
 """
 
 _OLDER_LAYOUT_COLUMNS = (

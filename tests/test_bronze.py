@@ -193,3 +193,31 @@ def test_scan_period_picks_the_layout_holding_it(spark, sf001):
 def test_edge_schema_is_the_current_layout(spark):
     assert edge_deliveries(spark).schema.simpleString().replace("struct<", "").startswith("VendorID:bigint")
     assert len(YELLOW_SCHEMA.split(",")) == 22
+
+
+def test_own_period_job_equals_a_plain_python_filter(spark, sf001):
+    got = deliveries.require_own_period(spark, sf001)
+    assert got.columns == BRONZE_COLUMNS
+    frame = bronze.bronze_frame(deliveries.inputs.yellow_layouts(spark, sf001))
+    kept = [
+        r
+        for r in frame.collect()
+        if r.tpep_pickup_datetime is not None
+        and (r.tpep_pickup_datetime.year, r.tpep_pickup_datetime.month) == (r._year, r._month)
+    ]
+    assert got.count() == len(kept)
+    assert got.drop("_ingestion_timestamp").exceptAll(
+        spark.createDataFrame(kept, frame.schema).drop("_ingestion_timestamp")
+    ).isEmpty()
+
+
+def test_tag_ingestion_time_is_one_value_between_start_and_end(spark, sf001):
+    start = datetime.now()
+    tagged = deliveries.tag_ingestion_time(spark, sf001)
+    rows = tagged.select("_ingestion_timestamp").distinct().collect()
+    end = datetime.now()
+    assert len(rows) == 1
+    assert start.replace(microsecond=0) <= rows[0][0].replace(tzinfo=None) <= end
+    source = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    assert tagged.columns == [*source.columns, "_ingestion_timestamp"]
+    assert tagged.drop("_ingestion_timestamp").exceptAll(source).isEmpty()
