@@ -9,7 +9,6 @@ from cabflow.jobs import inputs
 from cabflow.plans import bronze as bronze_plan
 from cabflow.plans import maintenance
 from cabflow.plans import silver as silver_plan
-from cabflow.sinks import tables
 from cabflow.sources import manifest
 
 LAKE = DEFAULT_LAKE
@@ -57,11 +56,14 @@ def merge_into_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_trip_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the delivered trip records, then merge the corrections by trip key; the table read back."""
+    """Write the delivered trip records by pickup month, then merge the corrections by trip key.
+
+    Returns the trip table read back (its partition columns left out).
+    """
     updates = inputs.table(spark, source_dir, inputs.TRIP_UPDATES)
     columns = [c for c in updates.columns if c not in maintenance.CORRECTION_ORDER]
     records = maintenance.trip_records(inputs.yellow_layouts(spark, source_dir), columns)
-    tables.overwrite_table(records, TRIP_RECORDS_TABLE, (), None, LAKE.table_format)
+    maintenance.write_trip_records(records, TRIP_RECORDS_TABLE, LAKE.table_format)
     return maintenance.upsert_trip_updates(spark, TRIP_RECORDS_TABLE, updates)
 
 

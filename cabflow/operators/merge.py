@@ -60,15 +60,17 @@ def upsert_latest(
     updates: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    winners: DataFrame | None = None,
 ) -> DataFrame:
     """Target rows with no update, plus one winning update per key.
 
     The winner per key is the update greatest in ``order`` (for instance
     latest ``updated_at``, then largest id).  Every target row sharing an
     updated key is replaced, repeats included, so applying the same updates
-    again gives the same rows.
+    again gives the same rows.  ``winners`` passes winners already computed
+    (with any extra target columns filled in).
     """
-    values = target.columns
-    winners = latest_per_key(updates, keys, order, values)
+    if winners is None:
+        winners = latest_per_key(updates, keys, order, target.columns)
     kept = without_keys_of(target, winners, keys)
-    return kept.unionByName(winners)
+    return kept.unionByName(winners.select(*target.columns))

@@ -35,7 +35,7 @@ from cabflow.config import (
     silver_columns,
 )
 from cabflow.functions.calendar import in_period_range
-from cabflow.operators.merge import insert_absent, upsert_latest
+from cabflow.operators.merge import insert_absent, latest_per_key, upsert_latest
 from cabflow.plans.bronze import bronze_frame, build_bronze, reload_file_period
 from cabflow.plans.gold import build_gold
 from cabflow.plans.silver import build_silver, read_silver, silver_frame
@@ -43,6 +43,7 @@ from cabflow.sinks.tables import (
     append_rows,
     clear_partitions,
     drop_staged,
+    overwrite_partitions,
     overwrite_table,
     read_table,
     stage,
@@ -156,15 +157,51 @@ def upsert_trip_updates(
     """Merge corrections into a trip table by key and return it read back.
 
     Per key the latest correction wins, and it replaces every row with that
-    key.  The merged result is staged before it replaces the table (Spark
+    key.  When the table is partitioned by columns the key determines (see
+    :func:`write_trip_records`), only the partitions the corrections fall in
+    are read, merged and replaced; the rest of the table is not touched.
+    The merged partitions are staged before they replace the table (Spark
     cannot overwrite a table the same query reads), then the stage is
     dropped.  Applying the same corrections again changes nothing.
     """
     target = spark.table(table_name)
-    merged = upsert_latest(target, updates, keys, order)
-    staged = stage(merged, table_name, (), table_format)
+    parts = [c for c in target.columns if c in TRIP_PARTITIONS]
+    trip_cols = [c for c in target.columns if c not in parts]
+    winners = latest_per_key(updates, keys, order, trip_cols)
+    if parts:
+        winners = winners.withColumns({c: e for c, e in trip_partition_columns().items() if c in parts})
+        touched = [r.asDict() for r in winners.select(*parts).distinct().collect()]
+        if not touched:
+            return read_table(spark, table_name, trip_cols)
+        in_touched = F.lit(False)
+        for spec in touched:
+            one = F.lit(True)
+            for c, v in spec.items():
+                one = one & F.col(c).eqNullSafe(F.lit(v))
+            in_touched = in_touched | one
+        target = target.filter(in_touched)
+    merged = upsert_latest(target.select(*target.columns), updates, keys, order, winners=winners)
+    staged = stage(merged.select(*spark.table(table_name).columns), table_name, parts, table_format)
     try:
-        overwrite_table(staged, table_name, (), None, table_format)
+        if parts:
+            overwrite_partitions(staged, table_name)
+        else:
+            overwrite_table(staged, table_name, (), None, table_format)
     finally:
         drop_staged(spark, table_name)
-    return read_table(spark, table_name, target.columns)
+    return read_table(spark, table_name, trip_cols)
+
+
+# Partitions of a trip-records table: the pickup month, which the trip key determines.
+TRIP_PARTITIONS = ("trip_year", "trip_month")
+
+
+def trip_partition_columns(pickup: str = "tpep_pickup_datetime") -> dict:
+    return {"trip_year": F.year(F.col(pickup)), "trip_month": F.month(F.col(pickup))}
+
+
+def write_trip_records(records: DataFrame, table_name: str, table_format: str = "parquet") -> None:
+    """Write trip records partitioned by pickup month, so corrections rewrite only their months."""
+    overwrite_table(records.withColumns(trip_partition_columns()), table_name, TRIP_PARTITIONS, None, table_format)
+
+

@@ -165,3 +165,27 @@ def test_silver_frame_is_idempotent(spark, sf001):
     once = silver.silver_frame(bronze.bronze_frame(deliveries.inputs.yellow_layouts(spark, sf001)))
     twice = silver.clean(once, silver.cleaning_rules())
     assert _same_rows(once, twice)
+
+
+def test_upsert_rewrites_only_the_months_it_corrects(spark, sf001):
+    maintenance.upsert_trip_updates(spark, sf001)
+    name = maintenance.TRIP_RECORDS_TABLE
+    updates = deliveries.inputs.table(spark, sf001, "trip_updates")
+    months = {
+        (r.y, r.m)
+        for r in updates.select(F.year("tpep_pickup_datetime").alias("y"), F.month("tpep_pickup_datetime").alias("m"))
+        .distinct()
+        .collect()
+    }
+    table = spark.table(name)
+    untouched = [
+        (r.trip_year, r.trip_month)
+        for r in table.select("trip_year", "trip_month").distinct().collect()
+        if (r.trip_year, r.trip_month) not in months
+    ]
+    assert untouched, "the sample should hold months without corrections"
+    before = {k: sorted(table.filter((F.col("trip_year") == k[0]) & (F.col("trip_month") == k[1])).inputFiles()) for k in untouched}
+    plans.upsert_trip_updates(spark, name, updates)
+    after = spark.table(name)
+    for k, files in before.items():
+        assert sorted(after.filter((F.col("trip_year") == k[0]) & (F.col("trip_month") == k[1])).inputFiles()) == files
