@@ -1,4 +1,14 @@
-"""Aggregate expressions of the answer tables."""
+"""Aggregate expressions of the answer tables.
+
+Means are rounded half up (away from zero) to two decimals *exactly*: the
+values are summed as integers (money in cents, counts as they are) and the
+rounding is an integer division.  A floating-point ``round(avg(x), 2)``
+depends on the order in which partial sums are merged, which changes with
+the partitioning, so a mean close to a tie could round differently from one
+run to the next; integer sums do not.  A NaN or infinite value makes the
+mean what ``avg`` gives (NaN or infinite).  Every part is an algebraic
+aggregate, so Spark still aggregates partially before the shuffle.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +16,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rounded_mean(col: str, digits: int = 2) -> Column:
-    """Mean rounded half up to ``digits`` decimals.
+def exact_mean_sql(col: str, value_decimals: int, digits: int = 2) -> str:
+    """Spark SQL expression: the mean of ``col`` rounded half up to ``digits`` decimals.
 
-    Spark's ``round`` rounds the decimal form of the double half up, and a
-    NaN input makes the mean NaN.  ``avg`` is algebraic, so Spark computes it
-    as partial sums and counts before the shuffle.
+    ``value_decimals`` is the precision the values carry (2 for money, 0 for
+    counts); values are summed as integers at that precision.
     """
+    units = f"TRY_CAST(round({col} * {10 ** value_decimals}) AS BIGINT)" if value_decimals else f"CAST({col} AS BIGINT)"
+    up = 10 ** max(digits - value_decimals, 0)
+    down = 10 ** max(value_decimals - digits, 0)
+    total, n = f"sum({units})", f"count({col})"
+    quotient = f"((2 * abs({total}) * {up} + {n} * {down}) div (2 * {n} * {down}))"
+    return (
+        f"CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) "
+        f"WHEN bool_or(isnan({col}) OR abs({col}) = double('inf')) THEN round(avg({col}), {digits}) "
+        f"ELSE CAST(sign({total}) * {quotient} AS DOUBLE) / {10 ** digits} END"
+    )
+
+
+def exact_mean(col: str, value_decimals: int, digits: int = 2) -> Column:
+    """Column form of :func:`exact_mean_sql`, for ``DataFrame.agg``."""
+    return F.expr(exact_mean_sql(col, value_decimals, digits))
+
+
+def rounded_mean(col: str, digits: int = 2) -> Column:
+    """``round(avg(col), digits)`` on doubles, as Spark computes it."""
     return F.round(F.avg(F.col(col)), digits)

@@ -41,6 +41,11 @@ def monthly_mean_total_by_vendor(spark: SparkSession, source_dir: str) -> DataFr
     return gold.monthly_mean_total_by_vendor(inputs.yellow_silver(spark, source_dir))
 
 
+def trips_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean total per pickup month and pickup zone, over cleaned trips that keep their zone."""
+    return gold.zone_monthly_totals(silver.zoned_silver_frame(inputs.yellow_bronze(spark, source_dir)))
+
+
 def _pooled(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFrame:
     frames = [inputs.fleet_silver(spark, source_dir, fleet) for fleet in (YELLOW, GREEN)]
     return gold.pooled(frames, columns)
@@ -127,6 +132,24 @@ SELECT trip_year, trip_month, VendorID, {inputs.rounded_mean_sql('total_amount',
 FROM silver GROUP BY trip_year, trip_month, VendorID ORDER BY trip_year, trip_month, VendorID NULLS FIRST
 """
 
+TRIPS_BY_PICKUP_ZONE_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},
+typed AS (
+  SELECT TRY_CAST(trunc(VendorID) AS INTEGER) AS VendorID,
+         TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+         CAST(total_amount AS DOUBLE) AS total_amount,
+         tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year,
+         CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month,
+         CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour,
+         PULocationID
+  FROM landing
+),
+zoned AS (SELECT DISTINCT * FROM typed WHERE {inputs.SILVER_RULES_SQL})
+SELECT trip_year, trip_month, PULocationID,
+       {inputs.rounded_mean_sql('total_amount', money=True)} AS media_total_amount, count(*) AS qtd_corridas
+FROM zoned GROUP BY trip_year, trip_month, PULocationID ORDER BY 1, 2, 3
+"""
+
 MONTHLY_MEAN_TOTAL_ALL_FLEETS_SQL = (
     f"{inputs.WITH_SILVER_SQL},{GREEN_SILVER_ROWS_SQL},{_POOLED_SQL}" + _Q1_BODY.format(rows="pooled")
 )

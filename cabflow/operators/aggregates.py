@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.rules import Rule
-from cabflow.functions.stats import rounded_mean
+from cabflow.functions.stats import exact_mean
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -32,15 +32,19 @@ def mean_and_count(
     keys: Sequence[str],
     value: str,
     mean_name: str,
+    value_decimals: int,
     count_name: str | None = "qtd_corridas",
     digits: int = 2,
 ) -> DataFrame:
     """Per key: ``value``'s mean rounded half up to ``digits``, and the row count.
 
     The one grouped-mean operator behind both questions and their variants.
-    Ordered by key; pass ``count_name=None`` to leave out the count.
+    ``value_decimals`` is the precision of the values (2 for money, 0 for
+    counts), at which the mean is computed exactly (see
+    :mod:`cabflow.functions.stats`).  Ordered by key; pass ``count_name=None``
+    to leave out the count.
     """
-    aggs: list[Column] = [rounded_mean(value, digits).alias(mean_name)]
+    aggs: list[Column] = [exact_mean(value, value_decimals, digits).alias(mean_name)]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
     return df.groupBy(*keys).agg(*aggs).orderBy(*keys)

@@ -26,44 +26,50 @@ from cabflow.config import (
     Lake,
     Period,
 )
+from cabflow.functions.stats import exact_mean_sql
 from cabflow.operators.aggregates import mean_and_count
 from cabflow.operators.filters import select_period
 from cabflow.sinks.tables import ensure_namespace, publish_aggregate
 
 MONTH_KEYS = (TRIP_YEAR_COL, TRIP_MONTH_COL)
 
+# Means as one SQL expression, shared by the DataFrame and SQL forms: money
+# is averaged exactly in cents, passenger counts as integers.
+MONEY_MEAN_SQL = exact_mean_sql("total_amount", value_decimals=2)
+PASSENGER_MEAN_SQL = exact_mean_sql("passenger_count", value_decimals=0)
+
 # Spark SQL forms of the two questions over a table or view named {source}.
-MONTHLY_MEAN_TOTAL_SPARK_SQL = """
+MONTHLY_MEAN_TOTAL_SPARK_SQL = f"""
 SELECT trip_year, trip_month,
-       ROUND(AVG(total_amount), 2) AS media_total_amount,
+       {MONEY_MEAN_SQL} AS media_total_amount,
        COUNT(*) AS qtd_corridas
-FROM {source}
+FROM {{source}}
 GROUP BY trip_year, trip_month
 ORDER BY trip_year, trip_month
 """
 
-HOURLY_MEAN_PASSENGERS_SPARK_SQL = """
+HOURLY_MEAN_PASSENGERS_SPARK_SQL = f"""
 SELECT trip_hour,
-       ROUND(AVG(passenger_count), 2) AS media_passenger_count,
+       {PASSENGER_MEAN_SQL} AS media_passenger_count,
        COUNT(*) AS qtd_corridas
-FROM {source}
-WHERE trip_year = {year} AND trip_month = {month}
+FROM {{source}}
+WHERE trip_year = {{year}} AND trip_month = {{month}}
 GROUP BY trip_hour
 ORDER BY trip_hour
 """
 
 # The same questions without the trip count, as analysts query the silver table.
-MONTHLY_AVG_TOTAL_SPARK_SQL = """
-SELECT trip_year, trip_month, ROUND(AVG(total_amount), 2) AS avg_total_amount
-FROM {source}
+MONTHLY_AVG_TOTAL_SPARK_SQL = f"""
+SELECT trip_year, trip_month, {MONEY_MEAN_SQL} AS avg_total_amount
+FROM {{source}}
 GROUP BY trip_year, trip_month
 ORDER BY trip_year, trip_month
 """
 
-HOURLY_AVG_PASSENGERS_SPARK_SQL = """
-SELECT trip_hour, ROUND(AVG(passenger_count), 2) AS avg_passenger_count
-FROM {source}
-WHERE trip_year = {year} AND trip_month = {month}
+HOURLY_AVG_PASSENGERS_SPARK_SQL = f"""
+SELECT trip_hour, {PASSENGER_MEAN_SQL} AS avg_passenger_count
+FROM {{source}}
+WHERE trip_year = {{year}} AND trip_month = {{month}}
 GROUP BY trip_hour
 ORDER BY trip_hour
 """
@@ -71,22 +77,35 @@ ORDER BY trip_hour
 
 def monthly_mean_total(silver: DataFrame) -> DataFrame:
     """Question 1 as a DataFrame: ``trip_year, trip_month, media_total_amount, qtd_corridas``."""
-    return mean_and_count(silver, MONTH_KEYS, "total_amount", "media_total_amount")
+    return mean_and_count(silver, MONTH_KEYS, "total_amount", "media_total_amount", 2)
 
 
 def hourly_mean_passengers(silver: DataFrame, period: Period = QUESTION_MONTH) -> DataFrame:
     """Question 2 as a DataFrame: ``trip_hour, media_passenger_count, qtd_corridas``."""
-    return mean_and_count(select_period(silver, period), [TRIP_HOUR_COL], "passenger_count", "media_passenger_count")
+    return mean_and_count(
+        select_period(silver, period), [TRIP_HOUR_COL], "passenger_count", "media_passenger_count", 0
+    )
 
 
 def hourly_mean_passengers_by_month(silver: DataFrame) -> DataFrame:
     """Question 2 for every pickup month at once."""
-    return mean_and_count(silver, [*MONTH_KEYS, TRIP_HOUR_COL], "passenger_count", "media_passenger_count")
+    return mean_and_count(silver, [*MONTH_KEYS, TRIP_HOUR_COL], "passenger_count", "media_passenger_count", 0)
 
 
 def monthly_mean_total_by_vendor(silver: DataFrame) -> DataFrame:
     """Question 1 per technology provider: mean total and trips per pickup month and ``VendorID``."""
-    return mean_and_count(silver, [*MONTH_KEYS, "VendorID"], "total_amount", "media_total_amount")
+    return mean_and_count(silver, [*MONTH_KEYS, "VendorID"], "total_amount", "media_total_amount", 2)
+
+
+def zone_monthly_totals(zoned_silver: DataFrame, zone: str = "PULocationID") -> DataFrame:
+    """Trips and mean total per pickup month and pickup zone.
+
+    Zones are heavily skewed (an airport zone holds about a tenth of all
+    trips); the mean and count are algebraic, so every map task sends one
+    partial row per zone and month, and the hot zone costs no more than any
+    other.
+    """
+    return mean_and_count(zoned_silver, [*MONTH_KEYS, zone], "total_amount", "media_total_amount", 2)
 
 
 def pooled(frames: list[DataFrame], columns: list[str]) -> DataFrame:

@@ -120,6 +120,18 @@ def audited_silver_frame(
     return kept.observe(after, F.count(F.lit(1)).alias("rows"))
 
 
+def zoned_silver_frame(
+    bronze: DataFrame, zone: str = "PULocationID", fleet: Fleet = YELLOW, months: PeriodRange = SERVING_RANGE
+) -> DataFrame:
+    """Silver rows that keep their pickup zone: the eight silver columns plus ``zone``.
+
+    Deduplicated over all nine columns, so deliveries that differ only in the
+    zone stay apart; the rules are those of silver.
+    """
+    typed = typed_trips(bronze, fleet, keep=(zone,))
+    return clean(typed, cleaning_rules(fleet, months))
+
+
 def own_period_silver_frame(bronze: DataFrame, fleet: Fleet = YELLOW, months: PeriodRange = SERVING_RANGE) -> DataFrame:
     """Silver rows of the bronze rows whose pickup lies in the month of their own file.
 

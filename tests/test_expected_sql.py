@@ -80,6 +80,7 @@ CASES = {
         questions.monthly_mean_total_by_vendor,
         questions.MONTHLY_MEAN_TOTAL_BY_VENDOR_SQL,
     ),
+    "trips_by_pickup_zone": (questions.trips_by_pickup_zone, questions.TRIPS_BY_PICKUP_ZONE_SQL),
 }
 
 
