@@ -19,6 +19,7 @@ from cabflow.config import (
     Period,
     PeriodRange,
 )
+from cabflow.functions.calendar import in_period_range
 from cabflow.functions.rules import (
     Rule,
     amount_rule,
@@ -76,6 +77,17 @@ def require_own_period(
     return apply_rules(df, [own_period_rule(fleet, year_col, month_col)])
 
 
-def select_period(df: DataFrame, period: Period = QUESTION_MONTH) -> DataFrame:
-    """One pickup month of silver.  On the silver table this prunes to one partition."""
-    return df.filter((F.col(TRIP_YEAR_COL) == period.year) & (F.col(TRIP_MONTH_COL) == period.month))
+def select_period(
+    df: DataFrame, period: Period = QUESTION_MONTH, fleet: Fleet = YELLOW, pickup_range: bool = True
+) -> DataFrame:
+    """One pickup month of silver.
+
+    On the silver table the month columns prune to one partition.  With
+    ``pickup_range`` the same month is also stated as a pickup-time range,
+    which is equivalent and reaches the Parquet scan when silver is computed
+    from deliveries.
+    """
+    month = (F.col(TRIP_YEAR_COL) == period.year) & (F.col(TRIP_MONTH_COL) == period.month)
+    if pickup_range and fleet.pickup in df.columns:
+        month = month & in_period_range(fleet.pickup, PeriodRange(period.year, period.month, period.month))
+    return df.filter(month)

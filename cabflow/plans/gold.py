@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import (
@@ -80,11 +80,14 @@ def monthly_mean_total(silver: DataFrame) -> DataFrame:
     return mean_and_count(silver, MONTH_KEYS, "total_amount", "media_total_amount", 2)
 
 
-def hourly_mean_passengers(silver: DataFrame, period: Period = QUESTION_MONTH) -> DataFrame:
-    """Question 2 as a DataFrame: ``trip_hour, media_passenger_count, qtd_corridas``."""
-    return mean_and_count(
-        select_period(silver, period), [TRIP_HOUR_COL], "passenger_count", "media_passenger_count", 0
-    )
+def hourly_mean_passengers(silver: DataFrame, period: Period = QUESTION_MONTH, pickup_range: bool = True) -> DataFrame:
+    """Question 2 as a DataFrame: ``trip_hour, media_passenger_count, qtd_corridas``.
+
+    ``pickup_range`` restates the month as a pickup range for scans of
+    deliveries; over the partitioned silver table the month columns suffice.
+    """
+    rows = select_period(silver, period, pickup_range=pickup_range)
+    return mean_and_count(rows, [TRIP_HOUR_COL], "passenger_count", "media_passenger_count", 0)
 
 
 def hourly_mean_passengers_by_month(silver: DataFrame) -> DataFrame:
@@ -160,13 +163,13 @@ def build_gold(
     """Answer both questions from the silver table and replace the two gold tables.
 
     Each question is computed through the DataFrame form and checked against
-    the SQL form over a session view of silver.  The gold tables are read
-    back to count their rows.
+    the SQL form over a session view of silver.  The rows written to each
+    table are counted while it is written.
     """
     silver = spark.table(lake.silver(fleet))
     view = f"_cabflow_silver_{uuid.uuid4().hex}"
     q1 = monthly_mean_total(silver)
-    q2 = hourly_mean_passengers(silver, period)
+    q2 = hourly_mean_passengers(silver, period, pickup_range=False)
     try:
         q1_sql = sql_over_frame(spark, silver, view, MONTHLY_MEAN_TOTAL_SPARK_SQL, period)
         q2_sql = sql_over(spark, view, HOURLY_MEAN_PASSENGERS_SPARK_SQL, period)
@@ -179,6 +182,7 @@ def build_gold(
     counts = {}
     for key, frame in (("monthly_mean_total", q1), ("hourly_mean_passengers", q2)):
         name = lake.gold(key)
-        publish_aggregate(frame, name, lake.table_format)
-        counts[name] = spark.table(name).agg(F.count(F.lit(1))).first()[0]
+        written = Observation(f"gold_{key}")
+        publish_aggregate(frame.observe(written, F.count(F.lit(1)).alias("rows")), name, lake.table_format)
+        counts[name] = int(written.get["rows"])
     return GoldBuild(counts)

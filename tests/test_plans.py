@@ -61,3 +61,17 @@ def test_layer_builds_run_no_python(spark, sf001):
 def test_question_answers_are_algebraic_partial_aggregates(spark, sf001):
     plan = _plan(questions.monthly_mean_total(spark, sf001))
     assert "partial_avg" in plan and "partial_count" in plan
+
+
+def test_gold_check_needs_no_data(spark, sf001):
+    layers.build_silver(spark, sf001)
+    silver = spark.table(DEFAULT_LAKE.silver())
+    q1_sql = gold.sql_over_frame(spark, silver, "plan_silver", gold.MONTHLY_MEAN_TOTAL_SPARK_SQL)
+    q2_sql = gold.sql_over(spark, "plan_silver", gold.HOURLY_MEAN_PASSENGERS_SPARK_SQL, QUESTION_MONTH)
+    assert gold.monthly_mean_total(silver).sameSemantics(q1_sql)
+    assert gold.hourly_mean_passengers(silver, QUESTION_MONTH, pickup_range=False).sameSemantics(q2_sql)
+
+
+def test_may_reaches_the_scan_as_a_pickup_range(spark, sf001):
+    plan = _plan(questions.hourly_mean_passengers(spark, sf001))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2023-05-01T00:00)" in plan
