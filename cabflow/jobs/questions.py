@@ -46,6 +46,16 @@ def trips_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.zone_monthly_totals(silver.zoned_silver_frame(inputs.yellow_bronze(spark, source_dir)))
 
 
+def hourly_mean_passengers_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Question 2 per weekday (1 Sunday to 7 Saturday) in every pickup month."""
+    return gold.hourly_mean_passengers_by_weekday(inputs.yellow_silver(spark, source_dir))
+
+
+def trip_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup month: trips, approximate median and 95th-percentile trip minutes of silver trips."""
+    return gold.trip_duration_profile(inputs.yellow_silver(spark, source_dir))
+
+
 def _pooled(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFrame:
     frames = [inputs.fleet_silver(spark, source_dir, fleet) for fleet in (YELLOW, GREEN)]
     return gold.pooled(frames, columns)
@@ -132,6 +142,12 @@ SELECT trip_year, trip_month, VendorID, {inputs.rounded_mean_sql('total_amount',
 FROM silver GROUP BY trip_year, trip_month, VendorID ORDER BY trip_year, trip_month, VendorID NULLS FIRST
 """
 
+HOURLY_MEAN_PASSENGERS_BY_WEEKDAY_SQL = f"""{inputs.WITH_SILVER_SQL}
+SELECT trip_year, trip_month, CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS pickup_weekday, trip_hour,
+       {inputs.rounded_mean_sql('passenger_count', money=False)} AS media_passenger_count, count(*) AS qtd_corridas
+FROM silver GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3, 4
+"""
+
 TRIPS_BY_PICKUP_ZONE_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},
 typed AS (
   SELECT TRY_CAST(trunc(VendorID) AS INTEGER) AS VendorID,

@@ -111,6 +111,43 @@ def zone_monthly_totals(zoned_silver: DataFrame, zone: str = "PULocationID") ->
     return mean_and_count(zoned_silver, [*MONTH_KEYS, zone], "total_amount", "media_total_amount", 2)
 
 
+WEEKDAY_COL = "pickup_weekday"
+
+
+def hourly_mean_passengers_by_weekday(silver: DataFrame, fleet: Fleet = YELLOW) -> DataFrame:
+    """Question 2 per weekday: mean passengers and trips per pickup month, weekday and hour.
+
+    ``pickup_weekday`` is Spark's ``dayofweek`` of the pickup: 1 Sunday to 7 Saturday.
+    """
+    with_day = silver.withColumn(WEEKDAY_COL, F.dayofweek(fleet.pickup))
+    keys = [*MONTH_KEYS, WEEKDAY_COL, TRIP_HOUR_COL]
+    return mean_and_count(with_day, keys, "passenger_count", "media_passenger_count", 0)
+
+
+def trip_duration_profile(silver: DataFrame, fleet: Fleet = YELLOW, accuracy: int = 10000) -> DataFrame:
+    """Per pickup month: trips and the approximate median and 95th percentile of trip minutes.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per group and
+    merges sketches across tasks, so a month of any size costs a fixed
+    amount of memory; an exact percentile would hold every value of the
+    month in one task.  The rank error is at most ``1 / accuracy`` of the
+    month's trips.
+    """
+    minutes = (F.unix_timestamp(F.col(fleet.dropoff).cast("timestamp")) - F.unix_timestamp(F.col(fleet.pickup).cast("timestamp"))) / 60.0
+    quantiles = F.percentile_approx(minutes, [0.5, 0.95], accuracy)
+    return (
+        silver.groupBy(*MONTH_KEYS)
+        .agg(F.count(F.lit(1)).alias("trips"), quantiles.alias("_q"))
+        .select(
+            *MONTH_KEYS,
+            "trips",
+            F.col("_q")[0].alias("median_minutes"),
+            F.col("_q")[1].alias("p95_minutes"),
+        )
+        .orderBy(*MONTH_KEYS)
+    )
+
+
 def pooled(frames: list[DataFrame], columns: list[str]) -> DataFrame:
     """Rows of several fleets' silver tables together (each deduplicated on its own)."""
     result = frames[0].select(*columns)

@@ -81,6 +81,10 @@ CASES = {
         questions.MONTHLY_MEAN_TOTAL_BY_VENDOR_SQL,
     ),
     "trips_by_pickup_zone": (questions.trips_by_pickup_zone, questions.TRIPS_BY_PICKUP_ZONE_SQL),
+    "hourly_mean_passengers_by_weekday": (
+        questions.hourly_mean_passengers_by_weekday,
+        questions.HOURLY_MEAN_PASSENGERS_BY_WEEKDAY_SQL,
+    ),
 }
 
 

@@ -75,3 +75,26 @@ def test_checkpoint_root_is_the_configured_folder(spark, scratch):
     from cabflow.sinks.tables import checkpoint_root
 
     assert checkpoint_root(spark) == str(scratch / "checkpoints")
+
+
+def test_trip_duration_profile_is_close_to_exact_quantiles(spark, sf001):
+    from cabflow.jobs import questions
+
+    profile = {(r.trip_year, r.trip_month): r for r in questions.trip_duration_profile(spark, sf001).collect()}
+    silver = deliveries.clean_trips(spark, sf001).collect()
+    by_month = {}
+    for r in silver:
+        minutes = (r.tpep_dropoff_datetime - r.tpep_pickup_datetime).total_seconds() / 60.0
+        by_month.setdefault((r.trip_year, r.trip_month), []).append(minutes)
+    assert set(profile) == set(by_month)
+    for month, values in by_month.items():
+        values.sort()
+        row = profile[month]
+        assert row.trips == len(values)
+        for q, got in ((0.5, row.median_minutes), (0.95, row.p95_minutes)):
+            # The sketch returns a value whose rank is within 1/10000 of the requested one;
+            # a value repeated several times covers a range of ranks.
+            below = sum(1 for v in values if v < got) / len(values)
+            upto = sum(1 for v in values if v <= got) / len(values)
+            slack = 1.0 / len(values) + 1e-4
+            assert below - slack <= q <= upto + slack
