@@ -32,28 +32,31 @@ def stream_landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_bronze(spark, STREAMED_BRONZE_TABLE)
 
 
-def stream_bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the deliveries into bronze, then bronze into silver; silver read back."""
+def _stream_silver(spark: SparkSession, source_dir: str) -> None:
     layers.start_landing_to_bronze(spark, _delivery_streams(spark, source_dir), STREAMED_BRONZE_TABLE, source_dir, LAKE)
     layers.start_bronze_to_silver(spark, STREAMED_BRONZE_TABLE, STREAMED_SILVER_TABLE, LAKE)
+
+
+def stream_bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the deliveries into bronze, then merge bronze into silver batch by batch; silver read back."""
+    _stream_silver(spark, source_dir)
     return read_silver(spark, STREAMED_SILVER_TABLE)
 
 
 def stream_monthly_mean_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Question 1 kept current over the streamed deliveries; the answer table read back."""
-    streams = _delivery_streams(spark, source_dir)
-    layers.start_question(spark, streams, "monthly_mean_total", MONTHLY_ANSWER_TABLE, source_dir, LAKE)
+    """Question 1 kept current over the streamed silver rows; the answer table read back."""
+    _stream_silver(spark, source_dir)
+    layers.start_question(spark, STREAMED_SILVER_TABLE, "monthly_mean_total", MONTHLY_ANSWER_TABLE, LAKE)
     return layers.answer_table(spark, MONTHLY_ANSWER_TABLE, [TRIP_YEAR_COL, TRIP_MONTH_COL])
 
 
 def stream_hourly_mean_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Question 2 kept current over the streamed deliveries; the answer table read back."""
-    streams = _delivery_streams(spark, source_dir)
-    layers.start_question(spark, streams, "hourly_mean_passengers", HOURLY_ANSWER_TABLE, source_dir, LAKE)
+    """Question 2 kept current over the streamed silver rows; the answer table read back."""
+    _stream_silver(spark, source_dir)
+    layers.start_question(spark, STREAMED_SILVER_TABLE, "hourly_mean_passengers", HOURLY_ANSWER_TABLE, LAKE)
     return layers.answer_table(spark, HOURLY_ANSWER_TABLE, [TRIP_HOUR_COL])
 
 
-
 # Expected-rows SQL (DuckDB): a drained stream holds what the batch jobs compute.
 STREAMED_SILVER_ROWS_SQL = layer_jobs.SILVER_ROWS_SQL
 STREAMED_MONTHLY_MEAN_TOTAL_SQL = questions.MONTHLY_MEAN_TOTAL_SQL

@@ -112,6 +112,7 @@ def merge_into_silver(
     incoming: DataFrame,
     lake: Lake = DEFAULT_LAKE,
     fleet: Fleet = YELLOW,
+    table_name: str | None = None,
 ) -> int:
     """Insert the cleaned rows of ``incoming`` deliveries that silver lacks; returns rows inserted.
 
@@ -119,9 +120,9 @@ def merge_into_silver(
     rows are compared, all eight columns null-safe, only with the silver
     partitions their pickups fall in, and appended there: other partitions
     are neither read nor written, and merging the same files again inserts
-    nothing.
+    nothing.  ``table_name`` names another silver table than the lake's.
     """
-    name = lake.silver(fleet)
+    name = table_name or lake.silver(fleet)
     months = _pickup_months(incoming, fleet)
     if not months:
         return 0

@@ -2,20 +2,22 @@
 
 from cabflow.streaming.layers import (
     file_stream,
-    silver_stream,
+    has_progress,
     start_bronze_to_silver,
     start_landing_to_bronze,
     start_question,
     stream_checkpoint,
+    table_stream,
     use_rocksdb_state,
 )
 
 __all__ = [
     "file_stream",
-    "silver_stream",
+    "has_progress",
     "start_bronze_to_silver",
     "start_landing_to_bronze",
     "start_question",
     "stream_checkpoint",
+    "table_stream",
     "use_rocksdb_state",
 ]

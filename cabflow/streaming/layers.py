@@ -3,19 +3,24 @@
 The streaming plans reuse the batch operators unchanged; only the edges
 differ:
 
-* sources are file streams over the landing folders (or the bronze table's
-  folder), one per physical layout, each with the schema read from its
-  Parquet footers;
-* bronze and silver are appended through Spark's file sink into the catalog
-  table's folder.  The sink's metadata log lists exactly the files of
-  committed batches, and readers of the table go through it, so a batch
-  replayed after a failure is never seen twice;
-* deduplication across batches is Spark's streaming ``dropDuplicates``:
-  every distinct silver row seen so far is kept in the state store, in the
-  checkpoint.  That state grows with silver, so the stateful queries run on
-  the RocksDB state store (:func:`use_rocksdb_state`);
-* the two answers are streaming aggregations in complete mode; each batch
-  rewrites the small answer table whole, which makes the write idempotent.
+* sources are file streams over the landing folders, one per physical
+  layout, each with the schema read from its Parquet footers, or over a
+  streamed table's folder with the table's schema;
+* bronze is appended through Spark's file sink into the catalog table's
+  folder.  The sink's metadata log lists exactly the files of committed
+  batches, and readers of the table go through it, so a batch replayed after
+  a failure is never seen twice;
+* silver is merged batch by batch: each micro-batch of bronze rows is
+  cleaned and deduplicated as an ordinary batch plan (so copies of a row
+  collapse inside each task before the shuffle, however many there are),
+  and only the rows the silver table does not hold yet are appended.  The
+  silver table is the deduplication state; a replayed batch finds its rows
+  already there and inserts nothing, so replays are harmless;
+* the two answers are streaming aggregations, in complete mode, of the rows
+  appended to silver; the aggregate state (sums and counts, one row per
+  month or hour) lives in the checkpoint, partial aggregates are merged
+  before the state shuffle, and each batch rewrites the small answer table
+  whole.
 
 Checkpoints live under the session's checkpoint folder (see
 :func:`cabflow.sinks.tables.checkpoint_root`), one per query, sources and
@@ -23,9 +28,8 @@ sink table, so a restart resumes where the previous run stopped.
 
 A stream owns its sink table.  When a stream starts without progress in its
 checkpoint it is an initial load, and the sink table is first replaced by an
-empty one; afterwards only the stream appends to it.  Batch writes into a
-streamed table would bypass the sink's log, so streamed layers get tables
-of their own.
+empty one; afterwards only the stream writes to it.  Streamed layers get
+tables of their own, apart from the batch-built ones.
 """
 
 from __future__ import annotations
@@ -41,19 +45,16 @@ from cabflow.config import (
     BRONZE_PARTITIONS,
     DEFAULT_LAKE,
     QUESTION_MONTH,
-    SERVING_RANGE,
     SILVER_PARTITIONS,
     YELLOW,
     Fleet,
     Lake,
     Period,
-    PeriodRange,
 )
-from cabflow.functions.rules import cleaning_rules
-from cabflow.operators.filters import apply_rules
-from cabflow.operators.projections import typed_trips
 from cabflow.plans.bronze import bronze_frame
 from cabflow.plans.gold import hourly_mean_passengers, monthly_mean_total
+from cabflow.plans.maintenance import merge_into_silver
+from cabflow.plans.silver import silver_frame
 from cabflow.sinks.tables import application_root, checkpoint_root, ensure_namespace, overwrite_table
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -63,12 +64,12 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB for stateful queries started from now on.
 
-    The default provider holds all state on the executors' heap; the
-    deduplication state grows with silver, so it belongs in RocksDB (off-heap,
-    backed by local disk, checkpointed incrementally).  A provider the session
-    already names other than the default is left alone.  The provider, like
-    the number of state partitions (``spark.sql.shuffle.partitions``), is fixed
-    in the checkpoint when a query first starts.
+    The default provider holds all state on the executors' heap; RocksDB keeps
+    it off-heap, backed by local disk and checkpointed incrementally.  A
+    provider the session already names other than the default is left alone.
+    The provider, like the number of state partitions
+    (``spark.sql.shuffle.partitions``), is fixed in the checkpoint when a
+    query first starts.
     """
     current = spark.conf.get(STATE_PROVIDER_KEY, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
@@ -93,11 +94,11 @@ def has_progress(spark: SparkSession, checkpoint: str) -> bool:
     return not commits.isEmpty()
 
 
-def _prepare_sink(spark: SparkSession, stream: DataFrame, table: str, partitions, checkpoint: str, fmt: str) -> None:
+def _prepare_sink(spark: SparkSession, schema_of: DataFrame, table: str, partitions, checkpoint: str, fmt: str) -> None:
     """On an initial load, replace the sink table by an empty one with the stream's schema."""
     ensure_namespace(spark, table.split(".")[0])
     if not has_progress(spark, checkpoint):
-        empty = spark.createDataFrame([], stream.schema)
+        empty = spark.createDataFrame([], schema_of.schema)
         overwrite_table(empty, table, partitions, None, fmt)
 
 
@@ -119,6 +120,14 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files appended to catalog table ``name`` (partition columns included)."""
+    reader = spark.readStream.schema(spark.table(name).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_folder(spark, name))
+
+
 def table_folder(spark: SparkSession, name: str) -> str:
     """Folder holding the data files of catalog table ``name``."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
@@ -128,6 +137,10 @@ def table_folder(spark: SparkSession, name: str) -> str:
     raise LookupError(f"table {name} has no location")
 
 
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -162,19 +175,18 @@ def start_landing_to_bronze(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.toTable(table_name), wait and available_now)
+    return _run(_trigger(writer, available_now).toTable(table_name), wait and available_now)
 
 
-def silver_stream(bronze_rows: DataFrame, fleet: Fleet = YELLOW, months: PeriodRange = SERVING_RANGE) -> DataFrame:
-    """Silver rows of a stream of bronze-shaped rows, deduplicated across batches.
+def _merge_batches(silver_table: str, lake: Lake, fleet: Fleet):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            merge_into_silver(batch.sparkSession, rows, lake, fleet, table_name=silver_table)
+        finally:
+            rows.unpersist()
 
-    The rules run before the deduplication (the result is the same: a rule
-    only looks at deduplicated columns), so rejected rows never enter the
-    state store.
-    """
-    typed = typed_trips(bronze_rows, fleet)
-    return apply_rules(typed, cleaning_rules(fleet, months)).dropDuplicates()
+    return merge
 
 
 def start_bronze_to_silver(
@@ -188,24 +200,22 @@ def start_bronze_to_silver(
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Clean the files committed to a streamed bronze table into silver table ``silver_table``.
+    """Merge the rows committed to a streamed bronze table into silver table ``silver_table``.
 
     The source reads the bronze folder through the bronze sink's log, so it
-    sees exactly the committed batches.
+    sees exactly the committed batches.  Each micro-batch is merged with
+    :func:`cabflow.plans.maintenance.merge_into_silver`: cleaned,
+    deduplicated, compared with the silver partitions it falls in, and
+    appended where absent.
     """
-    use_rocksdb_state(spark)
-    folder = table_folder(spark, bronze_table)
-    rows = silver_stream(file_stream(spark, folder, "*.parquet", max_files_per_trigger), fleet)
-    checkpoint = stream_checkpoint(spark, query_name, folder, silver_table)
-    _prepare_sink(spark, rows, silver_table, SILVER_PARTITIONS, checkpoint, lake.table_format)
+    bronze_rows = table_stream(spark, bronze_table, max_files_per_trigger)
+    checkpoint = stream_checkpoint(spark, query_name, table_folder(spark, bronze_table), silver_table)
+    _prepare_sink(spark, silver_frame(spark.table(bronze_table), fleet), silver_table, SILVER_PARTITIONS, checkpoint, lake.table_format)
     writer = (
-        rows.writeStream.format(lake.table_format)
-        .partitionBy(*SILVER_PARTITIONS)
+        bronze_rows.writeStream.foreachBatch(_merge_batches(silver_table, lake, fleet))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.toTable(silver_table), wait and available_now)
+    return _run(_trigger(writer, available_now).start(), wait and available_now)
 
 
 def _replace_answer(name: str, table_format: str):
@@ -217,40 +227,39 @@ def _replace_answer(name: str, table_format: str):
 
 def start_question(
     spark: SparkSession,
-    streams: Mapping[str, DataFrame],
+    silver_table: str,
     question: str,
     table_name: str,
-    source_id: str,
     lake: Lake = DEFAULT_LAKE,
-    fleet: Fleet = YELLOW,
     period: Period = QUESTION_MONTH,
     query_name: str | None = None,
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Keep one question's answer table current while deliveries stream in.
+    """Keep one question's answer table current while rows are appended to a streamed silver table.
 
     ``question`` is ``"monthly_mean_total"`` or ``"hourly_mean_passengers"``.
-    Rows are cleaned and deduplicated across batches as in silver, then
-    aggregated; the aggregate state lives in the checkpoint, so a restart
-    resumes without counting a row twice.
+    The silver table only receives rows it did not hold, so the aggregate
+    needs no deduplication of its own; its state (integer sums and counts per
+    month or hour) lives in the checkpoint, so a restart resumes without
+    counting a row twice.
     """
-    use_rocksdb_state(spark)
-    rows = silver_stream(bronze_frame(streams), fleet)
+    rows = table_stream(spark, silver_table)
     if question == "monthly_mean_total":
         answer = monthly_mean_total(rows)
     elif question == "hourly_mean_passengers":
         answer = hourly_mean_passengers(rows, period)
     else:
         raise ValueError(f"unknown question {question!r}")
+    use_rocksdb_state(spark)
     ensure_namespace(spark, table_name.split(".")[0])
+    checkpoint = stream_checkpoint(spark, query_name or question, table_folder(spark, silver_table), table_name)
     writer = (
         answer.writeStream.outputMode("complete")
         .foreachBatch(_replace_answer(table_name, lake.table_format))
-        .option("checkpointLocation", stream_checkpoint(spark, query_name or question, source_id, table_name))
+        .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), wait and available_now)
+    return _run(_trigger(writer, available_now).start(), wait and available_now)
 
 
 def answer_table(spark: SparkSession, name: str, keys: list[str]) -> DataFrame:
@@ -261,11 +270,11 @@ __all__ = [
     "answer_table",
     "file_stream",
     "has_progress",
-    "silver_stream",
     "start_bronze_to_silver",
     "start_landing_to_bronze",
     "start_question",
     "stream_checkpoint",
     "table_folder",
+    "table_stream",
     "use_rocksdb_state",
 ]

@@ -58,13 +58,35 @@ def test_question_stream_does_not_double_count_after_restart(spark, sf001, fresh
     first, second = yellow.randomSplit([1.0, 1.0], seed=5)
     first.coalesce(1).write.parquet(str(current))
     alt.coalesce(1).write.parquet(str(older))
-    table = f"{LAKE.gold_db}.q1_live"
-    layers.start_question(spark, _streams(spark, current, older), "monthly_mean_total", table, str(fresh_dir), LAKE)
+    bronze_t, silver_t, answer_t = (f"{LAKE.bronze_db}.q_bronze", f"{LAKE.silver_db}.q_silver", f"{LAKE.gold_db}.q1_live")
+
+    def run():
+        layers.start_landing_to_bronze(spark, _streams(spark, current, older), bronze_t, str(fresh_dir), LAKE)
+        layers.start_bronze_to_silver(spark, bronze_t, silver_t, LAKE)
+        layers.start_question(spark, silver_t, "monthly_mean_total", answer_t, LAKE)
+
+    run()
     second.union(first.limit(50)).coalesce(1).write.mode("append").parquet(str(current))
-    layers.start_question(spark, _streams(spark, current, older), "monthly_mean_total", table, str(fresh_dir), LAKE)
-    layers.start_question(spark, _streams(spark, current, older), "monthly_mean_total", table, str(fresh_dir), LAKE)
+    run()
+    run()
     expected = monthly_mean_total(silver_frame(bronze_frame({"current": yellow, "older": alt})))
-    assert _same_rows(spark.table(table), expected)
+    assert _same_rows(spark.table(answer_t), expected)
+
+
+def test_hot_copies_collapse_in_the_merge(spark, fresh_dir):
+    # Made-up deliveries: one trip delivered 3000 times among 6000 rows.
+    from edge_rows import YELLOW_SCHEMA, yellow_row
+
+    hot = yellow_row(1, 1.0, 10.0, "2023-03-01 08:00:00", "2023-03-01 08:10:00", file_month=3)
+    rows = [hot] * 3000 + [
+        yellow_row(2, 1.0, 5.0 + i / 100, "2023-03-02 08:00:00", "2023-03-02 08:10:00", file_month=3) for i in range(3000)
+    ]
+    folder = fresh_dir / "hot"
+    spark.createDataFrame(rows, YELLOW_SCHEMA).repartition(4).write.parquet(str(folder))
+    bronze_t, silver_t = f"{LAKE.bronze_db}.hot_bronze", f"{LAKE.silver_db}.hot_silver"
+    layers.start_landing_to_bronze(spark, {"d": layers.file_stream(spark, str(folder))}, bronze_t, str(folder), LAKE)
+    layers.start_bronze_to_silver(spark, bronze_t, silver_t, LAKE)
+    assert spark.table(silver_t).count() == 3001
 
 
 def test_stream_reads_each_layout_with_its_own_schema(spark, sf001, fresh_dir):
