@@ -2,16 +2,18 @@
 
 Each file is copied by one task, so a landing run fetches as many files in
 parallel as it has tasks.  A copy is written under a hidden temporary name
-in the target folder and renamed once complete: a listing never shows a
-half-written file, and an interrupted copy is simply fetched again by the
-next run.  Filesystems are opened through ``pyarrow.fs`` (local, HDFS, S3,
-GCS); ``http(s)`` sources are streamed with the standard library.
+of its own in the target folder and renamed once complete: a listing never
+shows a half-written file, an interrupted copy is simply fetched again by
+the next run, and a task retried after a lost executor starts a fresh copy.
+Filesystems are opened through ``pyarrow.fs`` (local, HDFS, S3, GCS);
+``http(s)`` sources are streamed with the standard library.
 """
 
 from __future__ import annotations
 
 import time
 import urllib.request
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -43,7 +45,8 @@ def _copy_one(source_uri: str, target_uri: str, expected: int | None) -> int:
     fs, target = pafs.FileSystem.from_uri(target_uri)
     folder, _, name = target.rpartition("/")
     fs.create_dir(folder, recursive=True)
-    temp = f"{folder}/.{name}.tmp"
+    # One hidden name per attempt: a retried or speculative attempt never writes into another's copy.
+    temp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
     copied = 0
     with _open_source(source_uri) as src, fs.open_output_stream(temp) as out:
         while True:
