@@ -85,8 +85,10 @@ def reprocess_file_period(
     1. The pickup months that the file period's bronze rows fall in, before
        and after the reload, are the silver months it can touch.
     2. Bronze partition ``period`` is replaced; other partitions stay.
-    3. Each touched silver month is emptied and refilled from all of bronze
-       (a month that no longer has rows stays empty); other months stay.
+    3. The touched silver months are rebuilt from all of bronze in one
+       dynamic partition overwrite, which replaces exactly the months that
+       receive rows; a touched month left without rows is then emptied.
+       Other months stay as they are.
     4. Both gold tables are rewritten from the new silver.
     """
     bronze_name, silver_name = lake.bronze(fleet), lake.silver(fleet)
@@ -94,15 +96,18 @@ def reprocess_file_period(
     touched = _pickup_months(spark.table(bronze_name).filter(in_period), fleet)
     reload_file_period(spark, layouts, period, lake, fleet, ingestion_time)
     touched |= _pickup_months(spark.table(bronze_name).filter(in_period), fleet)
-    specs = [{TRIP_YEAR_COL: y, TRIP_MONTH_COL: m} for y, m in sorted(touched)]
-    if specs:
+    if touched:
         # Pickup ranges of the touched months: pushed to the bronze scan.
         in_touched = F.lit(False)
         for y, m in touched:
             in_touched = in_touched | in_period_range(fleet.pickup, PeriodRange(y, m, m))
         rebuilt = silver_frame(spark.table(bronze_name).filter(in_touched), fleet)
-        clear_partitions(spark, silver_name, specs)
-        append_rows(rebuilt, silver_name)
+        filled = Observation("silver_months")
+        month = F.struct(F.col(TRIP_YEAR_COL).alias("y"), F.col(TRIP_MONTH_COL).alias("m"))
+        overwrite_partitions(rebuilt.observe(filled, F.collect_set(month).alias("months")), silver_name)
+        with_rows = {(r["y"], r["m"]) for r in filled.get["months"]}
+        emptied = [{TRIP_YEAR_COL: y, TRIP_MONTH_COL: m} for y, m in sorted(touched - with_rows)]
+        clear_partitions(spark, silver_name, emptied)
     build_gold(spark, lake, fleet)
     return read_silver(spark, silver_name, fleet)
 
