@@ -3,9 +3,12 @@
 Order matters: rows are projected to the five serving columns and cast
 *before* deduplication, so two deliveries that differ only in a dropped
 column (a pickup zone, a file) become one row.  The rules are written after
-the deduplication, but each depends only on the deduplicated columns, so
-Catalyst evaluates them before the shuffle: only rows that pass cross the
-network.  The deduplication is the one full-width shuffle of the layer.
+the deduplication; each depends only on the deduplicated columns, so in
+:func:`silver_frame` Catalyst evaluates them before the shuffle and pushes
+their comparisons to the Parquet scan.  The writing build uses
+:func:`audited_silver_frame`, which applies them after the shuffle so that
+its audit counts are exact.  Either way the deduplication, a hash aggregate
+with a map-side partial step, is the one full-width shuffle of the layer.
 """
 
 from __future__ import annotations
