@@ -30,19 +30,29 @@ ATTEMPTS = 3
 COPY_RESULT_SCHEMA = "file_name string, landing_path string, copied_bytes bigint, error string"
 
 
+def _arrow_uri(uri: str) -> str:
+    """The same location in the spelling ``pyarrow.fs`` understands (Hadoop writes ``s3a://``)."""
+    for hadoop in ("s3a://", "s3n://"):
+        if uri.startswith(hadoop):
+            return "s3://" + uri[len(hadoop):]
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        return "file://" + uri[len("file:"):]
+    return uri
+
+
 def _open_source(uri: str):
     import pyarrow.fs as pafs
 
     if uri.startswith(("http://", "https://")):
         return urllib.request.urlopen(uri, timeout=TIMEOUT_SECONDS)
-    fs, path = pafs.FileSystem.from_uri(uri)
+    fs, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
     return fs.open_input_stream(path)
 
 
 def _copy_one(source_uri: str, target_uri: str, expected: int | None) -> int:
     import pyarrow.fs as pafs
 
-    fs, target = pafs.FileSystem.from_uri(target_uri)
+    fs, target = pafs.FileSystem.from_uri(_arrow_uri(target_uri))
     folder, _, name = target.rpartition("/")
     fs.create_dir(folder, recursive=True)
     # One hidden name per attempt: a retried or speculative attempt never writes into another's copy.

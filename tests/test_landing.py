@@ -100,3 +100,11 @@ def test_listing_sees_only_visible_files(spark, fresh_dir):
     assert [(r.path, r.length) for r in rows] == [
         ("landing/yellow_tripdata/year=2023/month=01/yellow_tripdata_2023-01.parquet", 10)
     ]
+
+
+def test_hadoop_spellings_map_to_arrow_ones():
+    from cabflow.sources.transfer import _arrow_uri
+
+    assert _arrow_uri("s3a://bucket/landing/x.parquet") == "s3://bucket/landing/x.parquet"
+    assert _arrow_uri("file:/tmp/x") == "file:///tmp/x"
+    assert _arrow_uri("/tmp/x") == "/tmp/x"
