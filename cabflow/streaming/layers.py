@@ -179,12 +179,10 @@ def start_landing_to_bronze(
 
 
 def _merge_batches(silver_table: str, lake: Lake, fleet: Fleet):
+    """The micro-batch is read twice: once for its pickup months (one column), once to merge."""
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            merge_into_silver(batch.sparkSession, rows, lake, fleet, table_name=silver_table)
-        finally:
-            rows.unpersist()
+        merge_into_silver(batch.sparkSession, batch, lake, fleet, table_name=silver_table)
 
     return merge
 
