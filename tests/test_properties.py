@@ -110,3 +110,39 @@ def test_monthly_counts_add_up_to_silver(spark, generated):
     answers = monthly_mean_total(silver).collect()
     assert sum(r.qtd_corridas for r in answers) == silver.count()
     assert [(r.trip_year, r.trip_month) for r in answers] == sorted((r.trip_year, r.trip_month) for r in answers)
+
+
+# Generated keyed rows: small key domains with NULLs, so keys repeat and NULL keys occur.
+keyed = st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 9))
+
+
+@common
+@given(st.lists(keyed, max_size=30), st.lists(st.tuples(keyed, st.integers(0, 5)), max_size=20))
+def test_upsert_equals_brute_force(spark, target_rows, generated_updates):
+    from cabflow.operators.merge import upsert_latest
+
+    # Correction ids are unique, as in real correction batches; times may repeat.
+    update_rows = [(row, t, i) for i, (row, t) in enumerate(generated_updates)]
+    target = spark.createDataFrame(target_rows, "a int, b int, v int")
+    updates = spark.createDataFrame(
+        [(a, b, v, t, i) for (a, b, v), t, i in update_rows], "a int, b int, v int, t int, i int"
+    )
+    got = Counter(tuple(r) for r in upsert_latest(target, updates, ["a", "b"], ["t", "i"]).collect())
+    best = {}
+    for (a, b, v), t, i in update_rows:
+        if (a, b) not in best or (t, i) > best[(a, b)][0]:
+            best[(a, b)] = ((t, i), v)
+    expected = Counter(r for r in target_rows if (r[0], r[1]) not in best)
+    expected.update((a, b, v) for (a, b), (_, v) in best.items())
+    assert got == expected
+
+
+@common
+@given(st.lists(keyed, max_size=30), st.lists(keyed, max_size=30))
+def test_insert_absent_equals_set_difference(spark, incoming_rows, existing_rows):
+    from cabflow.operators.merge import insert_absent
+
+    incoming = spark.createDataFrame(incoming_rows, "a int, b int, v int")
+    existing = spark.createDataFrame(existing_rows, "a int, b int, v int")
+    got = sorted((tuple(r) for r in insert_absent(incoming, existing).collect()), key=str)
+    assert got == sorted(set(incoming_rows) - set(existing_rows), key=str)
