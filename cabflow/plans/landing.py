@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cabflow.config import SERVING_RANGE, YELLOW, Fleet, PeriodRange
 from cabflow.sources.manifest import FAILED, UNAVAILABLE, list_landing, plan_landing, source_manifest
+from cabflow.sinks.tables import publish_aggregate
 from cabflow.sources.transfer import copy_files
 
 
@@ -39,6 +40,7 @@ def land_missing_files(
     fleet: Fleet = YELLOW,
     months: PeriodRange = SERVING_RANGE,
     listing: DataFrame | None = None,
+    status_table: str | None = None,
 ) -> LandingRun:
     """Copy every expected file that is missing or incomplete under ``landing_root``.
 
@@ -46,7 +48,8 @@ def land_missing_files(
     ``content_length``).  ``listing`` defaults to listing ``landing_root``.
     Returns the status per file (``skipped``, ``copied``, ``unavailable`` or
     ``failed``); raises :class:`LandingRunError` after the copies when any file
-    is not landed.
+    is not landed.  ``status_table`` also saves the report as a table, before
+    any failure is raised, so a failed run leaves its record.
     """
     listed = listing if listing is not None else list_landing(spark, landing_root)
     plan = plan_landing(source_manifest(spark, fleet, months), remote, listed)
@@ -62,6 +65,8 @@ def land_missing_files(
             status = FAILED
         final.append((r.file_name, r.source_uri, r.landing_path, r.source_length, r.landed_length, status))
     report = spark.createDataFrame(final, plan.schema)
+    if status_table:
+        publish_aggregate(report, status_table)
     bad = [row for row in final if row[5] in (UNAVAILABLE, FAILED)]
     if bad:
         names = ", ".join(f"{row[0]} ({row[5]})" for row in bad)

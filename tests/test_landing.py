@@ -79,8 +79,10 @@ def test_unavailable_file_fails_after_the_report(spark, fresh_dir):
     remote = _published(spark, source, {1: 100, 2: 100, 3: 100}, missing=(3,))
     root = fresh_dir / "lake"
     with pytest.raises(LandingRunError) as failure:
-        land_missing_files(spark, remote, str(root), months=MONTHS)
+        land_missing_files(spark, remote, str(root), months=MONTHS, status_table="landing_runs.yellow_status")
     statuses = {row[0]: row[5] for row in failure.value.report}
+    saved = {r.file_name: r.status for r in spark.table("landing_runs.yellow_status").collect()}
+    assert saved == statuses
     assert statuses == {
         YELLOW.file_name(2023, 1): "copied",
         YELLOW.file_name(2023, 2): "copied",
