@@ -39,7 +39,7 @@ def application_root(spark: SparkSession) -> str:
     Inside the warehouse, so it lies on the cluster's shared storage.
     """
     if _catalog_is_ephemeral(spark):
-        return f"{warehouse_dir(spark)}/{spark.sparkContext.applicationId}"
+        return f"{warehouse_dir(spark)}/{spark.conf.get('spark.app.id')}"
     return warehouse_dir(spark)
 
 
@@ -197,18 +197,21 @@ def partition_values(df: DataFrame, columns: Sequence[str]) -> list[dict]:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, stable across applications.
 
-    The ``spark.checkpoint.dir`` setting when the session has one; otherwise
+    The session's ``spark.checkpoint.dir`` setting when it has one.  Otherwise
     the folder given to ``SparkContext.setCheckpointDir`` (Spark adds one
-    sub-folder per application below it, which would not survive a restart);
-    only when neither is set is a folder inside the warehouse chosen and set.
+    sub-folder per application below it, which would not survive a restart).
+    When neither is set, a folder inside this application's warehouse folder
+    is used.  Stream checkpoints name their folder explicitly, so nothing
+    needs to be set on the context.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = sc.getCheckpointDir()
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except (AttributeError, NotImplementedError):
+        # A Spark Connect session has no SparkContext.
+        current = None
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
-    chosen = f"{application_root(spark)}/_checkpoints"
-    sc.setCheckpointDir(chosen)
-    return chosen
+    return f"{application_root(spark)}/_checkpoints"
