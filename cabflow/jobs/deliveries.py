@@ -55,14 +55,17 @@ def normalize_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tag_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current layout with ``_source_file``, the delivered file of each row."""
     return projections.tag_source_file(inputs.table(spark, source_dir, inputs.CURRENT_YELLOW_LAYOUT))
 
 
 def tag_ingestion_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current layout with ``_ingestion_timestamp``, one value for the run."""
     return projections.tag_ingestion_time(inputs.table(spark, source_dir, inputs.CURRENT_YELLOW_LAYOUT))
 
 
 def tag_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current layout with ``_year`` and ``_month``, the period of each row's file."""
     return projections.tag_period(inputs.table(spark, source_dir, inputs.CURRENT_YELLOW_LAYOUT))
 
 
@@ -77,30 +80,37 @@ def union_drifted(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def select_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five serving columns of every delivered row, in bronze types."""
     return projections.select_required(inputs.yellow_bronze(spark, source_dir))
 
 
 def cast_serving_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five serving columns cast to their silver types, counts truncated toward zero."""
     return projections.cast_serving_types(projections.select_required(inputs.yellow_bronze(spark, source_dir)))
 
 
 def derive_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows: the serving columns cast, plus pickup year, month and hour."""
     return projections.typed_trips(inputs.yellow_bronze(spark, source_dir))
 
 
 def require_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows with a known passenger count above zero."""
     return filters.require_passengers(projections.typed_trips(inputs.yellow_bronze(spark, source_dir)))
 
 
 def require_nonnegative_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows with a known total of zero or more (NaN passes)."""
     return filters.require_nonnegative_amount(projections.typed_trips(inputs.yellow_bronze(spark, source_dir)))
 
 
 def require_chronology(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows with both times known and the dropoff not before the pickup."""
     return filters.require_chronology(projections.typed_trips(inputs.yellow_bronze(spark, source_dir)))
 
 
 def restrict_period_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows picked up in January to May 2023."""
     return filters.restrict_period_range(projections.typed_trips(inputs.yellow_bronze(spark, source_dir)))
 
 
@@ -110,6 +120,7 @@ def require_own_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedupe_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows, one per distinct row over all eight columns."""
     return dedupe.dedupe_rows(projections.typed_trips(inputs.yellow_bronze(spark, source_dir)))
 
 
@@ -119,10 +130,12 @@ def clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often typed rows repeat: groups and removable rows per number of copies."""
     return dedupe.duplicate_report(projections.typed_trips(inputs.yellow_bronze(spark, source_dir)))
 
 
 def rule_failure_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows failing and passing each rule on its own, and all four together."""
     return silver.rule_failure_counts(inputs.yellow_bronze(spark, source_dir))
 
 
