@@ -133,7 +133,8 @@ def trip_duration_profile(silver: DataFrame, fleet: Fleet = YELLOW, accuracy: in
     month in one task.  The rank error is at most ``1 / accuracy`` of the
     month's trips.
     """
-    minutes = (F.unix_timestamp(F.col(fleet.dropoff).cast("timestamp")) - F.unix_timestamp(F.col(fleet.pickup).cast("timestamp"))) / 60.0
+    # Wall-clock difference of the zone-less times: the same in every session time zone.
+    minutes = F.timestamp_diff("SECOND", F.col(fleet.pickup), F.col(fleet.dropoff)) / 60.0
     quantiles = F.percentile_approx(minutes, [0.5, 0.95], accuracy)
     return (
         silver.groupBy(*MONTH_KEYS)
