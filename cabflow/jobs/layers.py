@@ -276,9 +276,10 @@ SELECT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropo
        reject_reason
 FROM judged WHERE reject_reason IS NOT NULL"""
 
-ROWS_PER_SOURCE_FILE_SQL = f"""WITH {inputs.LANDING_ROWS_SQL}
-SELECT file_name AS _source_file, file_year AS _year, file_month AS _month, count(*) AS rows
-FROM landing GROUP BY file_name, file_year, file_month"""
+ROWS_PER_SOURCE_FILE_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},
+per_file AS (SELECT file_name, min(file_year * 100 + file_month) AS p, count(*) AS rows FROM landing GROUP BY file_name)
+SELECT file_name AS _source_file, CAST(p // 100 AS INTEGER) AS _year, CAST(p % 100 AS INTEGER) AS _month, rows
+FROM per_file"""
 
 LAYER_RECONCILIATION_SQL = f"""{inputs.WITH_SILVER_SQL},
 b AS (SELECT file_year AS y, file_month AS m, count(*) AS n FROM landing GROUP BY 1, 2),

@@ -105,8 +105,19 @@ def bronze_partition_counts(bronze: DataFrame) -> DataFrame:
 
 
 def rows_per_source_file(bronze: DataFrame) -> DataFrame:
-    """Rows loaded from each delivered file, with that file's period."""
-    return bronze.groupBy(SOURCE_FILE_COL, BRONZE_YEAR_COL, BRONZE_MONTH_COL).agg(F.count(F.lit(1)).alias("rows"))
+    """Rows loaded from each delivered file, with that file's period.
+
+    One row per file; should a file name ever carry rows of several periods,
+    the earliest is reported.
+    """
+    period = F.struct(F.col(BRONZE_YEAR_COL).alias("y"), F.col(BRONZE_MONTH_COL).alias("m"))
+    per_file = bronze.groupBy(SOURCE_FILE_COL).agg(F.min(period).alias("_p"), F.count(F.lit(1)).alias("rows"))
+    return per_file.select(
+        SOURCE_FILE_COL,
+        F.col("_p.y").alias(BRONZE_YEAR_COL),
+        F.col("_p.m").alias(BRONZE_MONTH_COL),
+        "rows",
+    )
 
 
 def build_bronze(
