@@ -25,7 +25,7 @@ from cabflow.config import (
     silver_columns,
 )
 from cabflow.jobs import inputs
-from cabflow.operators.aggregates import sort_by_keys
+from cabflow.operators.aggregates import preview, sort_by_keys
 from cabflow.operators.filters import require_own_period
 from cabflow.operators.filters import select_period as month_of
 from cabflow.plans import bronze as bronze_plan
@@ -132,8 +132,8 @@ def order_by_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten silver rows (any ten)."""
-    return inputs.yellow_silver(spark, source_dir).limit(10)
+    """Ten silver rows, the same ten on every run (the first ten in column order)."""
+    return preview(inputs.yellow_silver(spark, source_dir), 10)
 
 
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """DataFrame transformations; each takes and returns a DataFrame."""
 
-from cabflow.operators.aggregates import grouped_counts, mean_and_count, row_count, rule_outcomes, sort_by_keys
+from cabflow.operators.aggregates import (
+    grouped_counts,
+    mean_and_count,
+    preview,
+    row_count,
+    rule_outcomes,
+    sort_by_keys,
+)
 from cabflow.operators.dedupe import dedupe_rows, duplicate_report
 from cabflow.operators.filters import (
     apply_rules,
@@ -38,6 +45,7 @@ __all__ = [
     "latest_per_key",
     "mean_and_count",
     "normalize_types",
+    "preview",
     "rename_drifted_columns",
     "require_chronology",
     "require_nonnegative_amount",

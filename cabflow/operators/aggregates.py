@@ -80,3 +80,12 @@ def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     rest = [c for c in df.columns if c not in keys]
     return df.orderBy(*keys, *rest)
+
+
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """``n`` rows of ``df``, the same ones on every run: the first ``n`` in the order of all columns.
+
+    Spark plans an ordered limit as a top-``n`` per task merged at the end,
+    so this costs no global sort.
+    """
+    return df.orderBy(*df.columns).limit(n)

@@ -17,6 +17,7 @@ def test_preview_is_ten_distinct_silver_rows(spark, sf001):
     rows = preview.collect()
     assert len(rows) == 10 and len(set(rows)) == 10
     assert preview.exceptAll(deliveries.clean_trips(spark, sf001)).isEmpty()
+    assert layers.preview_rows(spark, sf001).collect() == rows
 
 
 def test_schema_report_types(spark, sf001):
