@@ -261,7 +261,7 @@ WHERE coalesce(passenger_count > 0, false) AND coalesce(total_amount >= 0, false
 """
 
 REJECT_REASONS_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},{inputs.TYPED_ROWS_SQL},
-judged AS (
+attributed AS (
   SELECT *, CASE
       WHEN NOT coalesce(passenger_count > 0, false) THEN 'passengers'
       WHEN NOT coalesce(total_amount >= 0, false) THEN 'amount'
@@ -274,7 +274,7 @@ judged AS (
 SELECT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
        trip_year, trip_month, trip_hour, file_name AS _source_file, file_year AS _year, file_month AS _month,
        reject_reason
-FROM judged WHERE reject_reason IS NOT NULL"""
+FROM attributed WHERE reject_reason IS NOT NULL"""
 
 ROWS_PER_SOURCE_FILE_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},
 per_file AS (SELECT file_name, min(file_year * 100 + file_month) AS p, count(*) AS rows FROM landing GROUP BY file_name)
