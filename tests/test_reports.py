@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cabflow.jobs import deliveries, layers
 
 
@@ -99,3 +101,17 @@ def test_trip_duration_profile_is_close_to_exact_quantiles(spark, sf001):
             upto = sum(1 for v in values if v <= got) / len(values)
             slack = 1.0 / len(values) + 1e-4
             assert below - slack <= q <= upto + slack
+
+
+def test_rejects_and_passes_partition_the_typed_rows(spark, odd):
+    from cabflow.jobs import inputs
+    from cabflow.operators.projections import typed_trips
+    from cabflow.plans.silver import rejected_rows, rule_failure_counts
+
+    bronze = inputs.yellow_bronze(spark, odd)
+    typed = typed_trips(bronze).count()
+    reasons = {r.reject_reason: r.n for r in rejected_rows(bronze).groupBy("reject_reason").agg(F.count("*").alias("n")).collect()}
+    counts = {r.rule: (r.failed, r.passed) for r in rule_failure_counts(bronze).collect()}
+    assert sum(reasons.values()) + counts["all_four"][1] == typed
+    assert reasons["passengers"] == counts["passengers"][0]
+    assert set(reasons) <= {"passengers", "amount", "chronology", "period"}
