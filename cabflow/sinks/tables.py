@@ -83,7 +83,9 @@ def overwrite_table(
     _prepare(spark, name)
     writer = df.write.format(table_format).mode("overwrite").option("overwriteSchema", "true")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Recorded with the table: later partition overwrites into it replace only the
+        # partitions they write, without any session setting.
+        writer = writer.partitionBy(*partition_by).option(PARTITION_OVERWRITE_MODE, "dynamic")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
@@ -98,16 +100,32 @@ def table_columns(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 
 
+PARTITION_OVERWRITE_MODE = "partitionOverwriteMode"
+
+
+def _overwrites_dynamically(spark: SparkSession, name: str) -> bool:
+    """True when the table records dynamic partition overwrite among its storage options."""
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if r.col_name == "Storage Properties":
+            return f"{PARTITION_OVERWRITE_MODE}=dynamic" in (r.data_type or "")
+    return False
+
+
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace only the partitions of ``name`` that ``df`` has rows for.
 
-    Dynamic partition overwrite, which Spark applies to ``insertInto`` only
-    through the session setting; the setting is restored afterwards.
+    Tables written by :func:`overwrite_table` record dynamic partition
+    overwrite among their options, and ``insertInto`` honours it.  For other
+    tables Spark applies it to ``insertInto`` only through the session
+    setting, which is set for the write and restored afterwards.
     ``insertInto`` matches columns by position, so ``df`` is first put in the
     table's column order.
     """
     spark = df.sparkSession
     ordered = df.select(*table_columns(spark, name))
+    if _overwrites_dynamically(spark, name):
+        ordered.write.mode("overwrite").insertInto(name)
+        return
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")

@@ -189,3 +189,20 @@ def test_upsert_rewrites_only_the_months_it_corrects(spark, sf001):
     after = spark.table(name)
     for k, files in before.items():
         assert sorted(after.filter((F.col("trip_year") == k[0]) & (F.col("trip_month") == k[1])).inputFiles()) == files
+
+
+def test_partition_overwrite_leaves_the_session_setting_alone(spark):
+    name = "sink_checks.by_part"
+    rows = spark.range(9).select(F.col("id"), (F.col("id") % 3).cast("int").alias("p"))
+    tables.overwrite_table(rows, name, ["p"])
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    seen = []
+    original_set = spark.conf.set
+    try:
+        spark.conf.set = lambda k, v: (seen.append(k), original_set(k, v))
+        tables.overwrite_partitions(spark.range(100, 102).select(F.col("id"), F.lit(1).alias("p")), name)
+    finally:
+        spark.conf.set = original_set
+    assert "spark.sql.sources.partitionOverwriteMode" not in seen
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+    assert sorted(r.id for r in spark.table(name).collect()) == [0, 2, 3, 5, 6, 8, 100, 101]
