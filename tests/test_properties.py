@@ -146,3 +146,16 @@ def test_insert_absent_equals_set_difference(spark, incoming_rows, existing_rows
     existing = spark.createDataFrame(existing_rows, "a int, b int, v int")
     got = sorted((tuple(r) for r in insert_absent(incoming, existing).collect()), key=str)
     assert got == sorted(set(incoming_rows) - set(existing_rows), key=str)
+
+
+@common
+@given(st.lists(st.integers(min_value=0, max_value=200_000), min_size=1, max_size=60), st.integers(min_value=1, max_value=8))
+def test_exact_mean_equals_decimal_half_up(spark, cents, partitions):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from cabflow.functions.stats import exact_mean
+
+    # Made-up amounts in whole cents, spread over a random number of partitions.
+    df = spark.createDataFrame([(c / 100.0,) for c in cents], "x double").repartition(partitions)
+    exact = (Decimal(sum(cents)) / Decimal(len(cents)) / 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    assert df.agg(exact_mean("x", 2)).first()[0] == float(exact)
