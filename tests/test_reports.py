@@ -115,3 +115,10 @@ def test_rejects_and_passes_partition_the_typed_rows(spark, odd):
     assert sum(reasons.values()) + counts["all_four"][1] == typed
     assert reasons["passengers"] == counts["passengers"][0]
     assert set(reasons) <= {"passengers", "amount", "chronology", "period"}
+
+
+def test_view_and_qualified_name_give_the_same_rows(spark, sf001):
+    through_view = layers.sql_over_view(spark, sf001)
+    by_name = spark.sql("SELECT * FROM silver.yellow_tripdata").select(*through_view.columns)
+    assert through_view.exceptAll(by_name).isEmpty() and by_name.exceptAll(through_view).isEmpty()
+    assert through_view.count() == deliveries.clean_trips(spark, sf001).count()
