@@ -120,12 +120,15 @@ def test_gold_build_replaces_tables(spark, sf001):
 
 def test_replay_twice_gives_the_same_tables(spark, sf001):
     first = {r.table_name: r.row_count for r in maintenance.replay_from_landing(spark, sf001).collect()}
-    silver_before = spark.table(DEFAULT_LAKE.silver()).cache()
-    silver_before.count()
+    names = [DEFAULT_LAKE.silver(), DEFAULT_LAKE.gold("monthly_mean_total"), DEFAULT_LAKE.gold("hourly_mean_passengers")]
+    before = {n: spark.createDataFrame(spark.table(n).collect(), spark.table(n).schema) for n in names}
+    bronze_before = spark.table(DEFAULT_LAKE.bronze()).drop("_ingestion_timestamp").collect()
     second = {r.table_name: r.row_count for r in maintenance.replay_from_landing(spark, sf001).collect()}
     assert first == second
-    assert _same_rows(silver_before, spark.table(DEFAULT_LAKE.silver()))
-    silver_before.unpersist()
+    for n in names:
+        assert _same_rows(before[n], spark.table(n)), n
+    bronze_after = spark.table(DEFAULT_LAKE.bronze()).drop("_ingestion_timestamp").collect()
+    assert sorted(map(str, bronze_before)) == sorted(map(str, bronze_after))
 
 
 def test_cleaning_audit_adds_up(spark, sf001):
