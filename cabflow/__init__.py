@@ -15,7 +15,8 @@ Package layout:
 * ``sinks`` - catalog namespaces and table writes
 * ``plans`` - the layer builds and their maintenance variants
 * ``streaming`` - the incremental forms of the layer builds and questions
-* ``jobs`` - ready-to-run jobs taking ``(spark, source_dir)``
+* ``jobs`` - ready-to-run jobs taking ``(spark, source_dir)``, also runnable as
+  ``python -m cabflow <job> <source_dir>``
 """
 
 __version__ = "0.1.0"
