@@ -34,7 +34,7 @@ def stream_landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stream_silver(spark: SparkSession, source_dir: str) -> None:
     layers.start_landing_to_bronze(spark, _delivery_streams(spark, source_dir), STREAMED_BRONZE_TABLE, source_dir, LAKE)
-    layers.start_bronze_to_silver(spark, STREAMED_BRONZE_TABLE, STREAMED_SILVER_TABLE, LAKE)
+    layers.start_bronze_to_silver(spark, STREAMED_BRONZE_TABLE, STREAMED_SILVER_TABLE, LAKE, source_id=source_dir)
 
 
 def stream_bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,14 +46,16 @@ def stream_bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_monthly_mean_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Question 1 kept current over the streamed silver rows; the answer table read back."""
     _stream_silver(spark, source_dir)
-    layers.start_question(spark, STREAMED_SILVER_TABLE, "monthly_mean_total", MONTHLY_ANSWER_TABLE, LAKE)
+    layers.start_question(spark, STREAMED_SILVER_TABLE, "monthly_mean_total", MONTHLY_ANSWER_TABLE, LAKE, source_id=source_dir)
     return layers.answer_table(spark, MONTHLY_ANSWER_TABLE, [TRIP_YEAR_COL, TRIP_MONTH_COL])
 
 
 def stream_hourly_mean_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Question 2 kept current over the streamed silver rows; the answer table read back."""
     _stream_silver(spark, source_dir)
-    layers.start_question(spark, STREAMED_SILVER_TABLE, "hourly_mean_passengers", HOURLY_ANSWER_TABLE, LAKE)
+    layers.start_question(
+        spark, STREAMED_SILVER_TABLE, "hourly_mean_passengers", HOURLY_ANSWER_TABLE, LAKE, source_id=source_dir
+    )
     return layers.answer_table(spark, HOURLY_ANSWER_TABLE, [TRIP_HOUR_COL])
 
 

@@ -197,6 +197,7 @@ def start_bronze_to_silver(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     wait: bool = True,
+    source_id: str = "",
 ) -> StreamingQuery:
     """Merge the rows committed to a streamed bronze table into silver table ``silver_table``.
 
@@ -204,10 +205,11 @@ def start_bronze_to_silver(
     sees exactly the committed batches.  Each micro-batch is merged with
     :func:`cabflow.plans.maintenance.merge_into_silver`: cleaned,
     deduplicated, compared with the silver partitions it falls in, and
-    appended where absent.
+    appended where absent.  ``source_id`` names the deliveries feeding bronze:
+    when they change, bronze starts over, and so must silver.
     """
     bronze_rows = table_stream(spark, bronze_table, max_files_per_trigger)
-    checkpoint = stream_checkpoint(spark, query_name, table_folder(spark, bronze_table), silver_table)
+    checkpoint = stream_checkpoint(spark, query_name, source_id, table_folder(spark, bronze_table), silver_table)
     _prepare_sink(spark, silver_frame(spark.table(bronze_table), fleet), silver_table, SILVER_PARTITIONS, checkpoint, lake.table_format)
     writer = (
         bronze_rows.writeStream.foreachBatch(_merge_batches(silver_table, lake, fleet))
@@ -233,6 +235,7 @@ def start_question(
     query_name: str | None = None,
     available_now: bool = True,
     wait: bool = True,
+    source_id: str = "",
 ) -> StreamingQuery:
     """Keep one question's answer table current while rows are appended to a streamed silver table.
 
@@ -240,7 +243,8 @@ def start_question(
     The silver table only receives rows it did not hold, so the aggregate
     needs no deduplication of its own; its state (integer sums and counts per
     month or hour) lives in the checkpoint, so a restart resumes without
-    counting a row twice.
+    counting a row twice.  ``source_id`` names the deliveries upstream, as in
+    :func:`start_bronze_to_silver`.
     """
     rows = table_stream(spark, silver_table)
     if question == "monthly_mean_total":
@@ -251,7 +255,7 @@ def start_question(
         raise ValueError(f"unknown question {question!r}")
     use_rocksdb_state(spark)
     ensure_namespace(spark, table_name.split(".")[0])
-    checkpoint = stream_checkpoint(spark, query_name or question, table_folder(spark, silver_table), table_name)
+    checkpoint = stream_checkpoint(spark, query_name or question, source_id, table_folder(spark, silver_table), table_name)
     writer = (
         answer.writeStream.outputMode("complete")
         .foreachBatch(_replace_answer(table_name, lake.table_format))

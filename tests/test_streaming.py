@@ -97,3 +97,13 @@ def test_stream_reads_each_layout_with_its_own_schema(spark, sf001, fresh_dir):
     assert "Airport_fee" in stream.columns
     normalized = normalize_types(rename_drifted_columns(stream))
     assert dict(normalized.dtypes)["VendorID"] == "bigint"
+
+
+def test_stream_jobs_follow_a_change_of_source(spark, sf001, odd):
+    from cabflow.jobs import deliveries, streams
+
+    streams.stream_bronze_to_silver(spark, sf001)
+    again = streams.stream_bronze_to_silver(spark, odd)
+    assert _same_rows(again, deliveries.clean_trips(spark, odd))
+    q1 = streams.stream_monthly_mean_total(spark, odd)
+    assert _same_rows(q1, monthly_mean_total(deliveries.clean_trips(spark, odd)))
