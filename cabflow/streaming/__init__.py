@@ -2,7 +2,7 @@
 
 from cabflow.streaming.layers import (
     file_stream,
-    has_progress,
+    claim_sink,
     start_bronze_to_silver,
     start_landing_to_bronze,
     start_question,
@@ -13,7 +13,7 @@ from cabflow.streaming.layers import (
 
 __all__ = [
     "file_stream",
-    "has_progress",
+    "claim_sink",
     "start_bronze_to_silver",
     "start_landing_to_bronze",
     "start_question",

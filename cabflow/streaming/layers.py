@@ -26,18 +26,19 @@ Checkpoints live under the session's checkpoint folder (see
 :func:`cabflow.sinks.tables.checkpoint_root`), one per query, sources and
 sink table, so a restart resumes where the previous run stopped.
 
-A stream owns its sink table.  When a stream starts without progress in its
-checkpoint it is an initial load, and the sink table is first replaced by an
-empty one; afterwards only the stream writes to it.  Streamed layers get
-tables of their own, apart from the batch-built ones.
+A stream owns its sink table, and the table records which checkpoint owns it
+(:func:`claim_sink`).  A stream started for other sources, or after its
+upstream table started over, begins a new generation: a fresh checkpoint and
+an empty table.  Afterwards only the stream writes to it.  Streamed layers
+get tables of their own, apart from the batch-built ones.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,23 +84,40 @@ def stream_checkpoint(spark: SparkSession, query_name: str, *scope: str) -> str:
     return f"{checkpoint_root(spark)}/cabflow-streams/{query_name}-{digest}"
 
 
-def has_progress(spark: SparkSession, checkpoint: str) -> bool:
-    """True when the checkpoint has committed at least one micro-batch."""
-    try:
-        commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-    return not commits.isEmpty()
+OWNER_PROPERTY = "cabflow.stream.checkpoint"
 
 
-def _prepare_sink(spark: SparkSession, schema_of: DataFrame, table: str, partitions, checkpoint: str, fmt: str) -> None:
-    """On an initial load, replace the sink table by an empty one with the stream's schema."""
+def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if r.key == key:
+            return r.value
+    return None
+
+
+def claim_sink(spark: SparkSession, schema_of: DataFrame, table: str, partitions, base: str, fmt: str) -> str:
+    """The checkpoint of the stream writing ``table``.
+
+    A stream table records the checkpoint that owns it.  When that owner was
+    started under ``base`` (same query, sources and sink), the stream resumes
+    from it.  Otherwise this is a new generation: the table is replaced by an
+    empty one with the stream's schema, and a fresh checkpoint below ``base``
+    is recorded as its owner.
+    """
     ensure_namespace(spark, table.split(".")[0])
-    if not has_progress(spark, checkpoint):
-        empty = spark.createDataFrame([], schema_of.schema)
-        overwrite_table(empty, table, partitions, None, fmt)
+    owner = _table_property(spark, table, OWNER_PROPERTY)
+    if owner and owner.startswith(base + "/"):
+        return owner
+    checkpoint = f"{base}/{uuid.uuid4().hex}"
+    overwrite_table(spark.createDataFrame([], schema_of.schema), table, partitions, None, fmt)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = '{checkpoint}')")
+    return checkpoint
+
+
+def stream_owner(spark: SparkSession, table: str) -> str:
+    """The checkpoint owning a stream table (its generation), or an empty string."""
+    return _table_property(spark, table, OWNER_PROPERTY) or ""
 
 
 def file_stream(
@@ -167,8 +185,8 @@ def start_landing_to_bronze(
     drains what is there and stops; otherwise it runs until stopped.
     """
     rows = bronze_frame(streams)
-    checkpoint = stream_checkpoint(spark, query_name, source_id, table_name)
-    _prepare_sink(spark, rows, table_name, BRONZE_PARTITIONS, checkpoint, lake.table_format)
+    base = stream_checkpoint(spark, query_name, source_id, table_name)
+    checkpoint = claim_sink(spark, rows, table_name, BRONZE_PARTITIONS, base, lake.table_format)
     writer = (
         rows.writeStream.format(lake.table_format)
         .partitionBy(*BRONZE_PARTITIONS)
@@ -209,8 +227,9 @@ def start_bronze_to_silver(
     when they change, bronze starts over, and so must silver.
     """
     bronze_rows = table_stream(spark, bronze_table, max_files_per_trigger)
-    checkpoint = stream_checkpoint(spark, query_name, source_id, table_folder(spark, bronze_table), silver_table)
-    _prepare_sink(spark, silver_frame(spark.table(bronze_table), fleet), silver_table, SILVER_PARTITIONS, checkpoint, lake.table_format)
+    base = stream_checkpoint(spark, query_name, source_id, stream_owner(spark, bronze_table), silver_table)
+    schema_of = silver_frame(spark.table(bronze_table), fleet)
+    checkpoint = claim_sink(spark, schema_of, silver_table, SILVER_PARTITIONS, base, lake.table_format)
     writer = (
         bronze_rows.writeStream.foreachBatch(_merge_batches(silver_table, lake, fleet))
         .option("checkpointLocation", checkpoint)
@@ -255,7 +274,7 @@ def start_question(
         raise ValueError(f"unknown question {question!r}")
     use_rocksdb_state(spark)
     ensure_namespace(spark, table_name.split(".")[0])
-    checkpoint = stream_checkpoint(spark, query_name or question, source_id, table_folder(spark, silver_table), table_name)
+    checkpoint = stream_checkpoint(spark, query_name or question, source_id, stream_owner(spark, silver_table), table_name)
     writer = (
         answer.writeStream.outputMode("complete")
         .foreachBatch(_replace_answer(table_name, lake.table_format))
@@ -270,12 +289,13 @@ def answer_table(spark: SparkSession, name: str, keys: list[str]) -> DataFrame:
 
 __all__ = [
     "answer_table",
+    "claim_sink",
     "file_stream",
-    "has_progress",
     "start_bronze_to_silver",
     "start_landing_to_bronze",
     "start_question",
     "stream_checkpoint",
+    "stream_owner",
     "table_folder",
     "table_stream",
     "use_rocksdb_state",

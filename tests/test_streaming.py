@@ -107,3 +107,12 @@ def test_stream_jobs_follow_a_change_of_source(spark, sf001, odd):
     assert _same_rows(again, deliveries.clean_trips(spark, odd))
     q1 = streams.stream_monthly_mean_total(spark, odd)
     assert _same_rows(q1, monthly_mean_total(deliveries.clean_trips(spark, odd)))
+
+
+def test_stream_jobs_return_to_an_earlier_source(spark, sf001, odd):
+    from cabflow.jobs import deliveries, streams
+
+    streams.stream_bronze_to_silver(spark, sf001)
+    streams.stream_bronze_to_silver(spark, odd)
+    back = streams.stream_bronze_to_silver(spark, sf001)
+    assert _same_rows(back, deliveries.clean_trips(spark, sf001))
