@@ -159,11 +159,18 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def _run(query: StreamingQuery, wait: bool, spark: SparkSession, sink: str) -> StreamingQuery:
+    """Wait for a drained query, then refresh its sink in the caller's session.
+
+    A streaming query runs on its own copy of the session, with its own cache
+    of table file listings; the caller's session would otherwise keep
+    listing the sink's files as they were before the stream wrote them.
+    """
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        spark.catalog.refreshTable(sink)
     return query
 
 
@@ -193,7 +200,7 @@ def start_landing_to_bronze(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(_trigger(writer, available_now).toTable(table_name), wait and available_now)
+    return _run(_trigger(writer, available_now).toTable(table_name), wait and available_now, spark, table_name)
 
 
 def _merge_batches(silver_table: str, lake: Lake, fleet: Fleet):
@@ -234,7 +241,7 @@ def start_bronze_to_silver(
         bronze_rows.writeStream.foreachBatch(_merge_batches(silver_table, lake, fleet))
         .option("checkpointLocation", checkpoint)
     )
-    return _run(_trigger(writer, available_now).start(), wait and available_now)
+    return _run(_trigger(writer, available_now).start(), wait and available_now, spark, silver_table)
 
 
 def _replace_answer(name: str, table_format: str):
@@ -280,10 +287,12 @@ def start_question(
         .foreachBatch(_replace_answer(table_name, lake.table_format))
         .option("checkpointLocation", checkpoint)
     )
-    return _run(_trigger(writer, available_now).start(), wait and available_now)
+    return _run(_trigger(writer, available_now).start(), wait and available_now, spark, table_name)
 
 
 def answer_table(spark: SparkSession, name: str, keys: list[str]) -> DataFrame:
+    """An answer table read back in key order, with its current files."""
+    spark.catalog.refreshTable(name)
     return spark.table(name).orderBy(*keys)
 
 
