@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from cabflow.llm.common import saved
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-#: Entries in a bucket before it is split.
-BUCKET_ENTRIES = 20_000
+#: Entries in a bucket before it is split; fewer where that gives every task a few buckets.
+BUCKET_ENTRIES = 50_000
 #: Compressed bytes of entries a task holds before it writes them.
 HELD_BYTES = 48 << 20
 
@@ -149,8 +149,10 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
     segments = saved(texts.mapInArrow(_segments, _SEGMENT))
     entries = segments.filter("body is not null")
-    # Sixteen prefixes for each bucket needed: the directory stays small beside the data.
-    bits = max(4, (16 * entries.count() // capacity).bit_length())
+    total = entries.count()
+    capacity = max(1, min(capacity, total // (8 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    # Four to eight prefixes for each bucket needed: the directory stays small beside the data.
+    bits = max(4, (4 * total // capacity).bit_length())
     prefix = F.shiftrightunsigned("hash", 64 - bits).cast("int")
     counts = {r[0]: r[1] for r in entries.groupBy(prefix).count().collect()}
     directory = build_directory(counts, bits, capacity)
