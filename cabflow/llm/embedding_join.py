@@ -31,7 +31,7 @@ from cabflow.llm.common import connected_components, find_root, saved, sorted_gr
 MIN_COSINE = 0.95
 BLOCK_DIMENSIONS = 8
 #: Vectors compared in one task; larger slabs are dealt in tiles.
-TILE_VECTORS = 12_000
+TILE_VECTORS = 40_000
 #: Rows compared at once inside a task, and candidates verified at once.
 ROWS, CANDIDATES = 512, 50_000
 
@@ -53,6 +53,10 @@ def _unit(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def rotated_column(vectors: pa.ChunkedArray, dimensions: int, column: int) -> np.ndarray:
+    return _unit(vectors, dimensions) @ rotation(dimensions)[:, column]
+
+
 def _slabs(budget: float):
     """A row for each block and slab that a vector reaches."""
 
@@ -84,24 +88,29 @@ def _compare(min_cosine: float):
     """Links of each group: for every vector, how many others it links with here and a linked representative."""
 
     def group_links(dimensions: int, block: int, split: bool, group: pa.Table) -> pa.RecordBatch | None:
+        # In the order of the block's second coordinate, whatever is in reach of a row lies just behind it.
+        second = rotated_column(group["vector"], dimensions, min(block_starts(dimensions)[block] + 1, dimensions - 1))
+        group, second = group.take(pa.array(np.argsort(second, kind="stable"))), np.sort(second)
         ids, copies = group["rep"].to_numpy(), group["copies"].to_numpy()
         home, tile = group["home"].to_numpy(zero_copy_only=False), group["tile"].to_numpy()
         unit = _unit(group["vector"], dimensions)
         rotated, starts = unit @ rotation(dimensions), block_starts(dimensions)
         budgets = (2 - 2 * min_cosine) * np.diff(np.append(starts, dimensions)) / dimensions
         part = rotated[:, starts[block] : starts[block] + BLOCK_DIMENSIONS].astype(np.float32)
-        half = (part * part).sum(1) / 2
+        # Squared distance within budget: a.b - a.a / 2 - b.b / 2 >= -budget / 2, as one product.
+        half, one = (part * part).sum(1, keepdims=True) / 2, np.ones((len(ids), 1), np.float32)
+        left, right = np.hstack((part, half, one)), np.hstack((part, -one, -half)).T
+        reach = np.sqrt(budgets[block]) + 1e-6 if starts[block] + 1 < min(starts[block] + BLOCK_DIMENSIONS, dimensions) else 3.0
         links, parent = np.zeros(len(ids), np.int64), np.arange(len(ids))
         top = parent.copy()
         for lo in range(0, len(ids), ROWS):
-            # Squared distance within budget: a.b >= (a.a + b.b - budget) / 2, with room for rounding.
-            near = part[lo : lo + ROWS] @ part.T - half >= half[lo : lo + ROWS, None] - np.float32(budgets[block] / 2 + 1e-5)
-            flat = np.flatnonzero(near)
+            to = np.searchsorted(second, second[min(lo + ROWS, len(ids)) - 1] + reach, "right")
+            flat = np.flatnonzero(left[lo : lo + ROWS] @ right[:, lo:to] >= np.float32(-budgets[block] / 2 - 1e-5))
             for at in range(0, len(flat), CANDIDATES):
-                a, b = np.divmod(flat[at : at + CANDIDATES], len(ids))
-                a += lo
-                # The smaller id is at home in this slab; equal ids are one vector.
-                own = home[a] & (ids[a] < ids[b])
+                a, b = np.divmod(flat[at : at + CANDIDATES], to - lo)
+                a, b = a[a < b] + lo, b[a < b] + lo
+                # The vector with the smaller id must be at home in this slab.
+                own = np.where(ids[a] < ids[b], home[a], home[b])
                 if split:
                     own &= tile[a] != tile[b]
                 a, b = a[own], b[own]
