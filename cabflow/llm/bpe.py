@@ -30,7 +30,7 @@ from cabflow.llm.common import map_texts
 #: How the byte-level pre-tokenizer cuts a text.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded words, and judged pairs, kept by a process.
-CACHED = 200_000
+CACHED = 700_000
 #: A space after one of these belongs to a longer run of white space, which is cut as a whole.
 SPACES = [c for c in map(chr, range(0x3001)) if regex.match(r"\s", c)]
 _NEVER = 1 << 40
@@ -74,6 +74,7 @@ class BytePairs:
                 self.automaton.add_word(piece.decode("latin-1"), (len(piece), i))
         self.automaton.make_automaton()
         self.words: dict[str, bytes] = {}
+        self.parts_known: dict[str, tuple[int, ...]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.decimal = [str(i) for i in range(len(pieces))]
         self.between_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -118,9 +119,22 @@ class BytePairs:
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece of text that :data:`SPLIT` does not cut further."""
         text = piece.encode().decode("latin-1")
+        matches = list(self.automaton.iter(text))
+        longest = {end + 1 - match[0]: match for end, match in matches}  # by end, so the longest comes last
+        at, ids = 0, []
+        while at < len(text):
+            size, token = longest[at]
+            if ids and not self.compatible(ids[-1], token):
+                return self._backtrack(text, matches)
+            ids.append(token)
+            at += size
+        return ids
+
+    def _backtrack(self, text: str, matches: list[tuple[int, tuple[int, int]]]) -> list[int]:
+        """The search in full, for pieces where the longest tokens do not fit together."""
         starting: list[list[tuple[int, int]]] = [[] for _ in text]
-        for end, (size, token) in self.automaton.iter(text):
-            starting[end + 1 - size].append((size, token))  # by end, so the longest comes last
+        for end, (size, token) in matches:
+            starting[end + 1 - size].append((size, token))
         ids: list[int] = []
         ends = [0]
         tried = [len(s) for s in starting]
@@ -143,7 +157,14 @@ class BytePairs:
         return ids
 
     def _word(self, word: str) -> bytes:
-        ids = [i for piece in SPLIT.findall(word) for i in self.encode_piece(piece)]
+        ids: list[int] = []
+        for piece in SPLIT.findall(word):
+            known = self.parts_known.get(piece)
+            if known is None:
+                if len(self.parts_known) >= CACHED // 2:
+                    self.parts_known.clear()
+                known = self.parts_known[piece] = tuple(self.encode_piece(piece))
+            ids += known
         if len(self.words) >= CACHED:
             self.words.clear()
         packed = self.words[word] = np.array(ids, np.uint32).tobytes()
