@@ -1,12 +1,12 @@
 """Aggregate expressions of the answer tables.
 
 Means are rounded half up (away from zero) to two decimals *exactly*: the
-values are summed as integers (money in cents, counts as they are) and the
-rounding is an integer division.  A floating-point ``round(avg(x), 2)``
+values are summed as decimals (amounts) or integers (counts), and only their
+quotient is rounded.  A floating-point ``round(avg(x), 2)``
 depends on the order in which partial sums are merged, which changes with
 the partitioning, so a mean close to a tie could round differently from one
-run to the next; integer sums do not.  A NaN or infinite value makes the
-mean what ``avg`` gives (NaN or infinite).  Every part is an algebraic
+run to the next; exact sums do not.  Where a value is NaN,
+infinite or beyond twenty digits, the mean is what ``avg`` gives.  Every part is an algebraic
 aggregate, so Spark still aggregates partially before the shuffle.
 """
 
@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 def exact_mean_sql(col: str, value_decimals: int, digits: int = 2) -> str:
     """Spark SQL expression: the mean of ``col`` rounded half up to ``digits`` decimals.
 
-    ``value_decimals`` is the precision the values carry (2 for money, 0 for
-    counts); values are summed as integers at that precision.
+    ``value_decimals`` is 0 for counts, which are summed as integers.  Amounts
+    (2 for money) are summed with eight decimals, so finer ones keep their part.
     """
-    units = f"TRY_CAST(round({col} * {10 ** value_decimals}) AS BIGINT)" if value_decimals else f"CAST({col} AS BIGINT)"
-    up = 10 ** max(digits - value_decimals, 0)
-    down = 10 ** max(value_decimals - digits, 0)
-    total, n = f"sum({units})", f"count({col})"
-    quotient = f"((2 * abs({total}) * {up} + {n} * {down}) div (2 * {n} * {down}))"
+    if value_decimals:
+        exact = f"TRY_CAST({col} AS DECIMAL(28, 8))"
+        return (
+            f"CASE WHEN count({exact}) < count({col}) THEN round(avg({col}), {digits}) "
+            f"ELSE CAST(round(sum({exact}) / count({col}), {digits}) AS DOUBLE) END"
+        )
+    up = 10**digits
+    total, n = f"sum(CAST({col} AS BIGINT))", f"count({col})"
+    quotient = f"((2 * abs({total}) * {up} + {n}) div (2 * {n}))"
     return (
         f"CASE WHEN {n} = 0 THEN CAST(NULL AS DOUBLE) "
         f"WHEN bool_or(isnan({col}) OR abs({col}) = double('inf')) THEN round(avg({col}), {digits}) "

@@ -42,8 +42,8 @@ def _bronze(spark: SparkSession, source_dir: str) -> bronze_plan.LayerBuild:
 
 
 def _silver(spark: SparkSession, source_dir: str, path: str | None = None) -> silver_plan.SilverBuild:
-    _bronze(spark, source_dir)
-    return silver_plan.build_silver(spark, LAKE, path=path)
+    """Silver straight from the deliveries, for jobs that need no bronze table."""
+    return silver_plan.build_silver(spark, LAKE, path=path, source=inputs.yellow_bronze(spark, source_dir))
 
 
 def build_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,13 +63,14 @@ def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows per file period of the written bronze table."""
-    return bronze_plan.bronze_partition_counts(_bronze(spark, source_dir).table)
+    """Bronze rows per file period."""
+    return bronze_plan.bronze_partition_counts(inputs.yellow_bronze(spark, source_dir))
 
 
 def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build bronze, clean it into ``silver.yellow_tripdata`` and read silver back."""
-    return _silver(spark, source_dir).table
+    _bronze(spark, source_dir)
+    return silver_plan.build_silver(spark, LAKE).table
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,10 +93,9 @@ def overwrite_external(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns and types of the bronze and silver tables as written."""
-    silver = _silver(spark, source_dir)
-    bronze = spark.table(LAKE.bronze())
-    return tables.schema_rows(spark, {"bronze": bronze.schema, "silver": silver.table.schema})
+    """Columns and types of the bronze and silver tables; writes nothing."""
+    bronze = inputs.yellow_bronze(spark, source_dir)
+    return tables.schema_rows(spark, {"bronze": bronze.schema, "silver": inputs.yellow_silver(spark, source_dir).schema})
 
 
 def sql_over_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build bronze and silver, answer both questions and publish them as gold tables."""
+    """Build silver from the deliveries, answer both questions and publish them as gold tables."""
     _silver(spark, source_dir)
     return gold_plan.build_gold(spark, LAKE).summary(spark)
 
@@ -154,8 +154,7 @@ def build_silver_own_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Written as ``silver.yellow_tripdata_own_period`` beside the standard silver.
     """
-    _bronze(spark, source_dir)
-    own = require_own_period(spark.table(LAKE.bronze()))
+    own = require_own_period(inputs.yellow_bronze(spark, source_dir))
     name = f"{LAKE.silver()}_own_period"
     return silver_plan.build_silver(spark, LAKE, source=own, table_name=name).table
 

@@ -43,10 +43,10 @@ from cabflow.operators.projections import (
 )
 from cabflow.operators.union import union_drifted
 from cabflow.sinks.tables import (
+    add_missing_columns,
     append_rows,
     overwrite_table,
     read_table,
-    table_columns,
 )
 from cabflow.sources.landing import check_required_columns
 
@@ -179,11 +179,13 @@ def reload_file_period(
 
     A static ``INSERT OVERWRITE ... PARTITION``: only that partition is
     replaced (emptied if nothing is delivered for it any more); every other
-    partition keeps its files and ingestion time.
+    partition keeps its files and ingestion time.  A column the period brings
+    is added to the table first (older rows read it as NULL).
     """
     name = lake.bronze(fleet)
-    target = spark.table(name)
     fresh = bronze_frame(filter_file_period(layouts, period), ingestion_time)
+    add_missing_columns(spark, name, fresh)
+    target = spark.table(name)
     data_cols = [c for c in target.columns if c not in BRONZE_PARTITIONS]
     rows = conform(fresh, target).select(*data_cols)
     view = f"_cabflow_reload_{uuid.uuid4().hex}"
@@ -212,14 +214,6 @@ def delivered_files_missing(bronze: DataFrame, layouts: Mapping[str, DataFrame])
     return missing
 
 
-def _add_missing_columns(spark: SparkSession, name: str, df: DataFrame) -> None:
-    current = set(table_columns(spark, name))
-    extra = [f for f in df.schema.fields if f.name not in current]
-    if extra:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in extra)
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-
-
 def ingest_new_files(
     spark: SparkSession,
     layouts: Mapping[str, DataFrame],
@@ -239,6 +233,6 @@ def ingest_new_files(
         return []
     frames = {k: layouts[k].filter(F.col(FILE_NAME_COL).isin(v)) for k, v in missing.items()}
     fresh = bronze_frame(frames, ingestion_time)
-    _add_missing_columns(spark, name, fresh)
+    add_missing_columns(spark, name, fresh)
     append_rows(conform(fresh, spark.table(name)), name)
     return sorted(f for names in missing.values() for f in names)

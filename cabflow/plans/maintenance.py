@@ -43,6 +43,7 @@ from cabflow.sinks.tables import (
     append_rows,
     clear_partitions,
     drop_staged,
+    staged_table,
     overwrite_partitions,
     overwrite_table,
     read_table,
@@ -168,8 +169,21 @@ def upsert_trip_updates(
     are read, merged and replaced; the rest of the table is not touched.
     The merged partitions are staged before they replace the table (Spark
     cannot overwrite a table the same query reads), then the stage is
-    dropped.  Applying the same corrections again changes nothing.
+    dropped.  If the replacement fails, the stage stays, and the next run
+    completes it before it merges anything.  Applying the same corrections
+    again changes nothing.
     """
+
+    def replace(staged: DataFrame, partitioned: bool) -> None:
+        if partitioned:
+            overwrite_partitions(staged, table_name)
+        else:
+            overwrite_table(staged, table_name, (), None, table_format)
+        drop_staged(spark, table_name)
+
+    left = staged_table(spark, table_name)
+    if left is not None:
+        replace(left, any(c in TRIP_PARTITIONS for c in left.columns))
     target = spark.table(table_name)
     parts = [c for c in target.columns if c in TRIP_PARTITIONS]
     trip_cols = [c for c in target.columns if c not in parts]
@@ -188,13 +202,7 @@ def upsert_trip_updates(
         target = target.filter(in_touched)
     merged = upsert_latest(target.select(*target.columns), updates, keys, order, winners=winners)
     staged = stage(merged.select(*spark.table(table_name).columns), table_name, parts, table_format)
-    try:
-        if parts:
-            overwrite_partitions(staged, table_name)
-        else:
-            overwrite_table(staged, table_name, (), None, table_format)
-    finally:
-        drop_staged(spark, table_name)
+    replace(staged, bool(parts))
     return read_table(spark, table_name, trip_cols)
 
 

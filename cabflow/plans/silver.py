@@ -4,11 +4,10 @@ Order matters: rows are projected to the five serving columns and cast
 *before* deduplication, so two deliveries that differ only in a dropped
 column (a pickup zone, a file) become one row.  The rules are written after
 the deduplication; each depends only on the deduplicated columns, so in
-:func:`silver_frame` Catalyst evaluates them before the shuffle and pushes
-their comparisons to the Parquet scan.  The writing build uses
-:func:`audited_silver_frame`, which applies them after the shuffle so that
-its audit counts are exact.  Either way the deduplication, a hash aggregate
-with a map-side partial step, is the one full-width shuffle of the layer.
+:func:`silver_frame`, which the writing build uses too, Catalyst evaluates
+them before the shuffle and pushes their comparisons to the Parquet scan.  The
+deduplication, a hash aggregate with a map-side partial step, is the one
+full-width shuffle of the layer.
 """
 
 from __future__ import annotations
@@ -98,31 +97,6 @@ def silver_frame(
     return result
 
 
-COPIES_COL = "_copies"
-
-
-def audited_silver_frame(
-    bronze: DataFrame,
-    before: Observation,
-    after: Observation,
-    fleet: Fleet = YELLOW,
-    months: PeriodRange = SERVING_RANGE,
-) -> DataFrame:
-    """Silver rows with exact audit counts, for builds that write.
-
-    Typed rows are first collapsed to distinct rows carrying their number of
-    copies, then the rules apply.  Both counts are observed after the
-    shuffle, in the stage that writes: Spark applies a result task's metrics
-    once, whereas map tasks re-run after a lost executor would add theirs
-    again.  Rows failing a rule cross the shuffle here, deduplicated.
-    """
-    typed = typed_trips(bronze, fleet)
-    distinct = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias(COPIES_COL))
-    counted = distinct.observe(before, F.coalesce(F.sum(COPIES_COL), F.lit(0)).alias("rows"))
-    kept = apply_rules(counted, cleaning_rules(fleet, months)).drop(COPIES_COL)
-    return kept.observe(after, F.count(F.lit(1)).alias("rows"))
-
-
 def zoned_silver_frame(
     bronze: DataFrame, zone: str = "PULocationID", fleet: Fleet = YELLOW, months: PeriodRange = SERVING_RANGE
 ) -> DataFrame:
@@ -157,15 +131,16 @@ def build_silver(
 
     ``path`` makes silver an external table stored there.  ``source``
     replaces the bronze table as input (for variants such as the own-period
-    silver).  Rows before and after cleaning are observed during the write
-    (see :func:`audited_silver_frame`), so the audit costs no extra scan.
+    silver).  The rules run before the shuffle and reach the scan.  Rows after
+    cleaning are observed during the write; rows before it are counted
+    separately, which reads no column.
     """
     name = table_name or lake.silver(fleet)
     bronze = source if source is not None else spark.table(lake.bronze(fleet))
-    before, after = Observation("silver_in"), Observation("silver_out")
-    frame = audited_silver_frame(bronze, before, after, fleet)
+    after = Observation("silver_out")
+    frame = silver_frame(bronze, fleet, after=after)
     overwrite_table(frame, name, SILVER_PARTITIONS, path, lake.table_format)
-    build = SilverBuild(name, read_silver(spark, name, fleet), int(before.get["rows"]), int(after.get["rows"]))
+    build = SilverBuild(name, read_silver(spark, name, fleet), bronze.count(), int(after.get["rows"]))
     if log.isEnabledFor(logging.INFO):
         log.info(
             "silver %s: %d rows before cleaning, %d after, %d removed; schema %s",

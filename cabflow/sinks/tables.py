@@ -172,6 +172,15 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def add_missing_columns(spark: SparkSession, name: str, df: DataFrame) -> None:
+    """Add to table ``name`` the columns that only ``df`` has; rows already there read them as NULL."""
+    current = set(table_columns(spark, name))
+    extra = [f for f in df.schema.fields if f.name not in current]
+    if extra:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in extra)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+
+
 def stage(df: DataFrame, name: str, partition_by: Sequence[str] = (), table_format: str = "parquet") -> DataFrame:
     """Write ``df`` to a staging table beside ``name`` and return it read back.
 
@@ -183,6 +192,12 @@ def stage(df: DataFrame, name: str, partition_by: Sequence[str] = (), table_form
     return df.sparkSession.table(staged)
 
 
+def staged_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """What an interrupted replacement of ``name`` left staged, complete, or ``None``."""
+    staged = f"{name}__staged"
+    return spark.table(staged) if spark.catalog.tableExists(staged) else None
+
+
 def drop_staged(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}__staged")
 

@@ -56,7 +56,7 @@ from cabflow.plans.bronze import bronze_frame
 from cabflow.plans.gold import hourly_mean_passengers, monthly_mean_total
 from cabflow.plans.maintenance import merge_into_silver
 from cabflow.plans.silver import silver_frame
-from cabflow.sinks.tables import application_root, checkpoint_root, ensure_namespace, overwrite_table
+from cabflow.sinks.tables import add_missing_columns, application_root, checkpoint_root, ensure_namespace, overwrite_table
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -101,13 +101,15 @@ def claim_sink(spark: SparkSession, schema_of: DataFrame, table: str, partitions
 
     A stream table records the checkpoint that owns it.  When that owner was
     started under ``base`` (same query, sources and sink), the stream resumes
-    from it.  Otherwise this is a new generation: the table is replaced by an
+    from it, with any column its files have since gained added to the table.
+    Otherwise this is a new generation: the table is replaced by an
     empty one with the stream's schema, and a fresh checkpoint below ``base``
     is recorded as its owner.
     """
     ensure_namespace(spark, table.split(".")[0])
     owner = _table_property(spark, table, OWNER_PROPERTY)
     if owner and owner.startswith(base + "/"):
+        add_missing_columns(spark, table, schema_of)
         return owner
     checkpoint = f"{base}/{uuid.uuid4().hex}"
     overwrite_table(spark.createDataFrame([], schema_of.schema), table, partitions, None, fmt)

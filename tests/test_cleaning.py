@@ -117,20 +117,16 @@ def test_lake_names():
     assert DEFAULT_LAKE.gold("hourly_mean_passengers") == "gold.media_passageiros_por_hora_maio"
 
 
-def test_audited_silver_counts_after_the_shuffle(spark):
-    from cabflow.plans.silver import audited_silver_frame
-
-    before, after = Observation("ab"), Observation("aa")
-    frame = audited_silver_frame(_bronze(spark), before, after)
-    rows = frame.collect()
-    assert len(rows) == 9 and before.get["rows"] == 22 and after.get["rows"] == 9
-    assert sorted(frame.columns) == sorted(silver_frame(_bronze(spark)).columns)
-    unexecuted = audited_silver_frame(_bronze(spark), Observation("pb"), Observation("pa"))
+def test_silver_build_filters_before_the_shuffle_and_counts_exactly(spark, fresh_dir):
+    from cabflow.plans.silver import build_silver
+
+    _bronze(spark).write.parquet(f"{fresh_dir}/rows")
+    bronze = spark.read.parquet(f"{fresh_dir}/rows")
+    build = build_silver(spark, source=bronze, table_name="silver.filtered_first")
+    assert (build.rows_before, build.rows_after, build.rows_removed) == (22, 9, 13)
+    assert build.table.count() == 9
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        unexecuted.explain()
-    tree = out.getvalue()
-    exchange = tree.index("Exchange")
-    # The plan prints top-down: both metrics sit above (after) the shuffle.
-    metrics = [i for i in range(len(tree)) if tree.startswith("CollectMetrics", i)]
-    assert len(metrics) == 2 and all(i < exchange for i in metrics)
+        silver_frame(bronze, after=Observation("plan")).explain("formatted")
+    pushed = next(line for line in out.getvalue().splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime" in pushed and "LessThan(tpep_pickup_datetime" in pushed

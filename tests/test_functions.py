@@ -46,3 +46,13 @@ def test_exact_mean_does_not_depend_on_partitioning(spark):
     many = df.repartition(16).agg(exact_mean("x", 2)).first()[0]
     cents = [round(v[0] * 100) for v in values]
     assert one == many == ((2 * sum(cents) + len(cents)) // (2 * len(cents))) / 100
+
+
+def test_exact_mean_keeps_amounts_finer_than_a_cent_and_very_large_ones(spark):
+    # Made-up amounts; the expected means are computed by hand.
+    fine = spark.createDataFrame([(10.004,), (10.004,), (10.014,)], "x double")
+    assert fine.agg(exact_mean("x", 2)).first()[0] == 10.01
+    large = spark.createDataFrame([(10.0,), (1e17,)], "x double")
+    assert large.agg(exact_mean("x", 2)).first()[0] == 50000000000000005.0
+    huge = spark.createDataFrame([(10.0,), (1e30,)], "x double")
+    assert huge.agg(exact_mean("x", 2)).first()[0] == 5e29

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from edge_rows import YELLOW_SCHEMA, yellow_row
+import pytest
+from edge_rows import YELLOW_SCHEMA, edge_deliveries, yellow_row
 from pyspark.sql import functions as F
 
-from cabflow.config import DEFAULT_LAKE, Period
+from cabflow.config import DEFAULT_LAKE, Lake, Period
 from cabflow.jobs import deliveries, layers, maintenance
 from cabflow.operators.merge import insert_absent, upsert_latest
 from cabflow.plans import bronze, gold, silver
@@ -209,3 +210,41 @@ def test_partition_overwrite_leaves_the_session_setting_alone(spark):
     assert "spark.sql.sources.partitionOverwriteMode" not in seen
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
     assert sorted(r.id for r in spark.table(name).collect()) == [0, 2, 3, 5, 6, 8, 100, 101]
+
+
+def test_reload_keeps_a_column_that_only_the_new_delivery_has(spark):
+    from cabflow.plans import bronze
+
+    lake = Lake(bronze_db="bronze_new_column")
+    rows = edge_deliveries(spark)
+    bronze.build_bronze(spark, {"yellow": rows}, lake)
+    year, month = rows.select("file_year", "file_month").first()
+    again = {"yellow": rows.withColumn("meter_model", F.lit("made up"))}
+    bronze.reload_file_period(spark, again, Period(year, month), lake)
+    table = spark.table(lake.bronze())
+    inside = (F.col("_year") == year) & (F.col("_month") == month)
+    assert table.filter(inside & F.col("meter_model").isNull()).count() == 0
+    assert table.filter(~inside & F.col("meter_model").isNotNull()).count() == 0
+    assert table.count() == rows.count()
+
+
+def test_upsert_completes_a_replacement_that_failed(spark, monkeypatch):
+    from cabflow.plans import maintenance
+
+    # Made-up trips and one correction.
+    trips = "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID bigint, tip_amount double"
+    at = datetime(2023, 1, 5, 8), datetime(2023, 1, 5, 9)
+    maintenance.write_trip_records(spark.createDataFrame([(1, *at, 7, 1.0), (2, *at, 7, 2.0)], trips), "trip_failures")
+    updates = spark.createDataFrame([(1, *at, 7, 5.0, 1, at[1])], trips + ", update_id bigint, updated_at timestamp_ntz")
+
+    def broken(*args):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(maintenance, "overwrite_partitions", broken)
+        with pytest.raises(OSError):
+            maintenance.upsert_trip_updates(spark, "trip_failures", updates)
+    assert spark.table("trip_failures__staged").count() == 2
+    result = maintenance.upsert_trip_updates(spark, "trip_failures", updates)
+    assert sorted(r.tip_amount for r in result.collect()) == [2.0, 5.0]
+    assert not spark.catalog.tableExists("trip_failures__staged")
