@@ -139,7 +139,7 @@ def tokens_of(texts: list[str], spans: list[list[Span]]) -> Tokens:
             shapes.append(_shape(token))
     table = np.array(rows, np.int64).reshape(-1, 3)
     pairs = [np.array(p, np.int64).reshape(-1, 2) for p in (chain, skip)]
-    return Tokens(*table.T, np.array(shapes, np.float64).reshape(len(rows), -1), *pairs)
+    return Tokens(*table.T, np.array(shapes, np.float64).reshape(-1, len(_shape(""))), *pairs)
 
 
 def labels_of(tokens: Tokens, spans: list[list[Span]]) -> np.ndarray:
@@ -196,7 +196,7 @@ def fit(texts: list[str], steps: int = 300) -> SkipChainField:
     labels = labels_of(tokens, spans)
     kinds, n = len(KINDS) + 1, len(labels)
     if not n:
-        return SkipChainField(np.eye(15, kinds) * [1, 0, 0, 0, 0], np.zeros((kinds, kinds)), np.eye(kinds))
+        return SkipChainField(np.eye(tokens.shape.shape[1], kinds) * [1, 0, 0, 0, 0], np.zeros((kinds, kinds)), np.eye(kinds))
     one_hot = np.eye(kinds)[labels]
     before, after, alike = np.zeros((n, kinds)), np.zeros((n, kinds)), np.zeros((n, kinds))
     before[tokens.chain[:, 1]] = one_hot[tokens.chain[:, 0]]
