@@ -34,7 +34,9 @@ END_TOKEN = 2
 POOL_TOKENS = 6_000_000
 KEPT_BACK = 64 * WINDOW
 #: Encoded words kept by a process.
-CACHED = 200_000
+CACHED = 400_000
+#: ASCII marks that the vocabulary always parts from the letters before them.
+MARKS = ".,;:!?*#$%&|()"
 
 
 class WordEncoder:
@@ -46,6 +48,12 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {"": b""}
 
+    def _ids(self, part: str) -> bytes:
+        found = self.known.get(part)
+        if found is None:
+            found = self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
+
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
@@ -58,7 +66,11 @@ class WordEncoder:
             known.clear()
             known[""] = b""
         for word in set(words).difference(known):
-            known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            stem = word.rstrip(MARKS)
+            if stem.isalpha() and (stem != word or stem.isascii()):  # letters, then marks: encoded apart
+                known[word] = self._ids(stem.lower() if stem.isascii() else stem) + self._ids(word[len(stem) :])
+            else:
+                known[word] = self._ids(word)
         return b"".join(map(known.__getitem__, words))
 
 
