@@ -30,6 +30,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabflow.llm.common import saved
 
@@ -38,6 +39,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 BUCKET_ENTRIES = 50_000
 #: Compressed bytes of entries a task holds before it writes them.
 HELD_BYTES = 48 << 20
+#: Characters of kept texts a task gathers before it returns them.
+HELD_CHARS = 16 << 20
 
 _SEGMENT = (
     "doc_id bigint, row_id bigint, n_chars bigint, hash bigint, digest binary, copies bigint, keep_row bigint, body binary"
@@ -119,7 +122,8 @@ def _owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done.extend((current, digest, best[2], best[3], size) for digest, _, best, size in chain if size > 1)
 
     for batch in batches:
-        for h, digest, doc, row, chars, copies, packed in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+        columns = [batch.column(name).to_pylist() for name in ("hash", "digest", "doc_id", "row_id", "n_chars", "copies", "body")]
+        for h, digest, doc, row, chars, copies, packed in zip(*columns, strict=True):
             if h != current:
                 finished()
                 current, chain = h, []
@@ -143,12 +147,9 @@ def _owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done, strict=True), kinds, strict=True)], names)
 
 
-def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row of ``docs``."""
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
-    segments = saved(texts.mapInArrow(_segments, _SEGMENT))
-    entries = segments.filter("body is not null")
+def _owned(entries: DataFrame, capacity: int) -> DataFrame:
+    """The entries in the tasks that own their buckets, in hash order."""
+    spark = entries.sparkSession
     total = entries.count()
     capacity = max(1, min(capacity, total // (8 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
     # Four to eight prefixes for each bucket needed: the directory stays small beside the data.
@@ -158,11 +159,15 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     directory = build_directory(counts, bits, capacity)
     buckets = spark.createDataFrame(list(enumerate(directory)), "prefix int, bucket int")
     placed = entries.withColumn("prefix", prefix).join(F.broadcast(buckets), "prefix")
-    owned = placed.select("bucket", "hash", "digest", "doc_id", "row_id", "n_chars", "copies", "body")
-    groups = (
-        owned.repartition("bucket")
-        .sortWithinPartitions("hash")
-        .mapInArrow(_owners, "hash bigint, digest binary, keep_id bigint, keep_row bigint, group_size bigint")
+    return placed.drop("prefix").repartition("bucket").sortWithinPartitions("hash")
+
+
+def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row of ``docs``."""
+    texts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
+    segments = saved(texts.mapInArrow(_segments, _SEGMENT))
+    groups = _owned(segments.filter("body is not null"), capacity).mapInArrow(
+        _owners, "hash bigint, digest binary, keep_id bigint, keep_row bigint, group_size bigint"
     )
     rows = segments.filter("body is null").select("doc_id", "row_id", "hash", "digest")
     return rows.join(groups, ["hash", "digest"], "left").select(
@@ -172,3 +177,89 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.coalesce(F.col("row_id") == F.col("keep_row"), F.lit(True)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def _first_copies(id_col: str, text_col: str):
+    """Map side of :func:`distinct_rows`: of each different text a task sees, the row to keep, its text packed."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        row_id, held, entries, fields = TaskContext.get().partitionId() << 33, 0, {}, None
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            rows = [(key[0], -rank[0], rank[3], body, row) for key, (rank, body, row) in entries.items()]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.struct(fields or [])]
+            for lo in range(0, len(rows), 2000):
+                columns = zip(*rows[lo : lo + 2000], strict=True)
+                arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, ["hash", "n_chars", "row_id", "body", "row"])
+            entries.clear()
+
+        for batch in batches:
+            fields = list(batch.schema)
+            for lo in range(0, batch.num_rows, 1000):
+                for row in batch.slice(lo, 1000).to_pylist():
+                    text, doc = row[text_col] or "", row[id_col]
+                    body = text.encode()
+                    bare = body.translate(None, WHITE_SPACE)
+                    key = (xxhash.xxh3_64_intdigest(bare) - (1 << 63), hashlib.sha256(bare).digest())
+                    rank = (-len(text), doc is None, doc or 0, row_id)
+                    row_id += 1
+                    if key not in entries or rank < entries[key][0]:
+                        row[text_col] = row[text_col] and ""  # the text itself travels packed; null stays null
+                        entries[key] = (rank, pack(body), row)
+                        held += len(entries[key][1]) + 600
+                if held > HELD_BYTES:
+                    yield from flush()
+                    held = 0
+        yield from flush()
+
+    return run
+
+
+def _one_of_each(id_col: str, text_col: str):
+    """Owner side of :func:`distinct_rows`: compare the bytes of entries with equal hashes, return the best row of each text."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        current, chain, done, held, fields = None, {}, [], 0, []
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist(done, schema=pa.schema(fields))
+
+        for batch in batches:
+            fields = list(batch.schema.field("row").type)
+            for lo in range(0, batch.num_rows, 500):
+                columns = [batch.column(name).slice(lo, 500).to_pylist() for name in ("hash", "n_chars", "row_id", "body", "row")]
+                for h, chars, row_id, packed, row in zip(*columns, strict=True):
+                    if h != current:
+                        done += [kept for _, kept in chain.values()]
+                        current, chain = h, {}
+                    body = unpack(packed)
+                    doc, bare = row[id_col], body.translate(None, WHITE_SPACE)
+                    rank = (-chars, doc is None, doc or 0, row_id)
+                    held += chars
+                    if bare not in chain or rank < chain[bare][0]:
+                        if row[text_col] is not None:
+                            row[text_col] = body.decode()
+                        chain[bare] = (rank, row)
+                    if held > HELD_CHARS and done:
+                        yield rows()
+                        done, held = [], 0
+        done += [kept for _, kept in chain.values()]
+        if done:
+            yield rows()
+
+    return run
+
+
+def distinct_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """The rows of ``docs`` that stay, one of each text, with all their columns.
+
+    The index entries carry the rows themselves, so the texts cross one shuffle,
+    packed, and are not joined with the decisions afterwards.  ``id_col`` is an
+    integer column.
+    """
+    entry = StructType.fromDDL("hash bigint, n_chars bigint, row_id bigint, body binary").add("row", docs.schema)
+    entries = saved(docs.mapInArrow(_first_copies(id_col, text_col), entry))
+    return _owned(entries, capacity).mapInArrow(_one_of_each(id_col, text_col), docs.schema)

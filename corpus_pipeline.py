@@ -29,12 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text; a row that repeats another in id and text goes too."""
-    groups = saved(exact_dedup.exact_groups(docs).select("doc_id", "kept"))
-    ids = groups.groupBy(F.col("doc_id").alias("_id")).agg(F.max("kept").alias("_any"), F.min("kept").alias("_all"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    once = docs.join(ids.filter("not _all"), same, "left_anti")
-    repeated = docs.join(ids.filter("_any and not _all"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated)
+    return exact_dedup.distinct_rows(docs)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cabflow.llm import (
@@ -71,6 +72,13 @@ def test_exact_groups_equal_brute_force(docs, nothing):
     assert repeated.filter("kept").count() == len(groups)
 
 
+def test_distinct_rows_keep_whole_rows(docs, nothing):
+    found = exact_dedup.distinct_rows(docs.unionByName(docs).withColumn("row", F.array("doc_id")), capacity=2)
+    kept = exact_dedup.exact_groups(docs).filter("kept").select("doc_id").collect()
+    assert sorted(map(tuple, found.collect())) == sorted((i, TEXTS[i], "xx", 0.0, [i]) for (i,) in kept)
+    assert exact_dedup.distinct_rows(nothing).isEmpty()
+
+
 def test_directory_splits_only_overfull_buckets():
     directory = exact_dedup.build_directory({0: 9, 1: 9, 12: 1}, 4, 10)
     assert directory[0] != directory[1] and len(set(directory[8:])) == 1
