@@ -6,17 +6,31 @@ replace with their own (another fleet, another period, other table names).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
 
+# Bronze types of the seven columns whose physical type drifts between layouts.
+BRONZE_TYPES = {
+    "VendorID": "bigint",
+    "passenger_count": "double",
+    "RatecodeID": "double",
+    "PULocationID": "bigint",
+    "DOLocationID": "bigint",
+    "payment_type": "bigint",
+    "airport_fee": "double",
+}
+
+
 @dataclass(frozen=True)
 class Fleet:
-    """One taxi fleet: its dataset name and the names of its trip-time columns."""
+    """One taxi fleet: its dataset name, its trip-time columns and the bronze types of its drifting columns."""
 
     dataset: str
     pickup: str
     dropoff: str
+    bronze_types: Mapping[str, str] = field(default_factory=lambda: BRONZE_TYPES, compare=False)
 
     def file_name(self, year: int, month: int) -> str:
         """Name of the monthly delivery file, e.g. ``yellow_tripdata_2023-01.parquet``."""
@@ -25,7 +39,9 @@ class Fleet:
 
 # The two fleets the source publishes in the layouts this package reads.
 YELLOW = Fleet("yellow_tripdata", "tpep_pickup_datetime", "tpep_dropoff_datetime")
-GREEN = Fleet("green_tripdata", "lpep_pickup_datetime", "lpep_dropoff_datetime")
+# Green deliveries have no airport fee, and carry the payment type as a double.
+GREEN_BRONZE_TYPES = {c: t for c, t in BRONZE_TYPES.items() if c != "airport_fee"} | {"payment_type": "double"}
+GREEN = Fleet("green_tripdata", "lpep_pickup_datetime", "lpep_dropoff_datetime", GREEN_BRONZE_TYPES)
 
 
 @dataclass(frozen=True)
@@ -47,20 +63,22 @@ class Period:
 
 @dataclass(frozen=True)
 class PeriodRange:
-    """Consecutive months of one year, inclusive on both ends."""
+    """Consecutive months, inclusive on both ends; ``last_year`` is set when they cross a year end."""
 
     year: int
     first_month: int
     last_month: int
+    last_year: int | None = None
 
     def periods(self) -> list[Period]:
-        return [Period(self.year, m) for m in range(self.first_month, self.last_month + 1)]
+        first, last = self.year * 12 + self.first_month - 1, (self.last_year or self.year) * 12 + self.last_month - 1
+        return [Period(m // 12, m % 12 + 1) for m in range(first, last + 1)]
 
     def start(self) -> datetime:
         return Period(self.year, self.first_month).start()
 
     def end(self) -> datetime:
-        return Period(self.year, self.last_month).end()
+        return Period(self.last_year or self.year, self.last_month).end()
 
 
 # The served period: trips picked up from January to May 2023.
@@ -85,17 +103,6 @@ BRONZE_PARTITIONS = (BRONZE_YEAR_COL, BRONZE_MONTH_COL)
 # Columns renamed when an older layout spells them differently: old -> current.
 DRIFTED_NAMES = {"Airport_fee": "airport_fee"}
 
-# Bronze types of the seven columns whose physical type drifts between layouts.
-BRONZE_TYPES = {
-    "VendorID": "bigint",
-    "passenger_count": "double",
-    "RatecodeID": "double",
-    "PULocationID": "bigint",
-    "DOLocationID": "bigint",
-    "payment_type": "bigint",
-    "airport_fee": "double",
-}
-
 # Calendar columns derived from the pickup time; the first two partition silver.
 TRIP_YEAR_COL = "trip_year"
 TRIP_MONTH_COL = "trip_month"
@@ -114,8 +121,8 @@ def silver_columns(fleet: Fleet = YELLOW) -> list[str]:
 
 
 def required_landing_columns(fleet: Fleet = YELLOW) -> list[str]:
-    """Columns every landing layout must carry: the seven cast ones and the serving ones."""
-    names = list(BRONZE_TYPES)
+    """Columns every landing layout must carry: the cast ones and the serving ones."""
+    names = list(fleet.bronze_types)
     for c in serving_columns(fleet):
         if c not in names:
             names.append(c)

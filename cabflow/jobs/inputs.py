@@ -2,8 +2,9 @@
 
 A source folder holds one Parquet table per delivered layout and the file
 listings: ``yellow_trips`` (current yellow layout), ``yellow_trips_alt``
-(older yellow layout), ``green_trips``, ``trip_updates`` (re-delivered
-corrections), ``remote_files`` (what the trip-data source publishes) and
+(older yellow layout), ``yellow_trips_2022`` (yellow deliveries of late 2022),
+``green_trips``, ``trip_updates`` (re-delivered corrections), ``taxi_zones``
+(the borough of each zone), ``remote_files`` (what the trip-data source publishes) and
 ``landed_files`` (what the landing zone holds).  Every delivery row carries
 ``file_name``, ``file_year`` and ``file_month``: the file that delivered it.
 """
@@ -22,6 +23,8 @@ CURRENT_YELLOW_LAYOUT = "yellow_trips"
 OLDER_YELLOW_LAYOUT = "yellow_trips_alt"
 GREEN_LAYOUT = "green_trips"
 TRIP_UPDATES = "trip_updates"
+EARLIER_YELLOW_LAYOUT = "yellow_trips_2022"
+TAXI_ZONES = "taxi_zones"
 REMOTE_FILES = "remote_files"
 LANDED_FILES = "landed_files"
 

@@ -159,6 +159,11 @@ def build_silver_own_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_plan.build_silver(spark, LAKE, source=own, table_name=name).table
 
 
+def green_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the green deliveries as they are, with lineage, into ``bronze.green_tripdata`` and read it back."""
+    return bronze_plan.build_bronze(spark, {inputs.GREEN_LAYOUT: inputs.green_delivery(spark, source_dir)}, LAKE, GREEN).table
+
+
 def build_green_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the green deliveries into ``silver.green_tripdata`` with the yellow rules."""
     name = LAKE.silver(GREEN)

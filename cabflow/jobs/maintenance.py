@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.config import DEFAULT_LAKE, Period
+from cabflow.config import DEFAULT_LAKE, Period, PeriodRange
 from cabflow.jobs import inputs
 from cabflow.plans import bronze as bronze_plan
 from cabflow.plans import maintenance
@@ -13,6 +13,8 @@ from cabflow.sources import manifest
 
 LAKE = DEFAULT_LAKE
 RELOADED_MONTH = Period(2023, 3)
+# November 2022 to May 2023.
+EXTENDED_RANGE = PeriodRange(2022, 11, 5, last_year=2023)
 # Table of trip records the corrections are merged into.
 TRIP_RECORDS_TABLE = f"{LAKE.bronze_db}.yellow_trip_records"
 
@@ -46,6 +48,14 @@ def ingest_new_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze_plan.read_bronze(spark, build.table_name)
 
 
+def backfill_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the layers for January to May 2023, then extend them back to November 2022; silver read back."""
+    layouts = inputs.yellow_layouts(spark, source_dir)
+    maintenance.replay_from_landing(spark, layouts, LAKE)
+    earlier = {inputs.EARLIER_YELLOW_LAYOUT: inputs.table(spark, source_dir, inputs.EARLIER_YELLOW_LAYOUT)}
+    return maintenance.backfill_periods(spark, layouts | earlier, EXTENDED_RANGE, LAKE)
+
+
 def merge_into_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver from the current layout only, then merge both layouts' cleaned rows; silver read back."""
     layouts = inputs.yellow_layouts(spark, source_dir)
@@ -85,6 +95,26 @@ def land_missing_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 SILVER_ROWS_SQL = f"{inputs.WITH_SILVER_SQL} SELECT * FROM silver"
 
+_SERVING_COLUMNS = "VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime"
+
+BACKFILL_PERIODS_SQL = f"""
+WITH delivered AS (
+  SELECT {_SERVING_COLUMNS} FROM yellow_trips
+  UNION ALL SELECT {_SERVING_COLUMNS} FROM yellow_trips_alt
+  UNION ALL SELECT {_SERVING_COLUMNS} FROM yellow_trips_2022
+),
+typed AS (
+  SELECT TRY_CAST(VendorID AS INTEGER) AS VendorID, TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+         total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year,
+         CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month,
+         CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour
+  FROM delivered
+)
+SELECT DISTINCT * FROM typed
+WHERE passenger_count > 0 AND total_amount >= 0 AND tpep_dropoff_datetime >= tpep_pickup_datetime
+  AND tpep_pickup_datetime >= TIMESTAMP '2022-11-01' AND tpep_pickup_datetime < TIMESTAMP '2023-06-01'"""
+
 REPLAY_FROM_LANDING_SQL = f"""{inputs.WITH_SILVER_SQL}
 SELECT 'bronze.yellow_tripdata' AS table_name, (SELECT count(*) FROM landing) AS row_count
 UNION ALL SELECT 'silver.yellow_tripdata', (SELECT count(*) FROM silver)

@@ -46,6 +46,12 @@ def trips_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.zone_monthly_totals(silver.zoned_silver_frame(inputs.yellow_bronze(spark, source_dir)))
 
 
+def borough_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, mean total and mean passengers per pickup month between pickup and dropoff boroughs."""
+    trips = silver.zoned_silver_frame(inputs.yellow_bronze(spark, source_dir), ("PULocationID", "DOLocationID"))
+    return gold.borough_flows(trips, inputs.table(spark, source_dir, inputs.TAXI_ZONES))
+
+
 def hourly_mean_passengers_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Question 2 per weekday (1 Sunday to 7 Saturday) in every pickup month."""
     return gold.hourly_mean_passengers_by_weekday(inputs.yellow_silver(spark, source_dir))
@@ -166,6 +172,24 @@ SELECT trip_year, trip_month, PULocationID,
 FROM zoned GROUP BY trip_year, trip_month, PULocationID ORDER BY 1, 2, 3
 """
 
+BOROUGH_FLOWS_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},
+typed AS (
+  SELECT TRY_CAST(trunc(VendorID) AS INTEGER) AS VendorID,
+         TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+         total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year,
+         CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month,
+         PULocationID, DOLocationID
+  FROM landing
+),
+zoned AS (SELECT DISTINCT * FROM typed WHERE {inputs.SILVER_RULES_SQL})
+SELECT trip_year, trip_month, p.borough AS pickup_borough, d.borough AS dropoff_borough, count(*) AS qtd_corridas,
+       avg(total_amount) AS media_total_amount, avg(passenger_count) AS media_passenger_count
+FROM zoned
+LEFT JOIN taxi_zones p ON p.LocationID = PULocationID
+LEFT JOIN taxi_zones d ON d.LocationID = DOLocationID
+GROUP BY ALL"""
+
 MONTHLY_MEAN_TOTAL_ALL_FLEETS_SQL = (
     f"{inputs.WITH_SILVER_SQL},{GREEN_SILVER_ROWS_SQL},{_POOLED_SQL}" + _Q1_BODY.format(rows="pooled")
 )

@@ -71,9 +71,9 @@ def _frames(layouts: Mapping[str, DataFrame] | Sequence[DataFrame]) -> list[Data
     return list(layouts.values()) if isinstance(layouts, Mapping) else list(layouts)
 
 
-def normalize_layout(df: DataFrame) -> DataFrame:
-    """Rename drifted columns, cast the seven drifting ones, tag file and period, drop file columns."""
-    df = normalize_types(rename_drifted_columns(df))
+def normalize_layout(df: DataFrame, fleet: Fleet = YELLOW) -> DataFrame:
+    """Rename drifted columns, cast the drifting ones, tag file and period, drop file columns."""
+    df = normalize_types(rename_drifted_columns(df), fleet.bronze_types)
     if SOURCE_FILE_COL not in df.columns:
         df = tag_source_file(df)
     if BRONZE_YEAR_COL not in df.columns:
@@ -88,14 +88,14 @@ def order_bronze_columns(df: DataFrame) -> DataFrame:
 
 
 def bronze_frame(
-    layouts: Mapping[str, DataFrame] | Sequence[DataFrame], ingestion_time: datetime | None = None
+    layouts: Mapping[str, DataFrame] | Sequence[DataFrame], ingestion_time: datetime | None = None, fleet: Fleet = YELLOW
 ) -> DataFrame:
     """The bronze rows of the given deliveries, without writing them.
 
     One value of ``_ingestion_timestamp`` for the whole query, whatever the
     number of layouts.
     """
-    unioned = union_drifted([normalize_layout(df) for df in _frames(layouts)])
+    unioned = union_drifted([normalize_layout(df, fleet) for df in _frames(layouts)])
     return order_bronze_columns(tag_ingestion_time(unioned, ingestion_time))
 
 
@@ -135,7 +135,7 @@ def build_bronze(
     check_required_columns(layouts, fleet)
     name = lake.bronze(fleet)
     metrics = Observation("bronze_load")
-    frame = bronze_frame(layouts, ingestion_time).observe(metrics, F.count(F.lit(1)).alias("rows"))
+    frame = bronze_frame(layouts, ingestion_time, fleet).observe(metrics, F.count(F.lit(1)).alias("rows"))
     overwrite_table(frame, name, BRONZE_PARTITIONS, None, lake.table_format)
     rows = int(metrics.get["rows"])
     table = read_bronze(spark, name)
@@ -183,7 +183,7 @@ def reload_file_period(
     is added to the table first (older rows read it as NULL).
     """
     name = lake.bronze(fleet)
-    fresh = bronze_frame(filter_file_period(layouts, period), ingestion_time)
+    fresh = bronze_frame(filter_file_period(layouts, period), ingestion_time, fleet)
     add_missing_columns(spark, name, fresh)
     target = spark.table(name)
     data_cols = [c for c in target.columns if c not in BRONZE_PARTITIONS]
@@ -232,7 +232,7 @@ def ingest_new_files(
     if not missing:
         return []
     frames = {k: layouts[k].filter(F.col(FILE_NAME_COL).isin(v)) for k, v in missing.items()}
-    fresh = bronze_frame(frames, ingestion_time)
+    fresh = bronze_frame(frames, ingestion_time, fleet)
     add_missing_columns(spark, name, fresh)
     append_rows(conform(fresh, spark.table(name)), name)
     return sorted(f for names in missing.values() for f in names)

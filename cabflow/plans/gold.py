@@ -111,6 +111,26 @@ def zone_monthly_totals(zoned_silver: DataFrame, zone: str = "PULocationID") ->
     return mean_and_count(zoned_silver, [*MONTH_KEYS, zone], "total_amount", "media_total_amount", 2)
 
 
+def borough_flows(zoned_silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, mean total and mean passengers per pickup month, pickup borough and dropoff borough.
+
+    ``zones`` has one row per ``LocationID`` with its ``borough``; a zone without
+    one counts as borough NULL, a group of its own.  Trips are summed per pair
+    of zones before the lookup, so the joins see a few rows per pair, not trips.
+    """
+    pairs = zoned_silver.groupBy(*MONTH_KEYS, "PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total"), F.sum("passenger_count").alias("passengers")
+    )
+    for zone, borough in (("PULocationID", "pickup_borough"), ("DOLocationID", "dropoff_borough")):
+        pairs = pairs.join(zones.select(F.col("LocationID").alias(zone), F.col("borough").alias(borough)), zone, "left")
+    trips = F.sum("trips")
+    return pairs.groupBy(*MONTH_KEYS, "pickup_borough", "dropoff_borough").agg(
+        trips.alias("qtd_corridas"),
+        (F.sum("total") / trips).alias("media_total_amount"),
+        (F.sum("passengers") / trips).alias("media_passenger_count"),
+    )
+
+
 WEEKDAY_COL = "pickup_weekday"
 
 

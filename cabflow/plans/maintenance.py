@@ -24,6 +24,8 @@ from cabflow.config import (
     BRONZE_MONTH_COL,
     BRONZE_YEAR_COL,
     DEFAULT_LAKE,
+    FILE_MONTH_COL,
+    FILE_YEAR_COL,
     SERVING_RANGE,
     TRIP_MONTH_COL,
     TRIP_YEAR_COL,
@@ -36,7 +38,7 @@ from cabflow.config import (
 )
 from cabflow.functions.calendar import in_period_range
 from cabflow.operators.merge import insert_absent, latest_per_key, upsert_latest
-from cabflow.plans.bronze import bronze_frame, build_bronze, reload_file_period
+from cabflow.plans.bronze import bronze_frame, build_bronze, ingest_new_files, reload_file_period
 from cabflow.plans.gold import build_gold
 from cabflow.plans.silver import build_silver, read_silver, silver_frame
 from cabflow.sinks.tables import (
@@ -66,9 +68,9 @@ def replay_from_landing(
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def _pickup_months(rows: DataFrame, fleet: Fleet) -> set[tuple[int, int]]:
+def _pickup_months(rows: DataFrame, fleet: Fleet, served_range: PeriodRange) -> set[tuple[int, int]]:
     """Distinct pickup months of ``rows`` inside the served range (at most a handful)."""
-    served = rows.filter(in_period_range(fleet.pickup, SERVING_RANGE))
+    served = rows.filter(in_period_range(fleet.pickup, served_range))
     months = served.select(F.year(fleet.pickup).alias("y"), F.month(fleet.pickup).alias("m")).distinct().collect()
     return {(int(r.y), int(r.m)) for r in months}
 
@@ -80,6 +82,7 @@ def reprocess_file_period(
     lake: Lake = DEFAULT_LAKE,
     fleet: Fleet = YELLOW,
     ingestion_time: datetime | None = None,
+    months: PeriodRange = SERVING_RANGE,
 ) -> DataFrame:
     """Reload one delivery month end to end and return silver read back.
 
@@ -94,15 +97,15 @@ def reprocess_file_period(
     """
     bronze_name, silver_name = lake.bronze(fleet), lake.silver(fleet)
     in_period = (F.col(BRONZE_YEAR_COL) == period.year) & (F.col(BRONZE_MONTH_COL) == period.month)
-    touched = _pickup_months(spark.table(bronze_name).filter(in_period), fleet)
+    touched = _pickup_months(spark.table(bronze_name).filter(in_period), fleet, months)
     reload_file_period(spark, layouts, period, lake, fleet, ingestion_time)
-    touched |= _pickup_months(spark.table(bronze_name).filter(in_period), fleet)
+    touched |= _pickup_months(spark.table(bronze_name).filter(in_period), fleet, months)
     if touched:
         # Pickup ranges of the touched months: pushed to the bronze scan.
         in_touched = F.lit(False)
         for y, m in touched:
             in_touched = in_touched | in_period_range(fleet.pickup, PeriodRange(y, m, m))
-        rebuilt = silver_frame(spark.table(bronze_name).filter(in_touched), fleet)
+        rebuilt = silver_frame(spark.table(bronze_name).filter(in_touched), fleet, months)
         filled = Observation("silver_months")
         month = F.struct(F.col(TRIP_YEAR_COL).alias("y"), F.col(TRIP_MONTH_COL).alias("m"))
         overwrite_partitions(rebuilt.observe(filled, F.collect_set(month).alias("months")), silver_name)
@@ -119,6 +122,7 @@ def merge_into_silver(
     lake: Lake = DEFAULT_LAKE,
     fleet: Fleet = YELLOW,
     table_name: str | None = None,
+    served: PeriodRange = SERVING_RANGE,
 ) -> int:
     """Insert the cleaned rows of ``incoming`` deliveries that silver lacks; returns rows inserted.
 
@@ -129,7 +133,7 @@ def merge_into_silver(
     nothing.  ``table_name`` names another silver table than the lake's.
     """
     name = table_name or lake.silver(fleet)
-    months = _pickup_months(incoming, fleet)
+    months = _pickup_months(incoming, fleet, served)
     if not months:
         return 0
     touched = F.lit(False)
@@ -137,11 +141,37 @@ def merge_into_silver(
         touched = touched | ((F.col(TRIP_YEAR_COL) == y) & (F.col(TRIP_MONTH_COL) == m))
     existing = spark.table(name).filter(touched).select(*silver_columns(fleet))
     inserted = Observation("silver_merge")
-    fresh = insert_absent(silver_frame(incoming, fleet), existing).observe(inserted, F.count(F.lit(1)).alias("rows"))
+    fresh = insert_absent(silver_frame(incoming, fleet, served), existing).observe(inserted, F.count(F.lit(1)).alias("rows"))
     append_rows(fresh, name)
     return int(inserted.get["rows"])
 
 
+def backfill_periods(
+    spark: SparkSession,
+    layouts: Mapping[str, DataFrame],
+    served: PeriodRange,
+    lake: Lake = DEFAULT_LAKE,
+    fleet: Fleet = YELLOW,
+    previous: PeriodRange = SERVING_RANGE,
+) -> DataFrame:
+    """Extend existing layers from the ``previous`` range of months to ``served``; silver read back.
+
+    Bronze receives the added months' files that it lacks, and silver the
+    cleaned rows that it lacks: those of these files, and those delivered before whose pickups were out
+    of range until now.  Both gold tables are then rewritten.  Silver is merged
+    on every call, so a run that broke off after bronze is completed by the next.
+    """
+    added = [100 * p.year + p.month for p in served.periods() if p not in previous.periods()]
+    delivered = (100 * F.col(FILE_YEAR_COL) + F.col(FILE_MONTH_COL)).isin(added)
+    ingest_new_files(spark, {name: rows.filter(delivered) for name, rows in layouts.items()}, lake, fleet)
+    bronze = spark.table(lake.bronze(fleet))
+    new_file = (100 * F.col(BRONZE_YEAR_COL) + F.col(BRONZE_MONTH_COL)).isin(added)
+    new_pickup = in_period_range(fleet.pickup, served) & ~in_period_range(fleet.pickup, previous)
+    merge_into_silver(spark, bronze.filter(new_file | new_pickup), lake, fleet, served=served)
+    build_gold(spark, lake, fleet)
+    return read_silver(spark, lake.silver(fleet), fleet)
+
+
 # Trip key of a correction: the trip's vendor, times and pickup zone.
 TRIP_KEY = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID")
 # A later correction wins; among corrections issued at the same time, the larger id.

@@ -98,14 +98,17 @@ def silver_frame(
 
 
 def zoned_silver_frame(
-    bronze: DataFrame, zone: str = "PULocationID", fleet: Fleet = YELLOW, months: PeriodRange = SERVING_RANGE
+    bronze: DataFrame,
+    zones: Sequence[str] = ("PULocationID",),
+    fleet: Fleet = YELLOW,
+    months: PeriodRange = SERVING_RANGE,
 ) -> DataFrame:
-    """Silver rows that keep their pickup zone: the eight silver columns plus ``zone``.
+    """Silver rows that keep their pickup zone, or other ``zones``, beside the eight silver columns.
 
-    Deduplicated over all nine columns, so deliveries that differ only in the
+    Deduplicated over all these columns, so deliveries that differ only in a
     zone stay apart; the rules are those of silver.
     """
-    typed = typed_trips(bronze, fleet, keep=(zone,))
+    typed = typed_trips(bronze, fleet, keep=zones)
     return clean(typed, cleaning_rules(fleet, months))
 
 
@@ -126,6 +129,7 @@ def build_silver(
     path: str | None = None,
     source: DataFrame | None = None,
     table_name: str | None = None,
+    months: PeriodRange = SERVING_RANGE,
 ) -> SilverBuild:
     """Read bronze by name, clean it and replace silver, partitioned by pickup year and month.
 
@@ -138,7 +142,7 @@ def build_silver(
     name = table_name or lake.silver(fleet)
     bronze = source if source is not None else spark.table(lake.bronze(fleet))
     after = Observation("silver_out")
-    frame = silver_frame(bronze, fleet, after=after)
+    frame = silver_frame(bronze, fleet, months, after=after)
     overwrite_table(frame, name, SILVER_PARTITIONS, path, lake.table_format)
     build = SilverBuild(name, read_silver(spark, name, fleet), bronze.count(), int(after.get["rows"]))
     if log.isEnabledFor(logging.INFO):
@@ -174,11 +178,15 @@ def rejected_rows(bronze: DataFrame, fleet: Fleet = YELLOW, months: PeriodRange
 
 
 def quarantine_rejects(
-    spark: SparkSession, bronze: DataFrame, lake: Lake = DEFAULT_LAKE, fleet: Fleet = YELLOW
+    spark: SparkSession,
+    bronze: DataFrame,
+    lake: Lake = DEFAULT_LAKE,
+    fleet: Fleet = YELLOW,
+    months: PeriodRange = SERVING_RANGE,
 ) -> DataFrame:
     """Write the rejected rows to the quarantine table beside silver and read them back."""
     name = lake.quarantine(fleet)
-    overwrite_table(rejected_rows(bronze, fleet), name, BRONZE_PARTITIONS, None, lake.table_format)
+    overwrite_table(rejected_rows(bronze, fleet, months), name, BRONZE_PARTITIONS, None, lake.table_format)
     return read_table(spark, name, [*silver_columns(fleet), *LINEAGE_KEPT, REJECT_REASON_COL])
 
 

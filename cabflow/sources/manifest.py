@@ -38,20 +38,12 @@ def source_manifest(
     ``landing_path`` is ``<prefix>/<dataset>/year=YYYY/month=MM/<file_name>``,
     relative to the landing root.
     """
-    m = F.col("file_month")
-    y = F.lit(months.year)
+    y, m = F.col("file_year"), F.col("file_month")
     file_name = F.format_string(f"{fleet.dataset}_%04d-%02d.parquet", y, m)
     path = F.format_string(f"{landing_prefix}/{fleet.dataset}/year=%04d/month=%02d/%s", y, m, file_name)
-    return (
-        spark.range(months.first_month, months.last_month + 1)
-        .select(F.col("id").cast("int").alias("file_month"))
-        .select(
-            F.lit(fleet.dataset).alias("dataset"),
-            y.cast("int").alias("file_year"),
-            m,
-            file_name.alias("file_name"),
-            path.alias("landing_path"),
-        )
+    periods = spark.createDataFrame([(p.year, p.month) for p in months.periods()], "file_year int, file_month int")
+    return periods.select(
+        F.lit(fleet.dataset).alias("dataset"), y, m, file_name.alias("file_name"), path.alias("landing_path")
     )
 
 

@@ -58,17 +58,20 @@ def _copy_one(source_uri: str, target_uri: str, expected: int | None) -> int:
     # One hidden name per attempt: a retried or speculative attempt never writes into another's copy.
     temp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
     copied = 0
-    with _open_source(source_uri) as src, fs.open_output_stream(temp) as out:
-        while True:
-            chunk = src.read(CHUNK_BYTES)
-            if not chunk:
-                break
-            out.write(chunk)
-            copied += len(chunk)
-    if expected is not None and copied != expected:
-        fs.delete_file(temp)
-        raise OSError(f"copied {copied} bytes of {source_uri}, expected {expected}")
-    fs.move(temp, target)
+    with _open_source(source_uri) as src:
+        try:
+            with fs.open_output_stream(temp) as out:
+                while chunk := src.read(CHUNK_BYTES):
+                    out.write(chunk)
+                    copied += len(chunk)
+            if expected is not None and copied != expected:
+                raise OSError(f"copied {copied} bytes of {source_uri}, expected {expected}")
+            fs.move(temp, target)
+        except BaseException:
+            # A copy that breaks off leaves nothing behind in the landing zone.
+            if fs.get_file_info(temp).type != pafs.FileType.NotFound:
+                fs.delete_file(temp)
+            raise
     return copied
 
 

@@ -13,6 +13,8 @@ import duckdb
 SOURCE_TABLES = (
     "yellow_trips",
     "yellow_trips_alt",
+    "yellow_trips_2022",
+    "taxi_zones",
     "green_trips",
     "trip_updates",
     "remote_files",

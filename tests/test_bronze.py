@@ -221,3 +221,14 @@ def test_tag_ingestion_time_is_one_value_between_start_and_end(spark, sf001):
     source = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
     assert tagged.columns == [*source.columns, "_ingestion_timestamp"]
     assert tagged.drop("_ingestion_timestamp").exceptAll(source).isEmpty()
+
+
+def test_green_bronze_keeps_the_delivery_as_it_is(spark, sf001):
+    delivered = spark.read.parquet(f"{sf001}/green_trips.parquet")
+    bronze = layers.green_bronze(spark, sf001)
+    trip = [c for c in delivered.columns if not c.startswith("file_")]
+    assert bronze.columns == [*trip, "_source_file", "_ingestion_timestamp", "_year", "_month"]
+    assert [bronze.schema[c].dataType for c in trip] == [delivered.schema[c].dataType for c in trip]
+    landed = bronze.drop("_ingestion_timestamp")
+    expected = delivered.select(*trip, "file_name", "file_year", "file_month")
+    assert landed.exceptAll(expected).isEmpty() and expected.exceptAll(landed).isEmpty()

@@ -62,6 +62,8 @@ CASES = {
         questions.monthly_mean_total_own_period,
         questions.MONTHLY_MEAN_TOTAL_OWN_PERIOD_SQL,
     ),
+    "borough_flows": (questions.borough_flows, questions.BOROUGH_FLOWS_SQL),
+    "backfill_periods": (maintenance.backfill_periods, maintenance.BACKFILL_PERIODS_SQL),
     "build_green_silver": (layers.build_green_silver, layers.BUILD_GREEN_SILVER_SQL),
     "monthly_mean_total_all_fleets": (
         questions.monthly_mean_total_all_fleets,
