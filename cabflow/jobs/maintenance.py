@@ -9,6 +9,7 @@ from cabflow.jobs import inputs
 from cabflow.plans import bronze as bronze_plan
 from cabflow.plans import maintenance
 from cabflow.plans import silver as silver_plan
+from cabflow.sinks import tables
 from cabflow.sources import manifest
 
 LAKE = DEFAULT_LAKE
@@ -17,6 +18,7 @@ RELOADED_MONTH = Period(2023, 3)
 EXTENDED_RANGE = PeriodRange(2022, 11, 5, last_year=2023)
 # Table of trip records the corrections are merged into.
 TRIP_RECORDS_TABLE = f"{LAKE.bronze_db}.yellow_trip_records"
+TRIP_HISTORY_TABLE = f"{LAKE.bronze_db}.yellow_trip_history"
 
 
 def replay_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,6 +79,15 @@ def upsert_trip_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.upsert_trip_updates(spark, TRIP_RECORDS_TABLE, updates)
 
 
+def trip_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each trip with its validity interval, written as a table and read back."""
+    updates = inputs.table(spark, source_dir, inputs.TRIP_UPDATES)
+    columns = [c for c in updates.columns if c not in maintenance.CORRECTION_ORDER]
+    records = maintenance.trip_records(inputs.yellow_layouts(spark, source_dir), columns)
+    tables.overwrite_table(maintenance.trip_history(records, updates), TRIP_HISTORY_TABLE, table_format=LAKE.table_format)
+    return spark.table(TRIP_HISTORY_TABLE)
+
+
 def land_missing_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status of each expected yellow file of January-May 2023 against the landing listing.
 
@@ -146,6 +157,28 @@ WHERE NOT EXISTS (
 UNION ALL
 SELECT {_TRIP_COLUMNS} FROM winners"""
 
+TRIP_HISTORY_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, updated_at
+      ORDER BY update_id DESC) AS rn
+  FROM trip_updates
+),
+versions AS (
+  SELECT {_TRIP_COLUMNS}, update_id, updated_at AS valid_from, lead(updated_at) OVER (
+      PARTITION BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID ORDER BY updated_at) AS valid_to
+  FROM ranked WHERE rn = 1
+)
+SELECT {_TRIP_COLUMNS}, CAST(NULL AS BIGINT) AS update_id, CAST(NULL AS TIMESTAMP) AS valid_from,
+       (SELECT min(valid_from) FROM versions v
+        WHERE v.VendorID IS NOT DISTINCT FROM t.VendorID
+          AND v.tpep_pickup_datetime IS NOT DISTINCT FROM t.tpep_pickup_datetime
+          AND v.tpep_dropoff_datetime IS NOT DISTINCT FROM t.tpep_dropoff_datetime
+          AND v.PULocationID IS NOT DISTINCT FROM t.PULocationID) AS valid_to
+FROM landing t
+UNION ALL
+SELECT * FROM versions"""
+
 LAND_MISSING_FILES_SQL = """
 WITH wanted AS (
   SELECT printf('yellow_tripdata_2023-%02d.parquet', m) AS file_name,

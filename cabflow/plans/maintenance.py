@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.config import (
@@ -37,7 +37,7 @@ from cabflow.config import (
     silver_columns,
 )
 from cabflow.functions.calendar import in_period_range
-from cabflow.operators.merge import insert_absent, latest_per_key, upsert_latest
+from cabflow.operators.merge import insert_absent, latest_per_key, null_safe_match, upsert_latest
 from cabflow.plans.bronze import bronze_frame, build_bronze, ingest_new_files, reload_file_period
 from cabflow.plans.gold import build_gold
 from cabflow.plans.silver import build_silver, read_silver, silver_frame
@@ -236,6 +236,32 @@ def upsert_trip_updates(
     return read_table(spark, table_name, trip_cols)
 
 
+def trip_history(records: DataFrame, updates: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
+    """Every version of each trip with the interval it holds in: from ``valid_from`` up to but excluding ``valid_to``.
+
+    A delivered record holds from the start (NULL) to its key's first
+    correction.  Each correction holds from its ``updated_at`` to the key's next
+    one; of those issued at the same time the largest ``update_id`` counts.
+    """
+    columns = [*records.columns, "update_id"]
+    issued = [*keys, "updated_at"]
+    versions = latest_per_key(updates, issued, ["update_id"], [*columns, "updated_at"])
+    next_one = F.lead("updated_at").over(Window.partitionBy(*keys).orderBy("updated_at"))
+    corrected = versions.select(*columns, F.col("updated_at").alias("valid_from"), next_one.alias("valid_to"))
+    first = updates.groupBy(*keys).agg(F.min("updated_at").alias("valid_to"))
+    delivered = records.alias("_l").join(first.alias("_r"), null_safe_match(keys), "left").select(
+        "_l.*", F.lit(None).cast("bigint").alias("update_id"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), "_r.valid_to"
+    )
+    return delivered.unionByName(corrected)
+
+
+def trips_as_of(history: DataFrame, at: datetime) -> DataFrame:
+    """The trips of a history as they stood at the wall-clock time ``at``."""
+    time = F.lit(at.isoformat()).cast("timestamp_ntz")
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= time)
+    return history.filter(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > time)))
+
+
 # Partitions of a trip-records table: the pickup month, which the trip key determines.
 TRIP_PARTITIONS = ("trip_year", "trip_month")
 

@@ -9,6 +9,7 @@ import pytest
 from cabflow.config import YELLOW, PeriodRange
 from cabflow.jobs import maintenance
 from cabflow.plans.landing import LandingRunError, land_missing_files
+from cabflow.sources import transfer
 from cabflow.sources.manifest import list_landing, plan_landing, source_manifest
 
 MONTHS = PeriodRange(2023, 1, 3)
@@ -110,3 +111,11 @@ def test_hadoop_spellings_map_to_arrow_ones():
     assert _arrow_uri("s3a://bucket/landing/x.parquet") == "s3://bucket/landing/x.parquet"
     assert _arrow_uri("file:/tmp/x") == "file:///tmp/x"
     assert _arrow_uri("/tmp/x") == "/tmp/x"
+
+
+def test_broken_off_copy_leaves_no_file(tmp_path):
+    source = tmp_path / "source.parquet"
+    source.write_bytes(b"12345")
+    with pytest.raises(OSError):
+        transfer._copy_one(source.as_uri(), (tmp_path / "landing" / "a.parquet").as_uri(), 9)
+    assert not list((tmp_path / "landing").iterdir())

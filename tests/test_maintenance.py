@@ -248,3 +248,11 @@ def test_upsert_completes_a_replacement_that_failed(spark, monkeypatch):
     result = maintenance.upsert_trip_updates(spark, "trip_failures", updates)
     assert sorted(r.tip_amount for r in result.collect()) == [2.0, 5.0]
     assert not spark.catalog.tableExists("trip_failures__staged")
+
+
+def test_history_as_of_now_equals_the_corrected_trips(spark, sf001):
+    history = maintenance.trip_history(spark, sf001)
+    corrected = maintenance.upsert_trip_updates(spark, sf001)
+    now = plans.trips_as_of(history, datetime(2030, 1, 1)).select(*corrected.columns)
+    assert now.exceptAll(corrected).isEmpty() and corrected.exceptAll(now).isEmpty()
+    assert plans.trips_as_of(history, datetime(2000, 1, 1)).filter("update_id is not null").isEmpty()
