@@ -79,6 +79,16 @@ def upsert_trip_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.upsert_trip_updates(spark, TRIP_RECORDS_TABLE, updates)
 
 
+def restate_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build silver and the trip records, then carry the corrections into silver and gold; change per month."""
+    updates = inputs.table(spark, source_dir, inputs.TRIP_UPDATES)
+    columns = [c for c in updates.columns if c not in maintenance.CORRECTION_ORDER]
+    layouts = inputs.yellow_layouts(spark, source_dir)
+    silver_plan.build_silver(spark, LAKE, source=bronze_plan.bronze_frame(layouts))
+    maintenance.write_trip_records(maintenance.trip_records(layouts, columns), TRIP_RECORDS_TABLE, LAKE.table_format)
+    return maintenance.restate_gold(spark, TRIP_RECORDS_TABLE, updates, LAKE)
+
+
 def trip_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each trip with its validity interval, written as a table and read back."""
     updates = inputs.table(spark, source_dir, inputs.TRIP_UPDATES)
@@ -157,6 +167,21 @@ WHERE NOT EXISTS (
 UNION ALL
 SELECT {_TRIP_COLUMNS} FROM winners"""
 
+RESTATE_GOLD_SQL = f"""{inputs.WITH_SILVER_SQL},
+corrected AS (SELECT * FROM ({UPSERT_TRIP_UPDATES_SQL})),
+corrected_typed AS (
+  SELECT TRY_CAST(trunc(VendorID) AS INTEGER) AS VendorID, TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+         total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month
+  FROM corrected
+),
+corrected_silver AS (SELECT DISTINCT * FROM corrected_typed WHERE {inputs.SILVER_RULES_SQL}),
+before AS (SELECT trip_year, trip_month, count(*) AS trips, avg(total_amount) AS mean FROM silver GROUP BY ALL),
+after AS (SELECT trip_year, trip_month, count(*) AS trips, avg(total_amount) AS mean FROM corrected_silver GROUP BY ALL)
+SELECT trip_year, trip_month, coalesce(before.trips, 0) AS trips_before, coalesce(after.trips, 0) AS trips_after,
+       before.mean AS mean_before, after.mean AS mean_after
+FROM before FULL JOIN after USING (trip_year, trip_month)"""
+
 TRIP_HISTORY_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},
 ranked AS (
   SELECT *, row_number() OVER (

@@ -33,14 +33,24 @@ def without_keys_of(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return anti_join_null_safe(df, other, keys)
 
 
-def insert_absent(incoming: DataFrame, existing: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def insert_absent(
+    incoming: DataFrame, existing: DataFrame, keys: Sequence[str] | None = None, small: bool = False
+) -> DataFrame:
     """Rows of ``incoming`` (deduplicated) that ``existing`` does not hold yet.
 
     With ``keys`` unset every column is a key.  Applying the result twice adds
     nothing the second time, which makes the merge safe to replay.
+
+    An anti-join can only broadcast its right side, here the large one.  Pass
+    ``small`` when ``incoming`` is known to fit a broadcast: it is then sent to
+    ``existing``, which is scanned without a shuffle, and compared with the
+    few rows that match.
     """
     keys = list(keys or incoming.columns)
     fresh = incoming.dropDuplicates(keys) if keys != list(incoming.columns) else incoming.dropDuplicates()
+    if small:
+        batch = F.broadcast(fresh.select(*keys)).alias("_r")
+        existing = existing.alias("_l").join(batch, null_safe_match(keys), "left_semi")
     return anti_join_null_safe(fresh, existing, keys)
 
 

@@ -202,15 +202,14 @@ def reload_file_period(
 def delivered_files_missing(bronze: DataFrame, layouts: Mapping[str, DataFrame]) -> dict[str, list[str]]:
     """Per layout, the delivered file names bronze holds no row of.
 
-    File names are metadata (one per monthly file), so the sets are small
-    enough to bring to the driver and push back into the scans as filters.
+    Only the names of missing files reach the driver, which pushes them back
+    into the scans as filters.
     """
-    known = {r[0] for r in bronze.select(SOURCE_FILE_COL).distinct().collect()}
-    missing = {}
-    for name, df in layouts.items():
-        names = sorted(r[0] for r in df.select(FILE_NAME_COL).distinct().collect() if r[0] not in known)
-        if names:
-            missing[name] = names
+    known = bronze.select(F.col(SOURCE_FILE_COL).alias(FILE_NAME_COL)).distinct()
+    delivered = [df.select(F.lit(name).alias("layout"), FILE_NAME_COL).distinct() for name, df in layouts.items()]
+    missing: dict[str, list[str]] = {}
+    for r in union_drifted(delivered).join(known, FILE_NAME_COL, "left_anti").orderBy("layout", FILE_NAME_COL).collect():
+        missing.setdefault(r["layout"], []).append(r[FILE_NAME_COL])
     return missing
 
 

@@ -1,4 +1,4 @@
-"""Source to landing: fetch the expected monthly files that are missing or incomplete.
+"""Source to landing to bronze: fetch the expected monthly files that are missing or incomplete, then load them.
 
 The run compares the expected files (a manifest) with the landing listing
 and the source's catalogue, copies on the executors every file that is not
@@ -10,11 +10,14 @@ re-lists the landing zone) retries exactly those files.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.config import SERVING_RANGE, YELLOW, Fleet, PeriodRange
+from cabflow.config import DEFAULT_LAKE, SERVING_RANGE, YELLOW, Fleet, Lake, PeriodRange
+from cabflow.plans.bronze import LayerBuild, build_bronze
+from cabflow.sources.landing import landed_layouts
 from cabflow.sources.manifest import FAILED, UNAVAILABLE, list_landing, plan_landing, source_manifest
 from cabflow.sinks.tables import publish_aggregate
 from cabflow.sources.transfer import copy_files
@@ -45,14 +48,16 @@ def land_missing_files(
     """Copy every expected file that is missing or incomplete under ``landing_root``.
 
     ``remote`` is the source's catalogue (``file_name``, ``source_uri``,
-    ``content_length``).  ``listing`` defaults to listing ``landing_root``.
+    ``content_length``); with ``dataset``, ``file_year`` and ``file_month`` it
+    also says which files make up a month.  ``listing`` defaults to listing ``landing_root``.
     Returns the status per file (``skipped``, ``copied``, ``unavailable`` or
     ``failed``); raises :class:`LandingRunError` after the copies when any file
     is not landed.  ``status_table`` also saves the report as a table, before
     any failure is raised, so a failed run leaves its record.
     """
     listed = listing if listing is not None else list_landing(spark, landing_root)
-    plan = plan_landing(source_manifest(spark, fleet, months), remote, listed)
+    published = remote if {"dataset", "file_year", "file_month"} <= set(remote.columns) else None
+    plan = plan_landing(source_manifest(spark, fleet, months, published=published), remote, listed)
     # One row per expected file (the manifest's periods), so the plan is small.
     planned = plan.collect()
     plan_rows = spark.createDataFrame(planned, plan.schema)
@@ -72,3 +77,21 @@ def land_missing_files(
         names = ", ".join(f"{row[0]} ({row[5]})" for row in bad)
         raise LandingRunError(f"files not landed: {names}", final)
     return LandingRun(report.orderBy(F.col("file_name")))
+
+
+def load_landing_zone(
+    spark: SparkSession,
+    landing_root: str,
+    months: PeriodRange = SERVING_RANGE,
+    lake: Lake = DEFAULT_LAKE,
+    fleet: Fleet = YELLOW,
+    ingestion_time: datetime | None = None,
+) -> LayerBuild:
+    """Write bronze from the landed files of a range of months, whatever their layouts.
+
+    Each row carries the full path of its file and the month of its folder.
+    Fails before it reads a row when a month has no file or a file lacks a
+    required column.  Bronze is replaced whole, so loading again gives the same
+    rows; ``partition_counts`` of the result has the rows per file period.
+    """
+    return build_bronze(spark, landed_layouts(spark, landing_root, months, fleet), lake, fleet, ingestion_time)

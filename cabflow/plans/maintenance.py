@@ -6,7 +6,8 @@
   the silver months it touches, then gold.
 * :func:`merge_into_silver` inserts cleaned rows of new or re-delivered files
   that silver does not hold yet.
-* :func:`upsert_trip_updates` applies a batch of corrected trips by key.
+* :func:`upsert_trip_updates` applies a batch of corrected trips by key, and
+  :func:`restate_gold` carries them on into silver and gold.
 
 Every write here replaces or appends only what it must; each is safe to run
 again with the same input.
@@ -14,10 +15,12 @@ again with the same input.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.config import (
@@ -37,9 +40,12 @@ from cabflow.config import (
     silver_columns,
 )
 from cabflow.functions.calendar import in_period_range
+from cabflow.functions.rules import cleaning_rules
+from cabflow.operators.filters import apply_rules
 from cabflow.operators.merge import insert_absent, latest_per_key, null_safe_match, upsert_latest
 from cabflow.plans.bronze import bronze_frame, build_bronze, ingest_new_files, reload_file_period
-from cabflow.plans.gold import build_gold
+from cabflow.operators.projections import typed_trips
+from cabflow.plans.gold import MONTH_KEYS, build_gold
 from cabflow.plans.silver import build_silver, read_silver, silver_frame
 from cabflow.sinks.tables import (
     append_rows,
@@ -75,6 +81,32 @@ def _pickup_months(rows: DataFrame, fleet: Fleet, served_range: PeriodRange) ->
     return {(int(r.y), int(r.m)) for r in months}
 
 
+def _in_months(months: Iterable[tuple[int, int]]) -> Column:
+    """True in the pickup-month partitions ``months`` of a table."""
+    return reduce(or_, [(F.col(TRIP_YEAR_COL) == y) & (F.col(TRIP_MONTH_COL) == m) for y, m in sorted(months)], F.lit(False))
+
+
+def _rebuild_silver_months(
+    spark: SparkSession, trips: DataFrame, touched: set[tuple[int, int]], lake: Lake, fleet: Fleet, served: PeriodRange
+) -> None:
+    """Replace the silver months ``touched`` by the cleaned rows that ``trips`` has for them.
+
+    One dynamic partition overwrite replaces the months that receive rows; a
+    touched month left without rows is then emptied.
+    """
+    if not touched:
+        return
+    # Pickup ranges of the touched months: pushed to the scan.
+    ranges = [in_period_range(fleet.pickup, PeriodRange(y, m, m)) for y, m in sorted(touched)]
+    rebuilt = silver_frame(trips.filter(reduce(or_, ranges)), fleet, served)
+    filled = Observation("silver_months")
+    month = F.struct(F.col(TRIP_YEAR_COL).alias("y"), F.col(TRIP_MONTH_COL).alias("m"))
+    overwrite_partitions(rebuilt.observe(filled, F.collect_set(month).alias("months")), lake.silver(fleet))
+    with_rows = {(r["y"], r["m"]) for r in filled.get["months"]}
+    emptied = [{TRIP_YEAR_COL: y, TRIP_MONTH_COL: m} for y, m in sorted(touched - with_rows)]
+    clear_partitions(spark, lake.silver(fleet), emptied)
+
+
 def reprocess_file_period(
     spark: SparkSession,
     layouts: Mapping[str, DataFrame],
@@ -95,25 +127,18 @@ def reprocess_file_period(
        Other months stay as they are.
     4. Both gold tables are rewritten from the new silver.
     """
-    bronze_name, silver_name = lake.bronze(fleet), lake.silver(fleet)
+    bronze_name = lake.bronze(fleet)
     in_period = (F.col(BRONZE_YEAR_COL) == period.year) & (F.col(BRONZE_MONTH_COL) == period.month)
     touched = _pickup_months(spark.table(bronze_name).filter(in_period), fleet, months)
     reload_file_period(spark, layouts, period, lake, fleet, ingestion_time)
     touched |= _pickup_months(spark.table(bronze_name).filter(in_period), fleet, months)
-    if touched:
-        # Pickup ranges of the touched months: pushed to the bronze scan.
-        in_touched = F.lit(False)
-        for y, m in touched:
-            in_touched = in_touched | in_period_range(fleet.pickup, PeriodRange(y, m, m))
-        rebuilt = silver_frame(spark.table(bronze_name).filter(in_touched), fleet, months)
-        filled = Observation("silver_months")
-        month = F.struct(F.col(TRIP_YEAR_COL).alias("y"), F.col(TRIP_MONTH_COL).alias("m"))
-        overwrite_partitions(rebuilt.observe(filled, F.collect_set(month).alias("months")), silver_name)
-        with_rows = {(r["y"], r["m"]) for r in filled.get["months"]}
-        emptied = [{TRIP_YEAR_COL: y, TRIP_MONTH_COL: m} for y, m in sorted(touched - with_rows)]
-        clear_partitions(spark, silver_name, emptied)
+    _rebuild_silver_months(spark, spark.table(bronze_name), touched, lake, fleet, months)
     build_gold(spark, lake, fleet)
-    return read_silver(spark, silver_name, fleet)
+    return read_silver(spark, lake.silver(fleet), fleet)
+
+
+# A batch of at most this many silver rows is broadcast in a merge: under 10 MB in memory.
+BROADCAST_ROWS = 100_000
 
 
 def merge_into_silver(
@@ -128,21 +153,28 @@ def merge_into_silver(
 
     ``incoming`` is bronze-shaped (see :func:`bronze_frame`).  Its cleaned
     rows are compared, all eight columns null-safe, only with the silver
-    partitions their pickups fall in, and appended there: other partitions
-    are neither read nor written, and merging the same files again inserts
-    nothing.  ``table_name`` names another silver table than the lake's.
+    rows in their months and range of pickup times, and appended there: other
+    partitions are neither read nor written, and merging the same files again
+    inserts nothing.  A batch counted at :data:`BROADCAST_ROWS` or fewer is
+    broadcast, so silver is not shuffled for it.  ``table_name`` names another
+    silver table than the lake's.
     """
     name = table_name or lake.silver(fleet)
-    months = _pickup_months(incoming, fleet, served)
+    passing = apply_rules(typed_trips(incoming, fleet), cleaning_rules(fleet, served))
+    pickup = F.col(fleet.pickup)
+    extent = passing.groupBy(*MONTH_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(pickup).alias("first"), F.max(pickup).alias("last")
+    )
+    months = extent.collect()  # one row per pickup month
     if not months:
         return 0
-    touched = F.lit(False)
-    for y, m in months:
-        touched = touched | ((F.col(TRIP_YEAR_COL) == y) & (F.col(TRIP_MONTH_COL) == m))
-    existing = spark.table(name).filter(touched).select(*silver_columns(fleet))
+    first, last = min(r["first"] for r in months), max(r["last"] for r in months)
+    in_reach = (pickup >= F.lit(first.isoformat()).cast("timestamp_ntz")) & (pickup <= F.lit(last.isoformat()).cast("timestamp_ntz"))
+    existing = spark.table(name).filter(_in_months((r[TRIP_YEAR_COL], r[TRIP_MONTH_COL]) for r in months) & in_reach)
+    small = sum(r["rows"] for r in months) <= BROADCAST_ROWS
     inserted = Observation("silver_merge")
-    fresh = insert_absent(silver_frame(incoming, fleet, served), existing).observe(inserted, F.count(F.lit(1)).alias("rows"))
-    append_rows(fresh, name)
+    fresh = insert_absent(silver_frame(incoming, fleet, served), existing.select(*silver_columns(fleet)), small=small)
+    append_rows(fresh.observe(inserted, F.count(F.lit(1)).alias("rows")), name)
     return int(inserted.get["rows"])
 
 
@@ -236,6 +268,41 @@ def upsert_trip_updates(
     return read_table(spark, table_name, trip_cols)
 
 
+def monthly_figures(silver: DataFrame, suffix: str) -> DataFrame:
+    """Trips and unrounded mean total per pickup month, in columns ``trips_<suffix>`` and ``mean_<suffix>``."""
+    return silver.groupBy(*MONTH_KEYS).agg(
+        F.count(F.lit(1)).alias(f"trips_{suffix}"), F.avg("total_amount").alias(f"mean_{suffix}")
+    )
+
+
+def restate_gold(
+    spark: SparkSession,
+    records_table: str,
+    updates: DataFrame,
+    lake: Lake = DEFAULT_LAKE,
+    fleet: Fleet = YELLOW,
+    served: PeriodRange = SERVING_RANGE,
+) -> DataFrame:
+    """Carry corrections through the trip records, silver and gold; returns how each month changed.
+
+    A correction keeps its trip's pickup time, so only the silver months the
+    corrections fall in are rebuilt from the corrected records.  One row per
+    pickup month with silver rows before or after: trips (0 if none) and
+    unrounded mean total (NULL if none).  A run that broke off is completed by
+    the next, and applying the same corrections again changes nothing.
+    """
+    figures = monthly_figures(spark.table(lake.silver(fleet)), "before")
+    # One row per month, taken before silver is replaced.
+    before = spark.createDataFrame(figures.collect(), figures.schema)
+    upsert_trip_updates(spark, records_table, updates)
+    touched = _pickup_months(updates, fleet, served)
+    _rebuild_silver_months(spark, spark.table(records_table).filter(_in_months(touched)), touched, lake, fleet, served)
+    build_gold(spark, lake, fleet)
+    after = monthly_figures(spark.table(lake.silver(fleet)), "after")
+    trips = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("trips_before", "trips_after")]
+    return before.join(after, list(MONTH_KEYS), "full").select(*MONTH_KEYS, *trips, "mean_before", "mean_after")
+
+
 def trip_history(records: DataFrame, updates: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
     """Every version of each trip with the interval it holds in: from ``valid_from`` up to but excluding ``valid_to``.
 

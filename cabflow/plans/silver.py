@@ -6,8 +6,9 @@ column (a pickup zone, a file) become one row.  The rules are written after
 the deduplication; each depends only on the deduplicated columns, so in
 :func:`silver_frame`, which the writing build uses too, Catalyst evaluates
 them before the shuffle and pushes their comparisons to the Parquet scan.  The
-deduplication, a hash aggregate with a map-side partial step, is the one
-full-width shuffle of the layer.
+deduplication is a hash aggregate with a map-side partial step.  The writing
+build then gathers the clean rows by month, so that a month is stored in a few
+files of even size instead of one from every task.
 """
 
 from __future__ import annotations
@@ -142,7 +143,9 @@ def build_silver(
     name = table_name or lake.silver(fleet)
     bronze = source if source is not None else spark.table(lake.bronze(fleet))
     after = Observation("silver_out")
-    frame = silver_frame(bronze, fleet, months, after=after)
+    # Each month goes to few tasks, a large one to several: files of even size.
+    by_month = silver_frame(bronze, fleet, months).hint("rebalance", *[F.col(c) for c in SILVER_PARTITIONS])
+    frame = by_month.observe(after, F.count(F.lit(1)).alias("rows"))
     overwrite_table(frame, name, SILVER_PARTITIONS, path, lake.table_format)
     build = SilverBuild(name, read_silver(spark, name, fleet), bronze.count(), int(after.get["rows"]))
     if log.isEnabledFor(logging.INFO):

@@ -8,13 +8,27 @@ layouts are reconciled afterwards, by name.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from cabflow.config import DRIFTED_NAMES, FILE_MONTH_COL, FILE_YEAR_COL, YELLOW, Fleet, required_landing_columns
+from cabflow.config import (
+    BRONZE_MONTH_COL,
+    BRONZE_YEAR_COL,
+    DRIFTED_NAMES,
+    FILE_MONTH_COL,
+    FILE_YEAR_COL,
+    SOURCE_FILE_COL,
+    YELLOW,
+    Fleet,
+    PeriodRange,
+    required_landing_columns,
+)
+from cabflow.sources.manifest import list_landing, visible_files
+from cabflow.sources.transfer import arrow_uri, qualified_location
 
 
 class PeriodNotDeliveredError(LookupError):
@@ -40,6 +54,55 @@ def scan_period_files(spark: SparkSession, landing_root: str, dataset: str, year
     return spark.read.parquet(path)
 
 
+def _with_layouts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add to each file its column names and types, read from the Parquet footer."""
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for batch in batches:
+        layouts = []
+        for uri in batch["uri"]:
+            fs, path = pafs.FileSystem.from_uri(arrow_uri(uri))
+            layouts.append(str(pq.read_schema(path, filesystem=fs).remove_metadata()))
+        yield batch.assign(layout=layouts)
+
+
+def _folder_period(path: Column) -> list[Column]:
+    """Year and month of the landing folder in a file's path."""
+    names = {"year": BRONZE_YEAR_COL, "month": BRONZE_MONTH_COL}
+    return [F.regexp_extract(path, rf".*/{part}=(\d+)/", 1).cast("int").alias(name) for part, name in names.items()]
+
+
+def landed_layouts(
+    spark: SparkSession, landing_root: str, months: PeriodRange, fleet: Fleet = YELLOW, prefix: str = "landing"
+) -> dict[str, DataFrame]:
+    """The landed files of ``months``, one DataFrame for all files of equal columns and types.
+
+    Rows are tagged with their file's full path and their folder's month.
+    Hidden, temporary and marker files are left out.  Raises
+    :class:`PeriodNotDeliveredError` when a month has no file.  Footers are
+    read on the executors; the driver sees one row per file.
+    """
+    folder = f"{qualified_location(spark, landing_root).rstrip('/')}/{prefix}/{fleet.dataset}"
+    uri = F.concat(F.lit(f"{folder}/"), F.col("path")).alias("uri")
+    files = visible_files(list_landing(spark, folder)).select(uri, *_folder_period(F.concat(F.lit("/"), F.col("path"))))
+    wanted = {(p.year, p.month) for p in months.periods()}
+    found = [r for r in files.collect() if (r[BRONZE_YEAR_COL], r[BRONZE_MONTH_COL]) in wanted]
+    absent = wanted - {(r[BRONZE_YEAR_COL], r[BRONZE_MONTH_COL]) for r in found}
+    if absent:
+        names = ", ".join(f"{y:04d}-{m:02d}" for y, m in sorted(absent))
+        raise PeriodNotDeliveredError(f"no landed file of {fleet.dataset} for {names}")
+    uris = spark.createDataFrame([(r["uri"],) for r in found], "uri string")
+    groups: dict[str, list[str]] = {}
+    for r in sorted(uris.mapInPandas(_with_layouts, "uri string, layout string").collect()):
+        groups.setdefault(r["layout"], []).append(r["uri"])
+    path = F.col("_metadata.file_path")
+    return {
+        f"{same[0]} and {len(same) - 1} more": spark.read.parquet(*same).select("*", path.alias(SOURCE_FILE_COL), *_folder_period(path))
+        for same in groups.values()
+    }
+
+
 def scan_period(
     layouts: Mapping[str, DataFrame],
     year: int,

@@ -32,16 +32,24 @@ def source_manifest(
     fleet: Fleet = YELLOW,
     months: PeriodRange = SERVING_RANGE,
     landing_prefix: str = "landing",
+    published: DataFrame | None = None,
 ) -> DataFrame:
     """One row per expected file: period, ``file_name`` and ``landing_path``.
 
     ``landing_path`` is ``<prefix>/<dataset>/year=YYYY/month=MM/<file_name>``,
-    relative to the landing root.
+    relative to the landing root.  A month is one file unless ``published``,
+    the source's catalogue with ``dataset``, ``file_year`` and ``file_month``,
+    lists several or names it otherwise.
     """
     y, m = F.col("file_year"), F.col("file_month")
     file_name = F.format_string(f"{fleet.dataset}_%04d-%02d.parquet", y, m)
     path = F.format_string(f"{landing_prefix}/{fleet.dataset}/year=%04d/month=%02d/%s", y, m, file_name)
     periods = spark.createDataFrame([(p.year, p.month) for p in months.periods()], "file_year int, file_month int")
+    if published is not None:
+        listed = published.filter(F.col("dataset") == fleet.dataset).select("file_year", "file_month", F.col("file_name").alias("listed"))
+        periods = periods.join(listed, ["file_year", "file_month"], "left")
+        file_name = F.coalesce("listed", file_name)
+        path = F.format_string(f"{landing_prefix}/{fleet.dataset}/year=%04d/month=%02d/%s", y, m, file_name)
     return periods.select(
         F.lit(fleet.dataset).alias("dataset"), y, m, file_name.alias("file_name"), path.alias("landing_path")
     )

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.sources.manifest import COPIED
@@ -30,7 +30,18 @@ ATTEMPTS = 3
 COPY_RESULT_SCHEMA = "file_name string, landing_path string, copied_bytes bigint, error string"
 
 
-def _arrow_uri(uri: str) -> str:
+def qualified_location(spark: SparkSession, path: str) -> str:
+    """``path`` as a full address on the filesystem that Spark reads it from.
+
+    Without a scheme, ``/lake`` means the cluster's default filesystem to Spark
+    but the machine's own disk to other libraries.
+    """
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(location).toUri().toString()
+
+
+def arrow_uri(uri: str) -> str:
     """The same location in the spelling ``pyarrow.fs`` understands (Hadoop writes ``s3a://``)."""
     for hadoop in ("s3a://", "s3n://"):
         if uri.startswith(hadoop):
@@ -45,14 +56,14 @@ def _open_source(uri: str):
 
     if uri.startswith(("http://", "https://")):
         return urllib.request.urlopen(uri, timeout=TIMEOUT_SECONDS)
-    fs, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
+    fs, path = pafs.FileSystem.from_uri(arrow_uri(uri))
     return fs.open_input_stream(path)
 
 
 def _copy_one(source_uri: str, target_uri: str, expected: int | None) -> int:
     import pyarrow.fs as pafs
 
-    fs, target = pafs.FileSystem.from_uri(_arrow_uri(target_uri))
+    fs, target = pafs.FileSystem.from_uri(arrow_uri(target_uri))
     folder, _, name = target.rpartition("/")
     fs.create_dir(folder, recursive=True)
     # One hidden name per attempt: a retried or speculative attempt never writes into another's copy.
@@ -99,10 +110,11 @@ def copy_files(plan: DataFrame, landing_root: str) -> DataFrame:
 
     Returns one row per attempted file with the bytes copied or the error.
     The plan has one row per file, so counting its copies is a metadata-sized
-    action; the copies are then spread one file per task.
+    action; a range of one file name per partition then gives each task one file.
     """
     todo = plan.filter(F.col("status") == COPIED).select("file_name", "source_uri", "landing_path", "source_length")
     n = todo.count()
     if n == 0:
         return plan.sparkSession.createDataFrame([], COPY_RESULT_SCHEMA)
-    return todo.repartition(n, "file_name").mapInPandas(partial(_copy_batches, landing_root=landing_root), COPY_RESULT_SCHEMA)
+    copy = partial(_copy_batches, landing_root=qualified_location(plan.sparkSession, landing_root))
+    return todo.repartitionByRange(n, "file_name").mapInPandas(copy, COPY_RESULT_SCHEMA)

@@ -37,7 +37,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -62,8 +63,9 @@ STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB for stateful queries started from now on.
+@contextmanager
+def use_rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Keep streaming state in RocksDB for the stateful queries started inside the block.
 
     The default provider holds all state on the executors' heap; RocksDB keeps
     it off-heap, backed by local disk and checkpointed incrementally.  A
@@ -73,8 +75,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     query first starts.
     """
     current = spark.conf.get(STATE_PROVIDER_KEY, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    if current is not None and not current.endswith("HDFSBackedStateStoreProvider"):
+        yield
+        return
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if current is None:
+            spark.conf.unset(STATE_PROVIDER_KEY)
+        else:
+            spark.conf.set(STATE_PROVIDER_KEY, current)
 
 
 def stream_checkpoint(spark: SparkSession, query_name: str, *scope: str) -> str:
@@ -281,7 +292,6 @@ def start_question(
         answer = hourly_mean_passengers(rows, period)
     else:
         raise ValueError(f"unknown question {question!r}")
-    use_rocksdb_state(spark)
     ensure_namespace(spark, table_name.split(".")[0])
     checkpoint = stream_checkpoint(spark, query_name or question, source_id, stream_owner(spark, silver_table), table_name)
     writer = (
@@ -289,7 +299,10 @@ def start_question(
         .foreachBatch(_replace_answer(table_name, lake.table_format))
         .option("checkpointLocation", checkpoint)
     )
-    return _run(_trigger(writer, available_now).start(), wait and available_now, spark, table_name)
+    # A started query keeps the settings its session had at that moment.
+    with use_rocksdb_state(spark):
+        query = _trigger(writer, available_now).start()
+    return _run(query, wait and available_now, spark, table_name)
 
 
 def answer_table(spark: SparkSession, name: str, keys: list[str]) -> DataFrame:

@@ -64,6 +64,7 @@ CASES = {
     ),
     "borough_flows": (questions.borough_flows, questions.BOROUGH_FLOWS_SQL),
     "backfill_periods": (maintenance.backfill_periods, maintenance.BACKFILL_PERIODS_SQL),
+    "restate_gold": (maintenance.restate_gold, maintenance.RESTATE_GOLD_SQL),
     "trip_history": (maintenance.trip_history, maintenance.TRIP_HISTORY_SQL),
     "build_green_silver": (layers.build_green_silver, layers.BUILD_GREEN_SILVER_SQL),
     "monthly_mean_total_all_fleets": (

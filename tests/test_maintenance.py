@@ -256,3 +256,19 @@ def test_history_as_of_now_equals_the_corrected_trips(spark, sf001):
     now = plans.trips_as_of(history, datetime(2030, 1, 1)).select(*corrected.columns)
     assert now.exceptAll(corrected).isEmpty() and corrected.exceptAll(now).isEmpty()
     assert plans.trips_as_of(history, datetime(2000, 1, 1)).filter("update_id is not null").isEmpty()
+
+
+def test_silver_months_are_stored_in_few_files(spark, sf001):
+    layers.build_silver(spark, sf001)
+    assert len(spark.table(DEFAULT_LAKE.silver()).inputFiles()) == 5
+
+
+def test_restating_again_changes_no_figure(spark, sf001):
+    first = maintenance.restate_gold(spark, sf001).collect()
+    updates = deliveries.inputs.table(spark, sf001, "trip_updates")
+    again = plans.restate_gold(spark, maintenance.TRIP_RECORDS_TABLE, updates).collect()
+    after = {(r.trip_year, r.trip_month): (r.trips_after, round(r.mean_after, 6)) for r in first}
+    assert {(r.trip_year, r.trip_month): (r.trips_before, round(r.mean_before, 6)) for r in again} == after
+    assert {(r.trip_year, r.trip_month): (r.trips_after, round(r.mean_after, 6)) for r in again} == after
+    gold = spark.table(DEFAULT_LAKE.gold("monthly_mean_total"))
+    assert {(r.trip_year, r.trip_month): r.qtd_corridas for r in gold.collect()} == {k: v[0] for k, v in after.items()}

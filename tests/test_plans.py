@@ -7,6 +7,7 @@ import io
 
 from cabflow.config import DEFAULT_LAKE, QUESTION_MONTH
 from cabflow.jobs import deliveries, layers, questions
+from cabflow.operators.merge import insert_absent
 from cabflow.plans import gold
 
 
@@ -75,3 +76,12 @@ def test_gold_check_needs_no_data(spark, sf001):
 def test_may_reaches_the_scan_as_a_pickup_range(spark, sf001):
     plan = _plan(questions.hourly_mean_passengers(spark, sf001))
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2023-05-01T00:00)" in plan
+
+
+def test_small_batch_is_sent_to_silver(spark, sf001):
+    silver = deliveries.clean_trips(spark, sf001)
+    tree = _plan(insert_absent(silver.limit(10), layers.build_silver(spark, sf001), small=True)).split("\n\n")[0]
+    # Silver, the side that is scanned for the batch, meets it without a shuffle or sort of its own.
+    semi = tree[tree.index("LeftSemi") :]
+    scan = semi[: semi.index("Scan parquet")]
+    assert "BroadcastHashJoin LeftSemi" in tree and "Exchange" not in scan

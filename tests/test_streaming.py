@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from edge_rows import YELLOW_SCHEMA, yellow_row
+from pyspark.sql import functions as F
+
 from cabflow.config import Lake
 from cabflow.operators.projections import normalize_types, rename_drifted_columns
 from cabflow.plans.bronze import bronze_frame, read_bronze
@@ -116,3 +119,16 @@ def test_stream_jobs_return_to_an_earlier_source(spark, sf001, odd):
     streams.stream_bronze_to_silver(spark, odd)
     back = streams.stream_bronze_to_silver(spark, sf001)
     assert _same_rows(back, deliveries.clean_trips(spark, sf001))
+
+
+def test_restarted_bronze_stream_shows_a_new_column(spark, fresh_dir):
+    lake, feed = Lake(bronze_db="stream_new_column"), fresh_dir / "feed"
+    # Made-up trips.
+    january = spark.createDataFrame([yellow_row(1, 1.0, 10.0, "2023-01-10 08:00:00", "2023-01-10 08:05:00")], YELLOW_SCHEMA)
+    january.coalesce(1).write.parquet(str(feed))
+    layers.start_landing_to_bronze(spark, {"feed": layers.file_stream(spark, str(feed))}, lake.bronze(), str(feed), lake)
+    wider = january.withColumn("surge", F.lit(1.5))
+    wider.coalesce(1).write.mode("append").parquet(str(feed))
+    stream = spark.readStream.schema(wider.schema).parquet(str(feed))
+    layers.start_landing_to_bronze(spark, {"feed": stream}, lake.bronze(), str(feed), lake)
+    assert sorted((r.surge for r in spark.table(lake.bronze()).collect()), key=str) == [1.5, None]
