@@ -35,8 +35,11 @@ NEAR, FAR = 1.0, 0.3
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 # Elements whose text is never shown as text, or belongs to a form.
-SKIPPED = {"script", "style", "head", "noscript", "template", "svg", "iframe", "object", "form", "select", "button", "textarea"}
-RAW = {"script", "style", "textarea"}
+SKIPPED = {"noscript", "template", "svg", "iframe", "object", "form", "select", "button"}
+# The same, and what looks like a tag in here is none.  A title left open ends with the head.
+RAW = {tag: re.compile(rf"</(?:{ends})(?=[\s/>])", re.I) for tag, ends in {"script": "script", "style": "style", "textarea": "textarea", "title": "title|head"}.items()}
+# One of these cannot lie in another: where the next one begins, the open one was never closed.
+ALONE = {"form", "select", "button"}
 # Elements that do not end a block.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
@@ -70,17 +73,22 @@ def _mark(tag: str, attributes: str, inside: int) -> int:
 
 
 def blocks(page: str) -> list[tuple[str, int, int, str, float]]:
-    """``(text, mark, parent element, tag, share of link text)`` of each block, in page order."""
+    """``(text, mark, parent element, tag, share of link text)`` of each block, in page order.
+
+    The blocks of a skipped element go when its own end tag comes.  One that is
+    never closed ends with its parent and hides only the text directly in it.
+    """
     found: list[tuple[str, int, int, str, float]] = []
-    stack = [("", 0, 0)]  # tag, mark, element number
+    stack = [("", 0, 0, 0, False)]  # tag, mark, element number, blocks before it, whether it began in a link
     text: list[str] = []
-    number, at, linked, in_link, skipping = 0, 0, 0, False, ""
+    number, at, linked, in_link = 0, 0, 0, False
+    endless: set[str] = set()  # raw elements without an end tag in the rest of the page
 
     def close() -> None:
         nonlocal linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            tag, mark, _ = stack[-1]
+            tag, mark = stack[-1][:2]
             parent = stack[-2][2] if len(stack) > 1 else 0
             found.append((words, mark, parent, tag, min(1.0, linked / len(words))))
         text.clear()
@@ -90,44 +98,47 @@ def blocks(page: str) -> list[tuple[str, int, int, str, float]]:
     while match := TAG.search(page, position):
         part = page[at : match.start()]
         position = at = match.end()
-        if part and not skipping:
+        if part:
             text.append(part)
             linked += len(part) * in_link
         if match[2] is None:
             continue
         closing, tag, attributes = match[1], match[2].lower(), match[3]
-        if skipping:
-            if closing and tag == skipping:
-                skipping = ""
-            continue
-        if tag in SKIPPED and not closing:
-            close()
-            if not attributes.endswith("/"):
-                skipping = tag
-                if tag in RAW:  # what looks like a tag in here is none
-                    end = re.compile(f"</{tag}", re.I).search(page, position)
-                    position = at = end.start() if end else len(page)
-            continue
         if tag in INLINE:
             in_link = not closing if tag == "a" else in_link
             if tag == "br":
                 text.append(" ")
             continue
         close()
-        if closing:
+        if tag == "head":  # its end tag may be left out, and text outside its elements belongs to the body
+            continue
+        if tag in RAW:
+            if not closing and not attributes.endswith("/"):
+                end = None if tag in endless else RAW[tag].search(page, position)
+                if end:
+                    position = at = end.start()
+                else:  # a script runs to the end of the page, a text field or title to the next tag
+                    endless.add(tag)
+                    following = page.find("<", position) if tag in ("textarea", "title") else -1
+                    position = at = following if following >= 0 else len(page)
+        elif closing:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
+                    if tag in SKIPPED:
+                        del found[stack[depth][3] :]
+                        in_link = stack[depth][4]
                     del stack[depth:]
                     break
-        elif tag not in VOID:
-            if tag in SELF_CLOSING and stack[-1][0] == tag:
+        elif tag not in VOID and not (tag in SKIPPED and attributes.endswith("/")):
+            if (tag in SELF_CLOSING and stack[-1][0] == tag) or (tag == "form" and stack[-1][0] == "p"):
                 stack.pop()
+            if tag in ALONE:
+                stack = [("", *element[1:]) if element[0] == tag else element for element in stack]
             number += 1
-            stack.append((tag, _mark(tag, attributes, stack[-1][1]), number))
-    if not skipping:
-        text.append(page[at:])
+            stack.append((tag, _mark(tag, attributes, stack[-1][1]), number, len(found), in_link))
+    text.append(page[at:])
     close()
-    return found
+    return [block for block in found if block[3] not in SKIPPED and block[3] != "option"]
 
 
 def features(found: list[tuple[str, int, int, str, float]], marked: bool = True) -> np.ndarray:

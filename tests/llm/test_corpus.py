@@ -171,6 +171,29 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text.extract(None, weight) == main_text.extract("", weight) == ""
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<head><title>x</title><meta name='a'><body>",  # no </head>
+        "<head><title>x<body>",
+        "<head><script>for (i = 0; i<n; i++) {} // don't</script></head><body>",
+        "<head><noscript><style>p{}</style><body>",
+        "<body><noscript><script>i<n; don't</script></noscript>",
+        "<body><form action='/find'>Find <input name='q'>",
+        "<body><div><form>Find <input name='q'></div>",
+        "<body><div><button>Send</div>",
+        "<body><div><select><option>One<option>Two</div>",
+        "<body><div><iframe src='/x'></div>",
+        "<body><textarea>",
+        "<body><form><p>Find</p><form><p>Find</p></form>",
+    ],
+)
+def test_main_text_survives_elements_left_open(before):
+    """Made-up pages with broken markup before their article."""
+    page = f"<html>{before}<article><h1>It's a title</h1><p>The first paragraph isn't lost.</p></article></body></html>"
+    assert main_text.extract(page, main_text.fit([])) == "It's a title\nThe first paragraph isn't lost."
+
+
 def test_minimum_cut_keeps_a_weak_block_between_strong_ones():
     chain = {(0, 1): 1.0, (1, 2): 1.0}
     assert main_text.minimum_cut(np.array([5.0, -0.5, 5.0]), chain).tolist() == [True, True, True]
