@@ -17,10 +17,15 @@ from cabflow.llm.common import saved, text_chunks, with_texts
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without letters."""
+    """Drop documents whose language cannot be told: those without letters.
+
+    Where no document has a language to learn from, those with letters stay too.
+    """
     shared = spark.sparkContext.broadcast(language_id.train(docs))
 
     def keep(texts: list[str | None]) -> np.ndarray:
+        if not shared.value.languages:
+            return np.array([language_id.LETTER.search(text or "") is not None for text in texts], dtype=bool)
         names = [name for _, part in text_chunks(texts) for name in shared.value.predict(part)[0]]
         return np.array([name != language_id.UNKNOWN for name in names], dtype=bool)
 

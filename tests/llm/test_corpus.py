@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cabflow.llm import (
     bpe, common, embedding_join, exact_dedup, language_id, main_text, packing, personal_data, quality, shingle_join, toxicity,
 )
@@ -138,6 +139,12 @@ def test_language_network_learns_and_rejects_texts_without_letters(spark, docs,
     assert language_id.train(nothing).predict(["text"]) == (["und"], [0.0])
 
 
+def test_documents_without_language_labels_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "").collect()
+    assert {r.doc_id for r in kept} == TEXTS.keys() - {5, 6, 7}
+
+
 def test_toxic_stems_are_learned(docs, nothing):
     clean = [f"plain words number {i} here" for i in range(60)]
     toxic = [f"plain words you grumblo{i} here" for i in range(60)]  # a made-up insult in many forms
