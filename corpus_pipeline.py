@@ -38,9 +38,18 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = shingle_join.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Ids may be used for several texts, so rows are told apart by id and text.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = shingle_join.near_duplicates(docs.select(row.alias("row"), "text"), id_col="row")
+    linked = saved(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("row"), "component_id").distinct())
+    members = linked.unionByName(linked.select(F.col("component_id").alias("row"), "component_id").distinct())
+    ranked = docs.select(row.alias("row"), "doc_id").join(members, "row")
+    first = ranked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    dropped = members.select("row").join(first.select("first.row"), "row", "left_anti")
+    return docs.withColumn("_row", row).join(dropped.withColumnRenamed("row", "_row"), "_row", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,6 +62,14 @@ def test_near_duplicates_equal_brute_force(docs, nothing):
     assert shingle_join.near_duplicates(nothing).isEmpty()
 
 
+def test_near_copies_leave_by_row_where_ids_are_reused(spark):
+    other = " ".join(f"other{i}" for i in range(120))
+    rows = [(1, PROSE), (2, PROSE + " end"), (2, other), (3, other + " end"), (4, "one"), (4, "two"), (5, PROSE + " a"), (5, PROSE + " b"), (None, "three")]
+    table = spark.createDataFrame([(i, t, "xx", 0.0) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.distinct_contents(spark, table, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, PROSE), (2, other), (4, "one"), (4, "two"), (None, "three")}
+
+
 def test_exact_groups_equal_brute_force(docs, nothing):
     groups = defaultdict(list)
     for i, text in TEXTS.items():
