@@ -2,14 +2,18 @@
 
 The patterns find e-mail addresses, IP addresses, card numbers and telephone
 numbers.  A conditional random field then labels the text's suspicious tokens:
-those with a digit or an at sign, and words that repeat an address's name.
-Neighbouring tokens are tied in a chain, and a token is also tied to the next one
-in the text that is the same or similar, however far away.  Loopy message passing
-settles all labels of a document together, so a number that is recognised in one
-place is recognised where it is written in another way or without its context.
-
-The field is trained here on a bounded sample, with what the patterns find as
-labels, by pseudo-likelihood.  Its spans are added to those of the patterns and
+those with a digit or an at sign, and words that repeat an address's name (unless
+it has only letters: ``support`` or ``press`` is an ordinary word elsewhere).
+Neighbouring tokens are tied in a chain.  Tokens that are the same or similar are
+also tied, however far apart: each to the first of them that a pattern found, else
+to the first.  Numbers are compared by their digits, over neighbouring tokens, from
+the end.  Loopy
+message passing settles all labels of a document together, so a number that is
+recognised in one place is recognised where it is written in another way or without
+its context.
+
+The field is trained here on a bounded sample, with what the patterns find and its
+repeats as labels, by pseudo-likelihood.  Its spans are added to those of the patterns and
 never overlap them.  Spans count characters, and their end is exclusive.  A null or
 empty text has none.
 """
@@ -18,8 +22,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,6 +39,10 @@ SAMPLE = 3_000
 #: Rounds of message passing, and the probability from which a token gets a label.
 ROUNDS = 6
 CERTAIN = 0.9
+#: Log potential of equal labels for repeats, where the sample has none to learn it from, and of what a pattern found.
+ALIKE, FOUND = 8.0, 1e6
+#: Digits from the end that make two numbers the same.
+SAME_DIGITS = 7
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -106,18 +116,56 @@ def _shape(token: str) -> tuple:
 
 def _likeness(token: str) -> str:
     """What similar tokens have in common: the digits of a number, the name of an address, else the token itself."""
-    digits = "".join(c for c in token if "0" <= c <= "9")
+    digits = _digits(token)
     return digits if len(digits) > 5 and len(digits) * 2 > len(token) else token.partition("@")[0].lower()
 
 
+def _digits(token: str) -> str:
+    return "".join(c for c in token if "0" <= c <= "9")
+
+
+def _number_ties(runs: list[list[tuple[int, str]]]) -> Iterator[tuple[int, int]]:
+    """Ties of each number to the first that is equal, or equal at the end; a run holds ``(token, digits)``."""
+    firsts: dict[str, list] = {}
+    for run in runs:
+        number = "".join(digits for _, digits in run)
+        if len(number) < SAME_DIGITS:
+            continue
+        heads = firsts.setdefault(number[-SAME_DIGITS:], [])
+        for other, before in heads:
+            size = min(len(number), len(other))
+            if number[-size:] == other[-size:]:
+                a, b = _ending(before, size), _ending(run, size)
+                yield from ((a[min(k, len(a) - 1)], b[min(k, len(b) - 1)]) for k in range(max(len(a), len(b))))
+                break
+        else:
+            heads.append((number, run))
+
+
+def _ending(run: list[tuple[int, str]], size: int) -> list[int]:
+    """The tokens that hold the run's last ``size`` digits, from the end."""
+    tokens = []
+    for token, digits in reversed(run):
+        if size <= 0:
+            break
+        tokens.append(token)
+        size -= len(digits)
+    return tokens
+
+
 def tokens_of(texts: list[str], spans: list[list[Span]]) -> Tokens:
     rows, shapes, chain, skip = [], [], [], []
     for number, (text, found) in enumerate(zip(texts, spans, strict=True)):
         if not SUSPICIOUS.search(text):
             continue
         names = {text[s:e].partition("@")[0].lower() for kind, s, e in found if kind == 0}
-        names = {n for n in names if len(n) > 4}
-        last: dict[str, int] = {}
+        names = {n for n in names if len(n) > 4 and not n.isalpha()}
+        alike: dict[str, list[int]] = {}
+        recognised: set[int] = set()
+        starts = sorted(s for _, s, _ in found)
+        ends = [0, *accumulate((e for _, e in sorted(span[1:] for span in found)), max)]  # the furthest end so far
+        runs: list[list[tuple[int, str]]] = []
+        open_run = False
         before = -9
         for m in TOKEN.finditer(text):
             if not SUSPICIOUS.search(m[0]) and not (names and m[0].strip(EDGE).lower() in names):
@@ -129,14 +177,27 @@ def tokens_of(texts: list[str], spans: list[list[Span]]) -> Tokens:
             here = len(rows)
             if m.start() - before <= 2:
                 chain.append((here - 1, here))
+            digits = _digits(token)
+            if digits and "@" not in token and not any(c.isalpha() for c in token):
+                if not open_run or m.start() - before > 2 or token[0] == "+":
+                    runs.append([])
+                runs[-1].append((here, digits))
+                open_run = m[0][-1] not in ".,;:!?"
+            else:
+                open_run = False
             likeness = _likeness(token)
             if len(likeness) > 4:
-                if likeness in last:
-                    skip.append((last[likeness], here))
-                last[likeness] = here
+                alike.setdefault(likeness, []).append(here)
+            if ends[bisect_left(starts, start + len(token))] > start:
+                recognised.add(here)
             before = m.end()
             rows.append((number, start, start + len(token)))
             shapes.append(_shape(token))
+        for same in alike.values():
+            hub = next((i for i in same if i in recognised), same[0])
+            skip += [(hub, i) for i in same if i != hub]
+        skip += _number_ties(sorted(runs, key=lambda run: all(i not in recognised for i, _ in run)))
+    skip = sorted({(min(pair), max(pair)) for pair in skip})
     table = np.array(rows, np.int64).reshape(-1, 3)
     pairs = [np.array(p, np.int64).reshape(-1, 2) for p in (chain, skip)]
     return Tokens(*table.T, np.array(shapes, np.float64).reshape(-1, len(_shape(""))), *pairs)
@@ -166,9 +227,10 @@ class SkipChainField:
     chain: np.ndarray
     skip: np.ndarray
 
-    def marginals(self, tokens: Tokens) -> np.ndarray:
-        """Probability of each label for each token, by loopy sum-product in parallel rounds."""
+    def marginals(self, tokens: Tokens, known: np.ndarray) -> np.ndarray:
+        """Probability of each label for each token, by loopy sum-product in parallel rounds; ``known`` has the patterns' labels."""
         own = tokens.shape @ self.shape
+        own[known > 0, known[known > 0]] += FOUND
         edges = np.concatenate((tokens.chain, tokens.skip))
         if not len(edges):
             return np.exp(_log_normal(own))
@@ -194,9 +256,11 @@ def fit(texts: list[str], steps: int = 300) -> SkipChainField:
     spans = [pattern_spans(t) for t in texts]
     tokens = tokens_of(texts, spans)
     labels = labels_of(tokens, spans)
+    for a, b in (*tokens.skip, *tokens.skip[:, ::-1]):  # the same number is the same thing without its context
+        labels[b] = labels[b] or labels[a]
     kinds, n = len(KINDS) + 1, len(labels)
     if not n:
-        return SkipChainField(np.eye(tokens.shape.shape[1], kinds) * [1, 0, 0, 0, 0], np.zeros((kinds, kinds)), np.eye(kinds))
+        return SkipChainField(np.eye(tokens.shape.shape[1], kinds) * [1, 0, 0, 0, 0], np.zeros((kinds, kinds)), ALIKE * np.eye(kinds))
     one_hot = np.eye(kinds)[labels]
     before, after, alike = np.zeros((n, kinds)), np.zeros((n, kinds)), np.zeros((n, kinds))
     before[tokens.chain[:, 1]] = one_hot[tokens.chain[:, 0]]
@@ -204,9 +268,11 @@ def fit(texts: list[str], steps: int = 300) -> SkipChainField:
     np.add.at(alike, tokens.skip[:, 0], one_hot[tokens.skip[:, 1]])
     np.add.at(alike, tokens.skip[:, 1], one_hot[tokens.skip[:, 0]])
     data = np.concatenate((tokens.shape, before, after, alike), 1)
-    weight, mean, square = (np.zeros((data.shape[1], kinds)) for _ in range(3))
+    prior, mean, square = (np.zeros((data.shape[1], kinds)) for _ in range(3))
+    prior[-kinds:] = ALIKE * np.eye(kinds)
+    weight = prior.copy()
     for step in range(1, steps + 1):
-        grad = data.T @ (np.exp(_log_normal(data @ weight)) - one_hot) / n + 1e-4 * weight
+        grad = data.T @ (np.exp(_log_normal(data @ weight)) - one_hot) / n + 1e-4 * (weight - prior)
         mean += 0.1 * (grad - mean)
         square += 0.01 * (grad * grad - square)
         weight -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -220,15 +286,18 @@ def find(texts: list[str], field: SkipChainField) -> list[tuple[list[Span], list
     tokens = tokens_of(texts, spans)
     added: list[list[Span]] = [[] for _ in texts]
     if len(tokens.text):
-        share = field.marginals(tokens)
+        known = labels_of(tokens, spans)
+        share = field.marginals(tokens, known)
         label = np.where(share.max(1) >= CERTAIN, share.argmax(1), 0)
-        label[labels_of(tokens, spans) > 0] = 0
+        label[known > 0] = 0
         follows = set(map(tuple, tokens.chain.tolist()))
         for i in np.flatnonzero(label):
-            here = added[tokens.text[i]]
+            here, text = added[tokens.text[i]], texts[tokens.text[i]]
             kind, start, end = int(label[i]) - 1, int(tokens.start[i]), int(tokens.end[i])
             if (i - 1, i) in follows and label[i - 1] == label[i]:
                 start = here.pop()[1]
+            if text[start - 1 : start] == "(" and ")" in text[start:end]:
+                start -= 1
             here.append((kind, start, end))
     return list(zip(spans, added, strict=True))
 

@@ -136,6 +136,25 @@ def test_pattern_spans_and_repeats(docs, nothing):
     assert personal_data.find_personal_data(nothing, personal_data.train(nothing)).isEmpty()
 
 
+def test_repeats_of_personal_data_are_found_in_other_forms():
+    # Made-up people and numbers.
+    sample = [f"Call +1 ({200 + i}) 555-{5000 + i} or write to some.one{i}@host.example.org, order {i} of 2024" for i in range(60)]
+    sample += [f"Part {300 + i}-556-{7000 + i}, lot {4000000000 + i}, shelf {400 + i} 557 {8000 + i}." for i in range(60)]
+    field = personal_data.fit(sample)
+
+    def added(text: str) -> list[str]:
+        return [text[s:e] for _, s, e in personal_data.find([text], field)[0][1]]
+
+    phone = "Call +1 (286) 555-5136."
+    for repeat in ("286-555-5136", "(286) 555-5136", "286 555 5136", "2865555136"):
+        assert added(f"{phone} {'More words. ' * 50} Again: {repeat}, room 12 of 340.") == [repeat]
+    assert added(f"{phone} Order 286-555-5137 of 12.") == []
+    for times in (1, 10, 40):
+        said = "Then jane.doe said so. " * times
+        assert added("Mail jane.doe@host.example.org. " + said) == added(said + "Mail jane.doe@host.example.org.") == ["jane.doe"] * times
+    assert added("Mail support@host.example.org. " + "Our support is open. " * 10) == []
+
+
 def test_language_network_learns_and_rejects_texts_without_letters(spark, docs, nothing):
     rng = np.random.default_rng(0)
     words = {"aa": ["the", "thing", "with"], "bb": ["der", "sch", "ung"]}  # made-up languages
