@@ -23,7 +23,21 @@ def saved(df: DataFrame) -> DataFrame:
     """
     path = f"{checkpoint_root(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    vars(written)["saved_in"] = path
+    return written
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the folder that :func:`saved` wrote for ``df``, once nothing reads it any more.
+
+    Frames that did not come from :func:`saved` have no such folder and are left alone.
+    """
+    path = vars(df).get("saved_in")
+    if path:
+        context = df.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:

@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import bpe, embedding_join, exact_dedup, language_id, main_text, packing, quality, shingle_join, toxicity
+from cabflow.llm import (
+    bpe,
+    centroids,
+    embedding_join,
+    exact_dedup,
+    infill,
+    language_id,
+    main_text,
+    packing,
+    quality,
+    shingle_join,
+    toxicity,
+    whole_packing,
+)
 from cabflow.llm import personal_data as person
 from cabflow.llm.common import crc_slot
 
@@ -74,3 +87,20 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many vectors each vector nearly equals, and the group it belongs to."""
     return embedding_join.near_duplicates(_table(spark, source_dir, "embeddings"))
+
+
+def fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of it and of the text restored from it."""
+    rows = infill.with_restored(infill.fill_in_middle(_table(spark, source_dir, "documents")))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding and how far its members lie from their centroid."""
+    return centroids.with_cluster_figures(*centroids.cluster_vectors(_table(spark, source_dir, "embeddings")))
+
+
+def pack_whole_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document lies in training sequences of 1,024 tokens, cut only if it is longer."""
+    return whole_packing.pack_whole(_table(spark, source_dir, "documents"), bpe.default_vocabulary("byte_bpe_50k.json"))
