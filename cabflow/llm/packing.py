@@ -67,7 +67,8 @@ class WordEncoder:
             known[""] = b""
         for word in set(words).difference(known):
             stem = word.rstrip(MARKS)
-            if stem.isalpha() and (stem != word or stem.isascii()):  # letters, then marks: encoded apart
+            # Letters, then marks: encoded apart.  Lower case turns some letters into a letter and an accent, which joins the mark.
+            if stem.lower().isalpha() and stem.isalpha() and (stem != word or stem.isascii()):
                 known[word] = self._ids(stem.lower() if stem.isascii() else stem) + self._ids(word[len(stem) :])
             else:
                 known[word] = self._ids(word)
