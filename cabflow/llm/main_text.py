@@ -33,7 +33,10 @@ SAMPLE = 1_500
 #: Capacity between neighbouring blocks, in log-odds: under one parent, and across parents.
 NEAR, FAR = 1.0, 0.3
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+# A quote opens a value only after an equals sign.  A tag that never ends runs to the end of the page, so each part of a page is read once.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)(>|\Z)""", re.S
+)
 # Elements whose text is never shown as text, or belongs to a form.
 SKIPPED = {"noscript", "template", "svg", "iframe", "object", "form", "select", "button"}
 # The same, and what looks like a tag in here is none.  A title left open ends with the head.
@@ -101,7 +104,7 @@ def blocks(page: str) -> list[tuple[str, int, int, str, float]]:
         if part:
             text.append(part)
             linked += len(part) * in_link
-        if match[2] is None:
+        if match[2] is None or not match[4]:
             continue
         closing, tag, attributes = match[1], match[2].lower(), match[3]
         if tag in INLINE:

@@ -209,8 +209,9 @@ def labels_of(tokens: Tokens, spans: list[list[Span]]) -> np.ndarray:
     bounds = np.searchsorted(tokens.text, np.arange(len(spans) + 1))
     for number in np.flatnonzero(np.diff(bounds)):
         part = slice(bounds[number], bounds[number + 1])
+        starts, ends = tokens.start[part], tokens.end[part]
         for kind, start, end in spans[number]:
-            labels[part][(tokens.start[part] < end) & (tokens.end[part] > start)] = kind + 1
+            labels[part][np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = kind + 1
     return labels
 
 
