@@ -3,8 +3,8 @@
 A text is the set of the n-grams inside its words (in lower case, with the word's
 start and end marked).  The ratio of an n-gram says how much likelier it is in
 toxic texts than in others.  Present n-grams carry their ratio as value, and a
-logistic regression learns how far to trust each.  Only the n-grams with the
-strongest evidence are kept, so nearly every word of a text costs one look-up.
+logistic regression learns how far to trust each.  Every n-gram that occurs often
+enough takes part.
 
 Null and empty texts get the score of a text without any known n-gram.  Without
 labelled rows of both classes every score is 0.
@@ -23,9 +23,14 @@ from pyspark.sql import functions as F
 from cabflow.llm.common import bounded_sample, map_texts
 
 SIZES = (3, 4, 5)
-#: Labelled texts to learn from at most, and n-grams kept.
+#: Labelled texts to learn from at most.
 SAMPLE = 3_000
-FEATURES = 2_000
+#: How strongly the learned weights are held small.
+HELD = 30.0
+#: One in so many labelled texts is kept from the fit, to turn its totals into probabilities.
+CALIBRATING = 4
+#: Every n-gram counts as if seen this many times more, alike in both classes, so that a rare one says little.
+ALIKE = 10
 #: An n-gram must occur in this many words of the texts to count as evidence.
 MIN_TEXTS = 4
 #: Words whose n-grams a process remembers.
@@ -39,33 +44,93 @@ def word_ngrams(word: str) -> list[str]:
 
 @dataclass
 class NgramClassifier:
-    """``weights`` holds, for each n-gram, its ratio times its learned weight."""
+    """``weights`` holds, for each n-gram in ``index``, its ratio times its learned weight."""
 
-    weights: dict[str, float] = field(default_factory=dict)
+    index: dict[str, int] = field(default_factory=dict)
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
     bias: float = -50.0
-    words: dict[str, tuple] = field(default_factory=dict)
+    words: dict[str, bytes] = field(default_factory=dict)
 
-    def _word(self, word: str) -> tuple:
+    def _word(self, word: str) -> bytes:
         if len(self.words) > CACHED:
             self.words.clear()
-        found = self.words[word] = tuple(g for g in word_ngrams(word) if g in self.weights)
+        found = self.words[word] = np.array([self.index[g] for g in word_ngrams(word) if g in self.index], np.int32).tobytes()
         return found
 
     def score(self, text: str) -> float:
-        words = set(text.lower().split())
         known = self.words.get
-        present: set[str] = set()
-        for word in words:
+        parts = []
+        for word in set(text.lower().split()):
             found = known(word)
-            if found is None:
-                found = self._word(word)
-            if found:
-                present.update(found)
-        total = self.bias + sum(map(self.weights.__getitem__, sorted(present)))
+            parts.append(self._word(word) if found is None else found)
+        present = np.zeros(len(self.weights), bool)
+        present[np.frombuffer(b"".join(parts), np.int32)] = True
+        total = self.bias + self.weights[present].sum()
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def fit(texts: list[str], labels: np.ndarray, rounds: int = 200) -> NgramClassifier:
+@dataclass
+class SparseRows:
+    """Rows of a matrix as the columns and values of their entries, one row after the other."""
+
+    column: np.ndarray
+    value: np.ndarray
+    size: np.ndarray
+    width: int
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        sums = np.concatenate(([0.0], np.cumsum(self.value * vector[self.column])))
+        ends = np.cumsum(self.size)
+        return sums[ends] - sums[ends - self.size]
+
+    def only(self, chosen: np.ndarray) -> SparseRows:
+        """The rows where ``chosen`` is true."""
+        entries = np.repeat(chosen, self.size)
+        return SparseRows(self.column[entries], self.value[entries], self.size[chosen], self.width)
+
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.column, self.value * np.repeat(vector, self.size), self.width)
+
+
+def logistic_weights(rows: SparseRows, labels: np.ndarray, held: float = HELD, steps: int = 30) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method with conjugate gradients; the last column is not held small.
+
+    Both classes count alike, however rare one is.
+    """
+    hold = np.full(rows.width, held)
+    hold[-1] = 1e-6
+    counted = np.where(labels > 0, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
+
+    def loss(weight: np.ndarray) -> float:
+        return (counted * np.logaddexp(0, rows.times(weight) * (1 - 2 * labels))).sum() + (hold * weight**2).sum() / 2
+
+    weight, current = np.zeros(rows.width), np.inf
+    for _ in range(steps):
+        share = 1 / (1 + np.exp(-np.clip(rows.times(weight), -50, 50)))
+        slope = rows.transposed_times(counted * (share - labels)) + hold * weight
+        curve = counted * share * (1 - share)
+        scale = 1 / (hold + np.bincount(rows.column, rows.value**2 * np.repeat(curve, rows.size), rows.width))
+        move, rest = np.zeros_like(weight), -slope
+        along = scale * rest
+        size = first = rest @ along
+        for _ in range(30):
+            if size <= 1e-2 * first:
+                break
+            bent = rows.transposed_times(curve * rows.times(along)) + hold * along
+            pace = size / (along @ bent)
+            move, rest = move + pace * along, rest - pace * bent
+            before, size = size, rest @ (scale * rest)
+            along = scale * rest + size / before * along
+        pace, before = 1.0, current
+        while (current := loss(weight + pace * move)) > before and pace > 1e-6:
+            pace /= 2
+        weight = weight + pace * move
+        if before - current < 1e-3 * current:
+            break
+    return weight
+
+
+def fit(texts: list[str], labels: np.ndarray) -> NgramClassifier:
     """Learn from texts and their labels (1 toxic, 0 not)."""
     positives = int(labels.sum())
     if not positives or positives == len(labels):
@@ -74,38 +139,37 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 200) -> NgramClassif
     words = (Counter(), Counter())
     for present, label in zip(sets, labels.tolist(), strict=True):
         words[label].update(present)
+    grams = {word: word_ngrams(word) for word in words[0].keys() | words[1].keys()}
     counts = (Counter(), Counter())
     for seen, found in zip(words, counts, strict=True):
-        found.update(chain.from_iterable(word_ngrams(w) for w, n in seen.items() if n == 1))
+        found.update(chain.from_iterable(grams[w] for w, n in seen.items() if n == 1))
         for word, n in seen.items():
-            for gram in word_ngrams(word) if n > 1 else ():
+            for gram in grams[word] if n > 1 else ():
                 found[gram] += n
     other_total, toxic_total = (found.total() for found in counts)
-    ratios, strength = {}, {}
-    for gram in counts[0] | counts[1]:
-        other, toxic = counts[0][gram], counts[1][gram]
-        if toxic + other >= MIN_TEXTS:
-            r = ratios[gram] = np.log((toxic + 0.5) / toxic_total) - np.log((other + 0.5) / other_total)
-            strength[gram] = abs(r) * np.sqrt(toxic if r > 0 else other * toxic_total / other_total)
-    kept = sorted(strength, key=lambda g: (-strength[g], g))[:FEATURES]
+    kept = sorted(gram for gram, n in (counts[0] + counts[1]).items() if n >= MIN_TEXTS)
     index = {g: i for i, g in enumerate(kept)}
-    held = {w: [index[g] for g in word_ngrams(w) if g in index] for w in words[0].keys() | words[1].keys()}
-    ratio = np.array([ratios[g] for g in kept])
-    values = np.zeros((len(texts), len(kept)), np.float32)
-    for row, present in zip(values, sets, strict=True):
-        row[[i for w in present for i in held[w]]] = 1
-    values *= ratio
-    scale = 1 / (1 + np.abs(values).sum(1).mean())
-    weight, bias = np.full(len(kept), scale, np.float32), 0.0
-    mean, square = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
-    for step in range(1, rounds + 1):
-        miss = 1 / (1 + np.exp(-np.clip(values @ weight + bias, -50, 50))) - labels
-        grad = np.append(values.T @ miss.astype(np.float32) / len(labels) + 1e-4 * weight, miss.mean())
-        mean += 0.1 * (grad - mean)
-        square += 0.01 * (grad * grad - square)
-        move = 0.03 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-        weight, bias = (weight - move[:-1]).astype(np.float32), bias - move[-1]
-    return NgramClassifier({g: float(w) for g, w in zip(kept, weight * ratio, strict=True)}, float(bias))
+    toxic, other = (np.array([found[g] for g in kept], np.float64) for found in counts[::-1])
+    more = ALIKE / (toxic_total + other_total)
+    ratio = np.append(np.log(toxic / toxic_total + more) - np.log(other / other_total + more), 1.0)
+    held = {w: np.array([index[g] for g in found if g in index], np.int32) for w, found in grams.items()}
+    one = np.array([len(kept)], np.int32)  # a column that every text has
+    columns = [np.unique(np.concatenate([*(held[w] for w in present), one])) for present in sets]
+    column = np.concatenate(columns)
+    rows = SparseRows(column, ratio[column], np.array([len(c) for c in columns]), len(kept) + 1)
+    labels = labels.astype(np.float64)
+    kept_back = np.zeros(len(labels), bool)
+    for label in (0, 1):
+        kept_back[np.flatnonzero(labels == label)[CALIBRATING - 1 :: CALIBRATING]] = True
+    weight = logistic_weights(rows.only(~kept_back), labels[~kept_back])
+    slope, shift = 1.0, 0.0
+    if len(set(labels[kept_back])) == 2:
+        totals = rows.only(kept_back).times(weight)
+        pairs = np.column_stack((totals, np.ones(len(totals))))
+        line = SparseRows(np.tile([0, 1], len(totals)), pairs.ravel(), np.full(len(totals), 2), 2)
+        slope, shift = logistic_weights(line, labels[kept_back], held=0.1)
+    weight = weight * ratio * slope
+    return NgramClassifier(index, weight[:-1], float(weight[-1] + shift))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> NgramClassifier:
