@@ -5,7 +5,8 @@ four bytes wide slide over each window, the strongest response of each filter is
 kept, and a linear layer turns these into a score for each language.  The text's
 answer is the average of its windows' probabilities, weighted by length.
 
-The network is trained here in numpy on a bounded sample of labelled texts.  A
+The network is trained here in numpy.  Every window of every labelled text may be drawn
+for that; the number drawn is bounded, and only they leave their tasks.  A
 filter over bytes is a sum of table look-ups, so whole texts are scored with two
 look-ups for each filter width.
 
@@ -15,22 +16,23 @@ text when there is nothing to learn from.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import bounded_sample, map_texts, text_chunks
+from cabflow.llm.common import map_texts, text_chunks
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Labelled texts to learn from, and windows taken from each.
-SAMPLE = 3_000
-WINDOWS_EACH = 3
+#: Labelled windows to learn from at most.
+SAMPLE = 9_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32  # A-Z count as a-z
@@ -131,19 +133,36 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> ByteNetwork:
-    """Fit the network on at most ``sample`` rows of ``labelled`` that have a language and a text."""
-    rows = labelled.select(id_col, lang_col, text_col).filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    data, labels = [np.zeros((0, WINDOW), np.uint8)], []
-    for _, lang, text in bounded_sample(rows, sample, id_col).collect():
-        if LETTER.search(text):
-            found = windows([text])[0]
-            taken = np.unique(np.linspace(0, len(found) - 1, WINDOWS_EACH).astype(int))
-            data.append(found[taken])
-            labels += [lang] * len(taken)
-    network = ByteNetwork(sorted(set(labels)))
-    if labels:
-        network.fit(np.concatenate(data), np.searchsorted(network.languages, labels))
+def labelled_windows(rows: DataFrame, share: float) -> DataFrame:
+    """``(draw, lang, data)`` of about this ``share`` of the windows with letters, drawn by a hash of what they hold and where."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 1000):
+                langs, texts = (batch.column(i).slice(lo, 1000).to_pylist() for i in (0, 1))
+                for start, part in text_chunks(texts):
+                    data, owner, _ = windows(part)
+                    mixed = (data.view(np.uint64) * np.arange(3, 2 * WINDOW // 8 + 3, 2, dtype=np.uint64)).sum(1, dtype=np.uint64)
+                    mixed = (mixed + np.arange(len(data), dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+                    draw = (mixed >> np.uint64(33)).astype(np.int64)
+                    chosen = [i for i in np.flatnonzero(draw < share * (1 << 31)) if LETTER.search(data[i].tobytes().decode(errors="ignore"))]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(draw[chosen]), pa.array([langs[start + owner[i]] for i in chosen], pa.string()), pa.array([data[i].tobytes() for i in chosen], pa.binary())],
+                        ["draw", "lang", "data"],
+                    )
+
+    return rows.mapInArrow(run, "draw bigint, lang string, data binary")
+
+
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> ByteNetwork:
+    """Fit the network on at most ``sample`` windows of the texts in ``labelled`` that have a language."""
+    rows = labelled.select(F.col(lang_col).cast("string"), F.col(text_col).cast("string")).filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+    total = rows.agg(F.sum(F.ceil(F.octet_length(text_col) / WINDOW))).first()[0] or 1
+    drawn = labelled_windows(rows, min(1.0, (1.2 * sample + 50) / total)).orderBy("draw", "lang", "data").limit(sample).collect()
+    network = ByteNetwork(sorted({r.lang for r in drawn}))
+    if drawn:
+        data = np.frombuffer(b"".join(r.data for r in drawn), np.uint8).reshape(-1, WINDOW)
+        network.fit(data, np.searchsorted(network.languages, [r.lang for r in drawn]))
     return network
 
 
