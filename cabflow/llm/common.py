@@ -59,7 +59,7 @@ def crc_slot(column: str, modulus: int) -> Column:
 
 
 def text_chunks(texts: Sequence[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Consecutive texts of about ``limit`` characters together, with the first one's position; null is empty."""
+    """Consecutive texts of at most about ``limit`` characters together, with the first one's position; null is empty."""
     start, size, part = 0, 0, []
     for i, text in enumerate(texts):
         text = text or ""
@@ -97,21 +97,17 @@ def map_texts(
     return df.select(*keep, F.col(column).cast("string").alias("_text")).mapInArrow(run, schema)
 
 
-def with_texts(df: DataFrame, column: str, change: Callable[[list[str | None]], list[str | None] | np.ndarray]) -> DataFrame:
-    """All columns of ``df`` with its texts replaced, or, if ``change`` returns booleans, only the rows it keeps."""
+def with_texts(df: DataFrame, column: str, change: Callable[[list[str | None]], list[str | None]]) -> DataFrame:
+    """All columns of ``df`` with its texts replaced."""
     at = df.columns.index(column)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000)
-                new = change(rows.column(at).to_pylist())
-                if isinstance(new, np.ndarray):
-                    yield rows.filter(pa.array(new))
-                else:
-                    columns = rows.columns
-                    columns[at] = pa.array(new, rows.schema.field(at).type)
-                    yield pa.RecordBatch.from_arrays(columns, schema=rows.schema)
+                columns = rows.columns
+                columns[at] = pa.array(change(rows.column(at).to_pylist()), rows.schema.field(at).type)
+                yield pa.RecordBatch.from_arrays(columns, schema=rows.schema)
 
     return df.mapInArrow(run, df.schema)
 

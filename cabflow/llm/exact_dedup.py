@@ -88,27 +88,28 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def build_directory(counts: dict[int, int], bits: int, capacity: int) -> list[int]:
+def build_directory(counts: dict[int, int], bits: int, capacity: int) -> np.ndarray:
     """Bucket of each of the ``2 ** bits`` hash prefixes.
 
-    ``counts`` has the entries by prefix.  Buckets are split until none holds
-    more than ``capacity`` entries or a bucket is a single prefix.
+    ``counts`` has the entries by prefix.  The directory doubles once for each
+    bit, and an overfull bucket is split in two with it, until none holds more than
+    ``capacity`` entries or a bucket is a single prefix.
     """
-    sums = np.concatenate(([0], np.cumsum([counts.get(i, 0) for i in range(1 << bits)])))
-    directory, depths, buckets = [0], [0], 1  # the bucket of each prefix, and how many bits each bucket uses
-    depth = 0
-    while True:
-        width = 1 << (bits - depth)
-        overfull = {b for i, b in enumerate(directory) if depths[b] == depth and sums[(i + 1) * width] - sums[i * width] > capacity}
-        if not overfull or depth == bits:
-            return [b for b in directory for _ in range(width)]
-        directory = [b for b in directory for _ in (0, 1)]
-        depth += 1
-        for b in overfull:  # its upper half becomes a bucket of its own
-            depths[b] = depth
-            depths.append(depth)
-            directory[directory.index(b) + 1] = buckets
-            buckets += 1
+    held = np.zeros(1 << bits, np.int64)
+    held[list(counts)] = list(counts.values())
+    directory, whole = np.zeros(1, np.int64), held.sum()
+    inside = np.array([whole])  # entries of the bucket that each directory slot points to
+    for depth in range(1, bits + 1):
+        if inside.max() <= capacity:
+            return np.repeat(directory, 1 << (bits - depth + 1))
+        halves = held.reshape(1 << depth, -1).sum(1)
+        split = np.repeat(inside > capacity, 2)
+        upper = split & (np.arange(1 << depth) % 2 == 1)
+        buckets = directory.max() + 1
+        directory = np.repeat(directory, 2)
+        directory[upper] = buckets + np.arange(upper.sum())
+        inside = np.where(split, halves, np.repeat(inside, 2))
+    return directory
 
 
 def _owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +158,7 @@ def _owned(entries: DataFrame, capacity: int) -> DataFrame:
     prefix = F.shiftrightunsigned("hash", 64 - bits).cast("int")
     counts = {r[0]: r[1] for r in entries.groupBy(prefix).count().collect()}
     directory = build_directory(counts, bits, capacity)
-    buckets = spark.createDataFrame(list(enumerate(directory)), "prefix int, bucket int")
+    buckets = spark.createDataFrame(list(enumerate(directory.tolist())), "prefix int, bucket int")
     placed = entries.withColumn("prefix", prefix).join(F.broadcast(buckets), "prefix")
     return placed.drop("prefix").repartition("bucket").sortWithinPartitions("hash")
 

@@ -36,8 +36,9 @@ from cabflow.llm.common import connected_components, find_root, saved, sorted_gr
 #: Percentage of the union that two texts must share.
 MIN_PERCENT = 80
 WORDS = 5
-#: Shingles gathered before a task sends them on.
-BLOCK_SHINGLES = 1_500_000
+#: Shingles gathered before a task sends them on, and characters of text cut into shingles at once.
+BLOCK_SHINGLES = 500_000
+CUT_CHARS = 1 << 17
 #: Texts of one candidate group compared in one task; larger groups are dealt in tiles.
 TILE_TEXTS = 4_000
 #: Hash ranges in which the suffix filter bounds the overlap.
@@ -57,7 +58,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for ``i`` below ``size``; grows with the longest text seen."""
     table = _powers.get(base)
     if table is None or len(table) < size:
-        steps = np.full(max(size, 1 << 20), base, dtype=np.uint64)
+        steps = np.full(max(size, 4 * CUT_CHARS), base, dtype=np.uint64)
         steps[0] = 1
         table = _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return table
@@ -126,7 +127,7 @@ def _blocks(buckets: int):
         for batch in batches:
             for lo in range(0, batch.num_rows, 1000):
                 ids = batch.column(0).slice(lo, 1000).to_pylist()
-                for start, texts in text_chunks(batch.column(1).slice(lo, 1000).to_pylist()):
+                for start, texts in text_chunks(batch.column(1).slice(lo, 1000).to_pylist(), CUT_CHARS):
                     text, shingle = shingle_sets(texts)
                     sizes = np.bincount(text, minlength=len(texts))
                     signs = np.zeros((len(texts), 2), np.uint64)

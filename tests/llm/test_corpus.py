@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+import time
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -254,3 +256,79 @@ def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 40), (60, 50)]
     found = common.connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
     assert {r.id: r.component_id for r in found.collect()} == {**dict.fromkeys(range(31), 0), 40: 40, 50: 40, 60: 40}
+
+
+def test_large_directories_are_built_quickly():
+    begun = time.perf_counter()
+    directory = exact_dedup.build_directory(dict.fromkeys(range(1 << 20), 1), 20, 16)
+    assert len(set(directory.tolist())) == 1 << 16 and time.perf_counter() - begun < 2
+
+
+def test_letters_that_turn_into_two_are_encoded_as_the_library_does():
+    library, encode = Tokenizer.from_file(vocabulary("word_bpe_49k.json")), packing.encoder(vocabulary("word_bpe_49k.json"))
+    for text in ("DENİZLİ,", "İ.", "DENİZLİ, Straße! été? (ok)"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_numerals_are_no_letters(spark):
+    assert not language_id.LETTER.search("½ ² ① Ⅷ _ 12") and language_id.LETTER.search("ß")
+
+
+@pytest.mark.parametrize("tag", ["<p title=it's>", '<p data-a="x"">', "<p title = 'a > b'>", "<p a=>"])
+def test_stray_quotes_in_tags_lose_no_text(tag):
+    page = f"<body><article>{tag}It's the first paragraph.</p><p>The second isn't lost.</p></article></body>"
+    assert main_text.extract(page, main_text.fit([])) == "It's the first paragraph.\nThe second isn't lost."
+
+
+def test_broken_tags_and_many_addresses_take_linear_time():
+    begun = time.perf_counter()
+    for broken in ("<a ", "<! ", '<a b="'):
+        main_text.extract("<p>Some text.</p>" + broken * 300_000, main_text.fit([]))
+    assert time.perf_counter() - begun < 5
+    field = personal_data.fit(["Write to some.one@host.example.org"])  # made up
+    begun = time.perf_counter()
+    spans, _ = personal_data.find([" ".join(f"bob{i}@host.example.org" for i in range(60_000))], field)[0]
+    assert len(spans) == 60_000 and time.perf_counter() - begun < 20
+
+
+def test_window_filling_equals_brute_force():
+    rng = random.Random(8)
+    for _ in range(300):
+        counts = {rng.randrange(1, 12): rng.randrange(1, 4) for _ in range(rng.randrange(6))}
+        capacity = rng.randrange(1, 40)
+        pieces = [n for n, c in counts.items() for _ in range(c)]
+        best = max(sum(part) for k in range(len(pieces) + 1) for part in combinations(pieces, k) if sum(part) <= capacity) if len(pieces) < 12 else None
+        taken = packing.fill(counts, capacity)
+        assert all(taken[n] <= counts[n] for n in taken)
+        assert best is None or sum(n * c for n, c in taken.items()) == best
+
+
+def test_minimum_cut_equals_brute_force():
+    rng = np.random.default_rng(9)
+    for _ in range(200):
+        n = int(rng.integers(1, 8))
+        odds = rng.normal(size=n)
+        edges = {(i, j): float(rng.random()) for i in range(n) for j in range(i + 1, n) if rng.random() < 0.5}
+
+        def cost(labels) -> float:
+            apart = sum(c for (i, j), c in edges.items() if labels[i] != labels[j])
+            return apart + sum(abs(o) for o, label in zip(odds, labels, strict=True) if label != (o > 0))
+
+        least = min(cost(labels) for labels in product([False, True], repeat=n))
+        assert abs(cost(main_text.minimum_cut(odds, edges)) - least) < 1e-6
+
+
+def test_pipeline_from_end_to_end(spark, tmp_path):
+    """Made-up documents: copies, near copies, one without letters, personal data, a column that no stage knows."""
+    other = " ".join(f"other{i}" for i in range(150))
+    texts = [PROSE, PROSE, PROSE + " end", "12 34", None, other, f"{other.upper()} bo.b@host.example.org", "A short text of its own."]
+    rows = [(i, t, None if i == 7 else "xx", "web", 0, i) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, _row bigint")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    docs = table
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = common.saved(stage(spark, docs, str(tmp_path)))
+        assert docs.columns == table.columns
+    assert {(r.doc_id, r.lang, r._row) for r in docs.collect()} == {(0, "xx", 0), (5, "xx", 5), (7, "xx", 7)}
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {0, 5, 7} and sum(r.length for r in packed) == sum({r.doc_id: r.doc_tokens for r in packed}.values())
