@@ -9,6 +9,8 @@ range on a timestamp column down to the Parquet reader, while it cannot push
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,18 @@ def period_bounds(months: PeriodRange) -> tuple[Column, Column]:
     return _ntz(months.start()), _ntz(months.end())
 
 
+def micros_since(origin: datetime, ts: str) -> Column:
+    """Microseconds of wall-clock time from ``origin`` (a midnight) to ``ts``.
+
+    Spark's own difference of two times reads zone-less ones in the session time
+    zone, where a change to summer time adds or removes an hour.
+    """
+    c = F.col(ts)
+    days = F.date_diff(c.cast("date"), F.lit(origin.date()))
+    micros = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    return ((days * 24 + F.hour(c)).cast("bigint") * 60 + F.minute(c)) * 60_000_000 + micros
+
+
 def in_period_range(ts: str, months: PeriodRange) -> Column:
     """True when ``ts`` falls in the months of ``months``; NULL when ``ts`` is NULL.
 

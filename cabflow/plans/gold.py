@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cabflow.config import (
     DEFAULT_LAKE,
     QUESTION_MONTH,
+    SERVING_RANGE,
     TRIP_HOUR_COL,
     TRIP_MONTH_COL,
     TRIP_YEAR_COL,
@@ -26,6 +27,7 @@ from cabflow.config import (
     Lake,
     Period,
 )
+from cabflow.functions.calendar import micros_since
 from cabflow.functions.stats import exact_mean_sql
 from cabflow.operators.aggregates import mean_and_count
 from cabflow.operators.filters import select_period
@@ -153,8 +155,8 @@ def trip_duration_profile(silver: DataFrame, fleet: Fleet = YELLOW, accuracy: in
     month in one task.  The rank error is at most ``1 / accuracy`` of the
     month's trips.
     """
-    # Wall-clock difference of the zone-less times: the same in every session time zone.
-    minutes = F.timestamp_diff("SECOND", F.col(fleet.pickup), F.col(fleet.dropoff)) / 60.0
+    start, end = (micros_since(SERVING_RANGE.start(), time) for time in (fleet.pickup, fleet.dropoff))
+    minutes = F.floor((end - start) / 1_000_000) / 60.0
     quantiles = F.percentile_approx(minutes, [0.5, 0.95], accuracy)
     return (
         silver.groupBy(*MONTH_KEYS)

@@ -70,8 +70,9 @@ def overwrite_table(
     partition_by: Sequence[str] = (),
     path: str | None = None,
     table_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Replace all data, partitions and the schema of table ``name``.
+    """Replace all data, partitions and the schema of table ``name``; ``options`` go to the writer.
 
     Managed when ``path`` is None, otherwise external at ``path`` (the data
     files live there and the catalog points at it).  A partition or column
@@ -81,7 +82,7 @@ def overwrite_table(
     """
     spark = df.sparkSession
     _prepare(spark, name)
-    writer = df.write.format(table_format).mode("overwrite").option("overwriteSchema", "true")
+    writer = df.write.format(table_format).mode("overwrite").option("overwriteSchema", "true").options(**(options or {}))
     if partition_by:
         # Recorded with the table: later partition overwrites into it replace only the
         # partitions they write, without any session setting.

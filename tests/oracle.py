@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -32,19 +32,39 @@ def duckdb_over(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, 6)
-    if isinstance(value, Decimal):
-        return round(float(value), 6)
+    if isinstance(value, (float, Decimal)):
+        return "NaN" if math.isnan(value) else float(value)
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.replace(tzinfo=None)
     return value
 
 
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+def _exact(row: tuple) -> tuple:
+    """A row without its floating-point values, which are compared with a tolerance."""
+    return tuple("~" if isinstance(v, float) else v for v in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) else x == y for x, y in zip(a, b, strict=True))
+
+
+def differing(got, expected) -> tuple[list[tuple], list[tuple]]:
+    """Rows of each side without a partner on the other, whatever the order."""
+    left, right = (Counter(tuple(_norm(v) for v in row) for row in rows) for rows in (got, expected))
+    sides = ([*(left - right).elements()], [*(right - left).elements()])
+    # What is left differs at most in the last digits of floating-point values.
+    waiting = defaultdict(list)
+    for row in sides[1]:
+        waiting[_exact(row)].append(row)
+    only_got = []
+    for row in sides[0]:
+        same = waiting[_exact(row)]
+        match = next((other for other in same if _close(row, other)), None)
+        if match is None:
+            only_got.append(row)
+        else:
+            same.remove(match)
+    return only_got, [row for rows in waiting.values() for row in rows]
 
 
 def expected_rows(source_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
@@ -63,9 +83,7 @@ def compare(df, source_dir: str | Path, sql: str) -> tuple[bool, str]:
     got = [tuple(r) for r in df.collect()]
     if list(df.columns) != names:
         return False, f"columns differ: {df.columns} vs {names}"
-    a, b = normalized(got), normalized(expected)
-    if a == b:
+    only_got, only_expected = differing(got, expected)
+    if not only_got and not only_expected:
         return True, f"{len(got)} rows equal"
-    only_got = list((a - b).elements())[:5]
-    only_exp = list((b - a).elements())[:5]
-    return False, f"{len(got)} vs {len(expected)} rows; only in job {only_got}; only in expected {only_exp}"
+    return False, f"{len(got)} vs {len(expected)} rows; only in job {only_got[:5]}; only in expected {only_expected[:5]}"
