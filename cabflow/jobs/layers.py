@@ -132,8 +132,8 @@ def order_by_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten silver rows, the same ten on every run (the first ten in column order)."""
-    return preview(inputs.yellow_silver(spark, source_dir), 10)
+    """Ten rows of the silver table, whichever are read first."""
+    return preview(_silver(spark, source_dir).table, 10)
 
 
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.config import DEFAULT_LAKE, Period, PeriodRange
+from cabflow.config import DEFAULT_LAKE, SILVER_PARTITIONS, Lake, Period, PeriodRange
 from cabflow.jobs import inputs
+from cabflow.operators.changes import changed_rows
+from cabflow.operators.merge import upsert_latest
 from cabflow.plans import bronze as bronze_plan
 from cabflow.plans import maintenance
 from cabflow.plans import silver as silver_plan
@@ -13,6 +15,8 @@ from cabflow.sinks import tables
 from cabflow.sources import manifest
 
 LAKE = DEFAULT_LAKE
+# Layers that hold corrections beside the deliveries.
+RESTATED_LAKE = Lake("bronze_restated", "silver_restated", "gold_restated")
 RELOADED_MONTH = Period(2023, 3)
 # November 2022 to May 2023.
 EXTENDED_RANGE = PeriodRange(2022, 11, 5, last_year=2023)
@@ -80,13 +84,25 @@ def upsert_trip_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def restate_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build silver and the trip records, then carry the corrections into silver and gold; change per month."""
+    """Build the layers, then carry the corrections through bronze, silver and gold; change per month.
+
+    These layers have namespaces of their own, so that the others stay as delivered.
+    """
     updates = inputs.table(spark, source_dir, inputs.TRIP_UPDATES)
-    columns = [c for c in updates.columns if c not in maintenance.CORRECTION_ORDER]
-    layouts = inputs.yellow_layouts(spark, source_dir)
-    silver_plan.build_silver(spark, LAKE, source=bronze_plan.bronze_frame(layouts))
-    maintenance.write_trip_records(maintenance.trip_records(layouts, columns), TRIP_RECORDS_TABLE, LAKE.table_format)
-    return maintenance.restate_gold(spark, TRIP_RECORDS_TABLE, updates, LAKE)
+    bronze_plan.build_bronze(spark, inputs.yellow_layouts(spark, source_dir), RESTATED_LAKE)
+    tables.overwrite_table(updates.limit(0), maintenance.corrections_table(RESTATED_LAKE), table_format=RESTATED_LAKE.table_format)
+    silver_plan.build_silver(spark, RESTATED_LAKE)
+    return maintenance.restate_gold(spark, updates, RESTATED_LAKE)
+
+
+def silver_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write silver before and after the corrections as two tables, and return the rows only one of them holds."""
+    layouts, updates = inputs.yellow_layouts(spark, source_dir), inputs.table(spark, source_dir, inputs.TRIP_UPDATES)
+    records = maintenance.trip_records(layouts, [c for c in updates.columns if c not in maintenance.CORRECTION_ORDER])
+    corrected = upsert_latest(records, updates, maintenance.TRIP_KEY, maintenance.CORRECTION_ORDER)
+    before = silver_plan.build_silver(spark, LAKE, source=bronze_plan.bronze_frame(layouts), table_name=f"{LAKE.silver()}_delivered")
+    after = silver_plan.build_silver(spark, LAKE, source=corrected, table_name=f"{LAKE.silver()}_corrected")
+    return changed_rows(before.table, after.table, SILVER_PARTITIONS)
 
 
 def trip_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,21 +183,28 @@ WHERE NOT EXISTS (
 UNION ALL
 SELECT {_TRIP_COLUMNS} FROM winners"""
 
-RESTATE_GOLD_SQL = f"""{inputs.WITH_SILVER_SQL},
+_WITH_CORRECTED_SILVER_SQL = f"""{inputs.WITH_SILVER_SQL},
 corrected AS (SELECT * FROM ({UPSERT_TRIP_UPDATES_SQL})),
 corrected_typed AS (
   SELECT TRY_CAST(trunc(VendorID) AS INTEGER) AS VendorID, TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
          total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
-         CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month
+         CAST(year(tpep_pickup_datetime) AS INTEGER) AS trip_year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS trip_month,
+         CAST(hour(tpep_pickup_datetime) AS INTEGER) AS trip_hour
   FROM corrected
 ),
-corrected_silver AS (SELECT DISTINCT * FROM corrected_typed WHERE {inputs.SILVER_RULES_SQL}),
+corrected_silver AS (SELECT DISTINCT * FROM corrected_typed WHERE {inputs.SILVER_RULES_SQL})"""
+
+RESTATE_GOLD_SQL = f"""{_WITH_CORRECTED_SILVER_SQL},
 before AS (SELECT trip_year, trip_month, count(*) AS trips, avg(total_amount) AS mean FROM silver GROUP BY ALL),
 after AS (SELECT trip_year, trip_month, count(*) AS trips, avg(total_amount) AS mean FROM corrected_silver GROUP BY ALL)
 SELECT trip_year, trip_month, coalesce(before.trips, 0) AS trips_before, coalesce(after.trips, 0) AS trips_after,
        before.mean AS mean_before, after.mean AS mean_after
 FROM before FULL JOIN after USING (trip_year, trip_month)"""
 
+SILVER_CHANGES_SQL = f"""{_WITH_CORRECTED_SILVER_SQL}
+SELECT *, 'removed' AS change FROM (SELECT * FROM silver EXCEPT SELECT * FROM corrected_silver)
+UNION ALL SELECT *, 'added' AS change FROM (SELECT * FROM corrected_silver EXCEPT SELECT * FROM silver)"""
+
 TRIP_HISTORY_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},
 ranked AS (
   SELECT *, row_number() OVER (

@@ -83,9 +83,8 @@ def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """``n`` rows of ``df``, the same ones on every run: the first ``n`` in the order of all columns.
+    """``n`` rows of ``df``, whichever are read first.
 
-    Spark plans an ordered limit as a top-``n`` per task merged at the end,
-    so this costs no global sort.
+    Over a written table Spark reads only as many files as it takes.
     """
-    return df.orderBy(*df.columns).limit(n)
+    return df.limit(n)

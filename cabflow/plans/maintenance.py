@@ -46,7 +46,7 @@ from cabflow.operators.merge import insert_absent, latest_per_key, null_safe_mat
 from cabflow.plans.bronze import bronze_frame, build_bronze, ingest_new_files, reload_file_period
 from cabflow.operators.projections import typed_trips
 from cabflow.plans.gold import MONTH_KEYS, build_gold
-from cabflow.plans.silver import build_silver, read_silver, silver_frame
+from cabflow.plans.silver import build_silver, read_silver, silver_frame, zoned_silver_frame
 from cabflow.sinks.tables import (
     append_rows,
     clear_partitions,
@@ -56,6 +56,7 @@ from cabflow.sinks.tables import (
     overwrite_table,
     read_table,
     stage,
+    table_exists,
 )
 
 
@@ -66,9 +67,12 @@ def replay_from_landing(
     fleet: Fleet = YELLOW,
     ingestion_time: datetime | None = None,
 ) -> DataFrame:
-    """Build bronze, silver and gold in order; one row per table written with its row count."""
+    """Build bronze, silver and gold in order; one row per table written with its row count.
+
+    Corrections recorded for this lake are applied again.
+    """
     bronze = build_bronze(spark, layouts, lake, fleet, ingestion_time)
-    silver = build_silver(spark, lake, fleet)
+    silver = build_silver(spark, lake, fleet, source=corrected_bronze(spark, lake, fleet))
     gold = build_gold(spark, lake, fleet)
     rows = [(bronze.table_name, bronze.rows), (silver.table_name, silver.rows_after), *gold.tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
@@ -121,7 +125,8 @@ def reprocess_file_period(
     1. The pickup months that the file period's bronze rows fall in, before
        and after the reload, are the silver months it can touch.
     2. Bronze partition ``period`` is replaced; other partitions stay.
-    3. The touched silver months are rebuilt from all of bronze in one
+    3. The touched silver months are rebuilt from all of bronze, with its
+       recorded corrections, in one
        dynamic partition overwrite, which replaces exactly the months that
        receive rows; a touched month left without rows is then emptied.
        Other months stay as they are.
@@ -132,7 +137,7 @@ def reprocess_file_period(
     touched = _pickup_months(spark.table(bronze_name).filter(in_period), fleet, months)
     reload_file_period(spark, layouts, period, lake, fleet, ingestion_time)
     touched |= _pickup_months(spark.table(bronze_name).filter(in_period), fleet, months)
-    _rebuild_silver_months(spark, spark.table(bronze_name), touched, lake, fleet, months)
+    _rebuild_silver_months(spark, corrected_bronze(spark, lake, fleet), touched, lake, fleet, months)
     build_gold(spark, lake, fleet)
     return read_silver(spark, lake.silver(fleet), fleet)
 
@@ -148,6 +153,7 @@ def merge_into_silver(
     fleet: Fleet = YELLOW,
     table_name: str | None = None,
     served: PeriodRange = SERVING_RANGE,
+    zones: Sequence[str] = (),
 ) -> int:
     """Insert the cleaned rows of ``incoming`` deliveries that silver lacks; returns rows inserted.
 
@@ -157,10 +163,10 @@ def merge_into_silver(
     partitions are neither read nor written, and merging the same files again
     inserts nothing.  A batch counted at :data:`BROADCAST_ROWS` or fewer is
     broadcast, so silver is not shuffled for it.  ``table_name`` names another
-    silver table than the lake's.
+    silver table than the lake's, and ``zones`` the zone columns that it keeps.
     """
     name = table_name or lake.silver(fleet)
-    passing = apply_rules(typed_trips(incoming, fleet), cleaning_rules(fleet, served))
+    passing = apply_rules(typed_trips(incoming, fleet, keep=zones), cleaning_rules(fleet, served))
     pickup = F.col(fleet.pickup)
     extent = passing.groupBy(*MONTH_KEYS).agg(
         F.count(F.lit(1)).alias("rows"), F.min(pickup).alias("first"), F.max(pickup).alias("last")
@@ -173,7 +179,7 @@ def merge_into_silver(
     existing = spark.table(name).filter(_in_months((r[TRIP_YEAR_COL], r[TRIP_MONTH_COL]) for r in months) & in_reach)
     small = sum(r["rows"] for r in months) <= BROADCAST_ROWS
     inserted = Observation("silver_merge")
-    fresh = insert_absent(silver_frame(incoming, fleet, served), existing.select(*silver_columns(fleet)), small=small)
+    fresh = insert_absent(zoned_silver_frame(incoming, zones, fleet, served), existing.select(*silver_columns(fleet), *zones), small=small)
     append_rows(fresh.observe(inserted, F.count(F.lit(1)).alias("rows")), name)
     return int(inserted.get["rows"])
 
@@ -275,18 +281,45 @@ def monthly_figures(silver: DataFrame, suffix: str) -> DataFrame:
     )
 
 
+def corrections_table(lake: Lake = DEFAULT_LAKE, fleet: Fleet = YELLOW) -> str:
+    """The bronze table of all corrections received, beside the deliveries they correct."""
+    return f"{lake.bronze(fleet)}_corrections"
+
+
+def record_corrections(spark: SparkSession, updates: DataFrame, lake: Lake = DEFAULT_LAKE, fleet: Fleet = YELLOW) -> None:
+    """Add the corrections that bronze does not hold yet; recording the same ones again adds nothing."""
+    name = corrections_table(lake, fleet)
+    if not table_exists(spark, name):
+        overwrite_table(updates.limit(0), name, (), None, lake.table_format)
+    append_rows(insert_absent(updates, spark.table(name).select(*updates.columns), ["update_id"]), name)
+
+
+def corrected_bronze(spark: SparkSession, lake: Lake = DEFAULT_LAKE, fleet: Fleet = YELLOW) -> DataFrame:
+    """The trips of the bronze table as they stand after all recorded corrections.
+
+    Deliveries stay as they came, so reloading one loses no correction: silver is
+    always built from the two together.  Lineage columns are left out
+    once there are corrections.
+    """
+    bronze, name = spark.table(lake.bronze(fleet)), corrections_table(lake, fleet)
+    if not table_exists(spark, name):
+        return bronze
+    corrections = spark.table(name)
+    trips = bronze.select(*[c for c in corrections.columns if c not in CORRECTION_ORDER])
+    return upsert_latest(trips, corrections, TRIP_KEY, CORRECTION_ORDER)
+
+
 def restate_gold(
     spark: SparkSession,
-    records_table: str,
     updates: DataFrame,
     lake: Lake = DEFAULT_LAKE,
     fleet: Fleet = YELLOW,
     served: PeriodRange = SERVING_RANGE,
 ) -> DataFrame:
-    """Carry corrections through the trip records, silver and gold; returns how each month changed.
+    """Carry corrections through bronze, silver and gold; returns how each month changed.
 
     A correction keeps its trip's pickup time, so only the silver months the
-    corrections fall in are rebuilt from the corrected records.  One row per
+    corrections fall in are rebuilt.  One row per
     pickup month with silver rows before or after: trips (0 if none) and
     unrounded mean total (NULL if none).  A run that broke off is completed by
     the next, and applying the same corrections again changes nothing.
@@ -294,9 +327,9 @@ def restate_gold(
     figures = monthly_figures(spark.table(lake.silver(fleet)), "before")
     # One row per month, taken before silver is replaced.
     before = spark.createDataFrame(figures.collect(), figures.schema)
-    upsert_trip_updates(spark, records_table, updates)
+    record_corrections(spark, updates, lake, fleet)
     touched = _pickup_months(updates, fleet, served)
-    _rebuild_silver_months(spark, spark.table(records_table).filter(_in_months(touched)), touched, lake, fleet, served)
+    _rebuild_silver_months(spark, corrected_bronze(spark, lake, fleet), touched, lake, fleet, served)
     build_gold(spark, lake, fleet)
     after = monthly_figures(spark.table(lake.silver(fleet)), "after")
     trips = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("trips_before", "trips_after")]

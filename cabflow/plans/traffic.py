@@ -67,3 +67,18 @@ def pickup_supply(trips: DataFrame, fleet: Fleet = YELLOW, served: PeriodRange =
         F.sum(F.col("trips") * F.col("suppliers")).alias("supplying_pairs"),
         F.sum(F.when(F.col("suppliers") == 0, F.col("trips")).otherwise(0)).alias("unsupplied"),
     )
+
+
+def zone_bursts(trips: DataFrame, fleet: Fleet = YELLOW) -> DataFrame:
+    """Bursts of pickups in each zone: ``(PULocationID, burst_start, burst_end, qtd_corridas)``.
+
+    A pickup less than ten minutes after the one before belongs to the same burst.
+    Works on a stream too.  Without a watermark every burst stays open there, so a
+    late row may still extend one or join two; what is kept grows with the bursts, not the trips.
+    """
+    pickup = F.col(fleet.pickup)
+    # Sessions also join where one ends as the next begins, so the gap is a microsecond short of ten minutes.
+    burst = F.session_window(pickup, "9 minutes 59 seconds 999 milliseconds 999 microseconds")
+    return trips.groupBy("PULocationID", burst).agg(
+        F.min(pickup).alias("burst_start"), F.max(pickup).alias("burst_end"), F.count(F.lit(1)).alias("qtd_corridas")
+    ).select("PULocationID", "burst_start", "burst_end", "qtd_corridas")

@@ -81,13 +81,14 @@ def landed_layouts(
     Rows are tagged with their file's full path and their folder's month.
     Hidden, temporary and marker files are left out.  Raises
     :class:`PeriodNotDeliveredError` when a month has no file.  Footers are
-    read on the executors; the driver sees one row per file.
+    read on the executors; the driver sees one row per file of these months.
     """
     folder = f"{qualified_location(spark, landing_root).rstrip('/')}/{prefix}/{fleet.dataset}"
     uri = F.concat(F.lit(f"{folder}/"), F.col("path")).alias("uri")
-    files = visible_files(list_landing(spark, folder)).select(uri, *_folder_period(F.concat(F.lit("/"), F.col("path"))))
     wanted = {(p.year, p.month) for p in months.periods()}
-    found = [r for r in files.collect() if (r[BRONZE_YEAR_COL], r[BRONZE_MONTH_COL]) in wanted]
+    in_months = (100 * F.col(BRONZE_YEAR_COL) + F.col(BRONZE_MONTH_COL)).isin([100 * y + m for y, m in wanted])
+    files = visible_files(list_landing(spark, folder)).select(uri, *_folder_period(F.concat(F.lit("/"), F.col("path"))))
+    found = files.filter(in_months).collect()
     absent = wanted - {(r[BRONZE_YEAR_COL], r[BRONZE_MONTH_COL]) for r in found}
     if absent:
         names = ", ".join(f"{y:04d}-{m:02d}" for y, m in sorted(absent))

@@ -37,7 +37,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,8 @@ from cabflow.config import (
 from cabflow.plans.bronze import bronze_frame
 from cabflow.plans.gold import hourly_mean_passengers, monthly_mean_total
 from cabflow.plans.maintenance import merge_into_silver
-from cabflow.plans.silver import silver_frame
+from cabflow.plans.silver import zoned_silver_frame
+from cabflow.plans.traffic import zone_bursts
 from cabflow.sinks.tables import add_missing_columns, application_root, checkpoint_root, ensure_namespace, overwrite_table
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -88,6 +89,23 @@ def use_rocksdb_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(STATE_PROVIDER_KEY, current)
 
 
+SESSION_MERGE_KEY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+@contextmanager
+def merge_sessions_in_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let each task merge its own rows into sessions before the shuffle, so that a busy key sends few rows."""
+    current = spark.conf.get(SESSION_MERGE_KEY, None)
+    spark.conf.set(SESSION_MERGE_KEY, "true")
+    try:
+        yield
+    finally:
+        if current is None:
+            spark.conf.unset(SESSION_MERGE_KEY)
+        else:
+            spark.conf.set(SESSION_MERGE_KEY, current)
+
+
 def stream_checkpoint(spark: SparkSession, query_name: str, *scope: str) -> str:
     """Checkpoint folder of a query, tied to its sources, its sink and the folder tables live in."""
     key = "\x1f".join([application_root(spark), *scope])
@@ -216,11 +234,11 @@ def start_landing_to_bronze(
     return _run(_trigger(writer, available_now).toTable(table_name), wait and available_now, spark, table_name)
 
 
-def _merge_batches(silver_table: str, lake: Lake, fleet: Fleet):
+def _merge_batches(silver_table: str, lake: Lake, fleet: Fleet, zones: Sequence[str]):
     """The micro-batch is read twice: once for its pickup months (one column), once to merge."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_silver(batch.sparkSession, batch, lake, fleet, table_name=silver_table)
+        merge_into_silver(batch.sparkSession, batch, lake, fleet, table_name=silver_table, zones=zones)
 
     return merge
 
@@ -236,6 +254,7 @@ def start_bronze_to_silver(
     available_now: bool = True,
     wait: bool = True,
     source_id: str = "",
+    zones: Sequence[str] = (),
 ) -> StreamingQuery:
     """Merge the rows committed to a streamed bronze table into silver table ``silver_table``.
 
@@ -244,14 +263,15 @@ def start_bronze_to_silver(
     :func:`cabflow.plans.maintenance.merge_into_silver`: cleaned,
     deduplicated, compared with the silver partitions it falls in, and
     appended where absent.  ``source_id`` names the deliveries feeding bronze:
-    when they change, bronze starts over, and so must silver.
+    when they change, bronze starts over, and so must silver.  ``zones`` are the
+    zone columns that the silver table keeps.
     """
     bronze_rows = table_stream(spark, bronze_table, max_files_per_trigger)
     base = stream_checkpoint(spark, query_name, source_id, stream_owner(spark, bronze_table), silver_table)
-    schema_of = silver_frame(spark.table(bronze_table), fleet)
+    schema_of = zoned_silver_frame(spark.table(bronze_table), zones, fleet)
     checkpoint = claim_sink(spark, schema_of, silver_table, SILVER_PARTITIONS, base, lake.table_format)
     writer = (
-        bronze_rows.writeStream.foreachBatch(_merge_batches(silver_table, lake, fleet))
+        bronze_rows.writeStream.foreachBatch(_merge_batches(silver_table, lake, fleet, zones))
         .option("checkpointLocation", checkpoint)
     )
     return _run(_trigger(writer, available_now).start(), wait and available_now, spark, silver_table)
@@ -278,7 +298,8 @@ def start_question(
 ) -> StreamingQuery:
     """Keep one question's answer table current while rows are appended to a streamed silver table.
 
-    ``question`` is ``"monthly_mean_total"`` or ``"hourly_mean_passengers"``.
+    ``question`` is ``"monthly_mean_total"``, ``"hourly_mean_passengers"`` or, where
+    silver keeps the pickup zone, ``"zone_bursts"``.
     The silver table only receives rows it did not hold, so the aggregate
     needs no deduplication of its own; its state (integer sums and counts per
     month or hour) lives in the checkpoint, so a restart resumes without
@@ -290,6 +311,8 @@ def start_question(
         answer = monthly_mean_total(rows)
     elif question == "hourly_mean_passengers":
         answer = hourly_mean_passengers(rows, period)
+    elif question == "zone_bursts":
+        answer = zone_bursts(rows)
     else:
         raise ValueError(f"unknown question {question!r}")
     ensure_namespace(spark, table_name.split(".")[0])
@@ -300,7 +323,7 @@ def start_question(
         .option("checkpointLocation", checkpoint)
     )
     # A started query keeps the settings its session had at that moment.
-    with use_rocksdb_state(spark):
+    with use_rocksdb_state(spark), merge_sessions_in_tasks(spark):
         query = _trigger(writer, available_now).start()
     return _run(query, wait and available_now, spark, table_name)
 

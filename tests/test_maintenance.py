@@ -265,10 +265,20 @@ def test_silver_months_are_stored_in_few_files(spark, sf001):
 
 def test_restating_again_changes_no_figure(spark, sf001):
     first = maintenance.restate_gold(spark, sf001).collect()
-    updates = deliveries.inputs.table(spark, sf001, "trip_updates")
-    again = plans.restate_gold(spark, maintenance.TRIP_RECORDS_TABLE, updates).collect()
+    updates, lake = deliveries.inputs.table(spark, sf001, "trip_updates"), maintenance.RESTATED_LAKE
+    again = plans.restate_gold(spark, updates, lake).collect()
     after = {(r.trip_year, r.trip_month): (r.trips_after, round(r.mean_after, 6)) for r in first}
     assert {(r.trip_year, r.trip_month): (r.trips_before, round(r.mean_before, 6)) for r in again} == after
     assert {(r.trip_year, r.trip_month): (r.trips_after, round(r.mean_after, 6)) for r in again} == after
-    gold = spark.table(DEFAULT_LAKE.gold("monthly_mean_total"))
+    gold = spark.table(lake.gold("monthly_mean_total"))
     assert {(r.trip_year, r.trip_month): r.qtd_corridas for r in gold.collect()} == {k: v[0] for k, v in after.items()}
+
+
+def test_corrections_outlast_a_reload_and_a_replay(spark, sf001):
+    maintenance.restate_gold(spark, sf001)
+    lake, layouts = maintenance.RESTATED_LAKE, deliveries.inputs.yellow_layouts(spark, sf001)
+    corrected = sorted(map(str, silver.read_silver(spark, lake.silver()).collect()))
+    assert corrected != sorted(map(str, deliveries.inputs.yellow_silver(spark, sf001).collect()))
+    for again in (lambda: plans.reprocess_file_period(spark, layouts, Period(2023, 3), lake), lambda: plans.replay_from_landing(spark, layouts, lake)):
+        again()
+        assert sorted(map(str, silver.read_silver(spark, lake.silver()).collect())) == corrected
