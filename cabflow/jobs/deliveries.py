@@ -21,6 +21,7 @@ from cabflow.config import (
 )
 from cabflow.jobs import inputs
 from cabflow.operators import aggregates, dedupe, filters, projections, union
+from cabflow.operators.profile import column_profile
 from cabflow.plans import silver
 from cabflow.sources import landing
 
@@ -156,6 +157,12 @@ def cross_period_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).orderBy(*keys)
 
 
+def profile_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, different values and ranges of every delivered column, per file period."""
+    rows = inputs.yellow_bronze(spark, source_dir)
+    return column_profile(rows, [BRONZE_YEAR_COL, BRONZE_MONTH_COL], [c for c in rows.columns if not c.startswith("_")])
+
+
 def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the landing data, of bronze and of silver."""
     layouts = inputs.yellow_layouts(spark, source_dir)
@@ -308,3 +315,19 @@ SELECT 'landing' AS layer, (SELECT count(*) FROM yellow_trips) + (SELECT count(*
 UNION ALL SELECT 'bronze', (SELECT count(*) FROM landing)
 UNION ALL SELECT 'silver', (SELECT count(*) FROM silver)
 """
+
+_TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+_TEXTS = ("store_and_fwd_flag", "extra_note")
+_NUMBERS = (
+    "VendorID", "passenger_count", "trip_distance", "RatecodeID", "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra",
+    "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee",
+)
+
+PROFILE_DELIVERIES_SQL = f"WITH {inputs.LANDING_ROWS_SQL}\n" + "\nUNION ALL ".join(
+    f"""SELECT file_year AS _year, file_month AS _month, '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count,
+  count(DISTINCT {c}) AS distinct_count,
+  CAST({f"min({c})" if c in _NUMBERS else "NULL"} AS DOUBLE) AS min_number, CAST({f"max({c})" if c in _NUMBERS else "NULL"} AS DOUBLE) AS max_number,
+  CAST({f"min({c})" if c in _TIMES else "NULL"} AS TIMESTAMP) AS min_time, CAST({f"max({c})" if c in _TIMES else "NULL"} AS TIMESTAMP) AS max_time
+FROM landing GROUP BY ALL"""
+    for c in (*_NUMBERS, *_TIMES, *_TEXTS)
+)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.config import DEFAULT_LAKE
 from cabflow.jobs import inputs
-from cabflow.plans import clustering, revenue, routes, silver, traffic
+from cabflow.plans import clustering, demand, revenue, routes, silver, traffic
 from cabflow.sinks.tables import publish_aggregate, read_table
 
 LAKE = DEFAULT_LAKE
 ZONES = ("PULocationID", "DOLocationID")
+FORECAST_FROM = datetime(2023, 5, 25)
 CLUSTERED_TABLE = f"{LAKE.silver()}_by_zone"
 REVENUE_CUBE_TABLE = f"{LAKE.gold_db}.revenue_cube"
 ROUTE_SUMMARIES_TABLE = f"{LAKE.gold_db}.monthly_routes"
@@ -65,6 +68,11 @@ def cluster_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.read_clustered(spark, CLUSTERED_TABLE)
 
 
+def forecast_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickups of each zone forecast for every hour of 25 to 31 May 2023, beside what happened."""
+    return demand.forecast_zone_demand(zoned_trips(spark, source_dir), FORECAST_FROM)
+
+
 # Expected-rows SQL (DuckDB) of the jobs above, over the source tables as views.
 
 WITH_ZONED_TRIPS_SQL = f"""WITH {inputs.LANDING_ROWS_SQL},

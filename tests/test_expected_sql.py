@@ -66,6 +66,9 @@ CASES = {
     "backfill_periods": (maintenance.backfill_periods, maintenance.BACKFILL_PERIODS_SQL),
     "restate_gold": (maintenance.restate_gold, maintenance.RESTATE_GOLD_SQL),
     "trip_history": (maintenance.trip_history, maintenance.TRIP_HISTORY_SQL),
+    "silver_changes": (maintenance.silver_changes, maintenance.SILVER_CHANGES_SQL),
+    "profile_deliveries": (deliveries.profile_deliveries, deliveries.PROFILE_DELIVERIES_SQL),
+    "stream_zone_bursts": (streams.stream_zone_bursts, streams.STREAM_ZONE_BURSTS_SQL),
     "build_green_silver": (layers.build_green_silver, layers.BUILD_GREEN_SILVER_SQL),
     "monthly_mean_total_all_fleets": (
         questions.monthly_mean_total_all_fleets,

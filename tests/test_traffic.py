@@ -13,7 +13,7 @@ from oracle import compare, expected_rows
 from cabflow.jobs import traffic as jobs
 from cabflow.operators.changes import changed_rows
 from cabflow.operators.percentiles import exact_percentiles
-from cabflow.plans import clustering, silver, traffic
+from cabflow.plans import clustering, demand, silver, traffic
 from cabflow.plans.bronze import bronze_frame
 
 
@@ -138,3 +138,18 @@ def test_route_summaries_are_close_and_answer_every_range(spark, odd):
 def test_job_matches_expected_sql(spark, odd, name):
     ok, message = compare(getattr(jobs, name)(spark, odd), odd, getattr(jobs, f"{name.upper()}_SQL"))
     assert ok, message
+
+
+def test_forecast_beats_last_week_and_knows_nothing_of_the_week_ahead(spark, sf01):
+    trips = jobs.zoned_trips(spark, sf01)
+    hour = "(dayofmonth(tpep_pickup_datetime) * 24 + hour(tpep_pickup_datetime))"
+    counted = trips.filter("trip_month = 5").selectExpr("PULocationID", f"{hour} as hour").groupBy("PULocationID", "hour").count()
+    last_week = {(r.PULocationID, r.hour + 7 * 24): r["count"] for r in counted.collect()}
+    rows = demand.forecast_zone_demand(trips, jobs.FORECAST_FROM).collect()
+    plain = sum((last_week.get((r.PULocationID, r.pickup_hour.day * 24 + r.pickup_hour.hour), 0) - r.actual_trips) ** 2 for r in rows)
+    assert sum((r.expected_trips - r.actual_trips) ** 2 for r in rows) <= 0.6 * plain
+    assert len(rows) == len({(r.PULocationID, r.pickup_hour) for r in rows}) and len(rows) % 168 == 0
+    earlier = demand.forecast_zone_demand(trips.filter("tpep_pickup_datetime < timestamp_ntz'2023-05-25'"), jobs.FORECAST_FROM).collect()
+    key = lambda r: (r.PULocationID, r.pickup_hour)
+    assert {key(r): round(r.expected_trips, 12) for r in rows} == {key(r): round(r.expected_trips, 12) for r in earlier}
+    assert not any(r.actual_trips for r in earlier)
