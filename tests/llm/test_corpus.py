@@ -177,12 +177,22 @@ def test_documents_without_language_labels_stay(spark, docs):
 def test_toxic_stems_are_learned(docs, nothing):
     clean = [f"plain words number {i} here" for i in range(60)]
     toxic = [f"plain words you grumblo{i} here" for i in range(60)]  # a made-up insult in many forms
-    model = toxicity.fit(clean + toxic, np.repeat([0, 1], 60))
+    model = toxicity.fit([toxicity.text_ngrams(t) for t in clean + toxic], np.repeat([0, 1], 60))
     assert model.score("such a grumblofant indeed") > 0.7 > 0.5 > model.score("such a fine day") and 0 <= model.score("") <= 1
     assert toxicity.score_texts(docs, model, ["doc_id"], "doc_id bigint", 0.7).count() == len(TEXTS)
     assert toxicity.train(nothing, nothing.selectExpr("doc_id", "1 toxic")).score("x") < 0.01
 
 
+def test_ngrams_lie_inside_words():
+    """Each n-gram of a marked word counts once, whatever stands around the word."""
+    words = ["a", "grumblo", "naïve", "中文"]
+    alone = [set(toxicity.text_ngrams(w).tolist()) for w in words]
+    assert [len(g) for g in alone] == [1, 7 + 6 + 5, 5 + 4 + 3, 2 + 1]
+    together = toxicity.text_ngrams("  A grumblo\n NAÏVE 中文 grumblo ").tolist()
+    assert set(together) == set().union(*alone) and len(together) == len(set(together))
+    assert not len(toxicity.text_ngrams(" \n"))
+
+
 def test_quality_is_learned_without_bad_examples(docs):
     rng = np.random.default_rng(1)
     good = lambda: " ".join(rng.choice(["plain", "prose", "with", "words."], 60))
