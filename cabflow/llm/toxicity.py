@@ -171,6 +171,8 @@ def fit(grams: Sequence[np.ndarray], labels: np.ndarray) -> NgramClassifier:
     """Learn from the n-grams of texts and their labels (1 toxic, 0 not)."""
     if len(set(labels.tolist())) < 2:
         return NgramClassifier()
+    # What says nothing is not toxic: for the fit, and again for the probabilities.
+    grams, labels = [*grams, *[np.zeros(0, np.int32)] * CALIBRATING], np.append(labels, [0] * CALIBRATING)
     size, column = np.array([len(g) for g in grams]), np.concatenate(grams)
     toxic = np.bincount(column[np.repeat(labels == 1, size)], minlength=1 << TABLE_BITS)
     other = np.bincount(column[np.repeat(labels == 0, size)], minlength=1 << TABLE_BITS)
