@@ -235,7 +235,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     the folder given to ``SparkContext.setCheckpointDir`` (Spark adds one
     sub-folder per application below it, which would not survive a restart).
     When neither is set, a folder inside this application's warehouse folder
-    is used.  Stream checkpoints name their folder explicitly, so nothing
+    is used, unless that may be a machine's own disk on a cluster.  Stream checkpoints name their folder explicitly, so nothing
     needs to be set on the context.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -248,4 +248,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = None
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
-    return f"{application_root(spark)}/_checkpoints"
+    root = application_root(spark)
+    if root.startswith(("file:", "/")) and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share; {root} may be a disk of this one")
+    return f"{root}/_checkpoints"
