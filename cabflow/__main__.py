@@ -16,13 +16,13 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from cabflow.jobs import deliveries, layers, maintenance, questions, streams
+from cabflow.jobs import deliveries, layers, maintenance, questions, streams, traffic
 
 
 def available_jobs() -> dict[str, Callable]:
     """Every job of :mod:`cabflow.jobs`: public functions taking ``(spark, source_dir)``."""
     jobs = {}
-    for module in (deliveries, layers, questions, maintenance, streams):
+    for module in (deliveries, layers, questions, maintenance, streams, traffic):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.config import YELLOW, Fleet
 from cabflow.plans.bronze import bronze_frame
-from cabflow.plans.silver import silver_frame
+from cabflow.plans.silver import silver_frame, zoned_silver_frame
 from cabflow.sources.landing import read_layouts
 
 YELLOW_LAYOUTS = ("yellow_trips", "yellow_trips_alt")
@@ -25,6 +25,7 @@ GREEN_LAYOUT = "green_trips"
 TRIP_UPDATES = "trip_updates"
 EARLIER_YELLOW_LAYOUT = "yellow_trips_2022"
 TAXI_ZONES = "taxi_zones"
+ZONES = ("PULocationID", "DOLocationID")
 REMOTE_FILES = "remote_files"
 LANDED_FILES = "landed_files"
 
@@ -48,6 +49,11 @@ def yellow_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_frame(yellow_bronze(spark, source_dir))
 
 
+def zoned_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver rows of all yellow deliveries that keep both zones, computed without writing."""
+    return zoned_silver_frame(yellow_bronze(spark, source_dir), ZONES)
+
+
 def green_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return table(spark, source_dir, GREEN_LAYOUT)
 

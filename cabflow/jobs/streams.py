@@ -65,7 +65,7 @@ def stream_zone_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bursts of pickups per zone, kept current while deliveries arrive; the answer table read back."""
     layers.start_landing_to_bronze(spark, _delivery_streams(spark, source_dir), STREAMED_BRONZE_TABLE, source_dir, LAKE)
     layers.start_bronze_to_silver(
-        spark, STREAMED_BRONZE_TABLE, STREAMED_ZONED_TABLE, LAKE, query_name="bronze_to_zoned_silver", source_id=source_dir, zones=traffic.ZONES
+        spark, STREAMED_BRONZE_TABLE, STREAMED_ZONED_TABLE, LAKE, query_name="bronze_to_zoned_silver", source_id=source_dir, zones=inputs.ZONES
     )
     layers.start_question(spark, STREAMED_ZONED_TABLE, "zone_bursts", ZONE_BURSTS_TABLE, LAKE, source_id=source_dir)
     return layers.answer_table(spark, ZONE_BURSTS_TABLE, ["PULocationID", "burst_start"])

@@ -8,22 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.config import DEFAULT_LAKE
 from cabflow.jobs import inputs
-from cabflow.plans import clustering, demand, revenue, routes, silver, traffic
+from cabflow.jobs.inputs import zoned_trips
+from cabflow.plans import clustering, demand, revenue, routes, traffic
 from cabflow.sinks.tables import publish_aggregate, read_table
 
 LAKE = DEFAULT_LAKE
-ZONES = ("PULocationID", "DOLocationID")
 FORECAST_FROM = datetime(2023, 5, 25)
 CLUSTERED_TABLE = f"{LAKE.silver()}_by_zone"
 REVENUE_CUBE_TABLE = f"{LAKE.gold_db}.revenue_cube"
 ROUTE_SUMMARIES_TABLE = f"{LAKE.gold_db}.monthly_routes"
 
 
-def zoned_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver rows of all yellow deliveries that keep both zones, computed without writing."""
-    return silver.zoned_silver_frame(inputs.yellow_bronze(spark, source_dir), ZONES)
-
-
 def taxis_on_road(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many taxis are on the road with passengers at any minute, per zone of pickup."""
     return traffic.taxis_on_road(zoned_trips(spark, source_dir))

@@ -7,7 +7,7 @@ from cabflow.__main__ import available_jobs, main
 
 def test_every_job_is_listed(capsys):
     jobs = available_jobs()
-    assert "build_gold" in jobs and "stream_bronze_to_silver" in jobs and len(jobs) == 71
+    assert "build_gold" in jobs and "stream_bronze_to_silver" in jobs and len(jobs) == 83
     assert main(["list"]) == 0
     assert "monthly_mean_total:" in capsys.readouterr().out
 

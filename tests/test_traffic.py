@@ -10,6 +10,7 @@ import pytest
 from edge_rows import YELLOW_SCHEMA, yellow_row
 from oracle import compare, expected_rows
 
+from cabflow.jobs import inputs
 from cabflow.jobs import traffic as jobs
 from cabflow.operators.changes import changed_rows
 from cabflow.operators.percentiles import exact_percentiles
@@ -60,7 +61,7 @@ def trips_at(spark, *times: tuple[str, str, int, int]):
         row = list(yellow_row(1, 1.0, 10.0 + i, f"2023-{pickup}", f"2023-{dropoff}", pu))
         row[8] = do
         rows.append(tuple(row))
-    return silver.zoned_silver_frame(bronze_frame({"made_up": spark.createDataFrame(rows, YELLOW_SCHEMA)}), jobs.ZONES)
+    return silver.zoned_silver_frame(bronze_frame({"made_up": spark.createDataFrame(rows, YELLOW_SCHEMA)}), inputs.ZONES)
 
 
 def test_minutes_on_the_road(spark):
