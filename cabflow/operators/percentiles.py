@@ -24,7 +24,7 @@ FEW_VALUES = 200_000
 PARTS, ACCURACY = 100, 1_000
 
 
-def _survey(value) -> list:
+def _sketches(value) -> list:
     shares = [i / PARTS for i in range(PARTS + 1)]
     return [F.approx_count_distinct(value).alias("_values"), F.percentile_approx(value, shares, ACCURACY).alias("_cuts")]
 
@@ -57,7 +57,7 @@ def exact_percentiles(
     Rows without a ``value`` do not count.  NaN lies above all numbers.  The number of groups must be small (months, say).
     """
     rows = rows.select(*keys, F.col(value).cast("double").alias(value)).filter(F.col(value).isNotNull())
-    first = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *_survey(value)).collect()
+    first = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *_sketches(value)).collect()
     sizes = {tuple(r[k] for k in keys): r["_rows"] for r in first}
 
     def narrowed(r: Row, percent: int, rank: int, before: int, inside: int, low: float | None, high: float | None) -> dict:
@@ -71,7 +71,7 @@ def exact_percentiles(
         near = _ranges(rows, open_ones, keys, value)
         inside = F.col("_low").isNull() | (F.col(value) >= F.col("_low"))
         counts = [F.count_if(~inside).alias("_before"), F.count_if(inside).alias("_inside")]
-        found = near.groupBy(*keys, "_percent", "_rank", "_low", "_high").agg(*counts, *_survey(F.when(inside, F.col(value)))).collect()
+        found = near.groupBy(*keys, "_percent", "_rank", "_low", "_high").agg(*counts, *_sketches(F.when(inside, F.col(value)))).collect()
         wanted = [w for w in wanted if w["settled"]]
         for r in found:
             if r["_before"] < r["_rank"] <= r["_before"] + r["_inside"]:
