@@ -10,7 +10,9 @@ shingles.  Each pair that meets there passes the length, positional and suffix
 filters and is then counted exactly, once.
 
 Shingles travel as packed arrays, one row for each block of texts and shingle
-bucket, so the shuffle costs about seven bytes a shingle.  They are compared by
+bucket, so the shuffle costs about seven bytes a shingle.  A shingle that several
+texts of a block have is sent once, with their number: one found in every text
+costs its bucket an entry for each block, not for each text.  They are compared by
 48-bit hashes; for a pair of texts of 1,000 shingles, the chance that a
 collision changes the count is below one in a hundred million.
 
@@ -39,6 +41,8 @@ WORDS = 5
 #: Shingles gathered before a task sends them on, and characters of text cut into shingles at once.
 BLOCK_SHINGLES = 500_000
 CUT_CHARS = 1 << 17
+#: Characters of text for each shingle bucket at most; about a sixth as many shingles meet there.
+BUCKET_CHARS = 48_000_000
 #: Texts of one candidate group compared in one task; larger groups are dealt in tiles.
 TILE_TEXTS = 4_000
 #: Hash ranges in which the suffix filter bounds the overlap.
@@ -97,30 +101,52 @@ def shingle_sets(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np.n
     return (key >> np.uint64(48)).astype(np.int64), key & _MASK
 
 
-_BLOCK_SCHEMA = "bucket int, block bigint, texts binary, low binary, high binary, ids binary, sizes binary, signs binary"
+_BLOCK_SCHEMA = "bucket int, block bigint, texts binary, low binary, high binary, counts binary, ids binary, sizes binary, signs binary"
+_BLOCK_COLUMNS = [part.split()[0] for part in _BLOCK_SCHEMA.split(", ")]
+
+
+def repeats(shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(order, counts)``: where the values that occur more than once stand, in order of value, and how often each occurs."""
+    order = np.argsort(shingle, kind="stable")
+    ordered = shingle[order]
+    start = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    counts = np.diff(np.append(start, len(ordered)))
+    return order[np.repeat(counts > 1, counts)], counts[counts > 1]
 
 
 def _blocks(buckets: int):
-    """Map side: pack the shingles of blocks of texts by bucket, after a header row with the block's texts."""
+    """Map side: pack the shingles of blocks of texts by bucket, after a header row with the block's texts.
+
+    In a bucket's row the shingles that one text of the block has come first, with
+    that text, then those that several have, with their number.  Which texts these
+    are stays in the header (``texts`` and ``counts``, in order of shingle).
+    """
 
     def send(number: int, ids: list, sizes: list, signs: list, texts: list, shingles: list) -> pa.RecordBatch:
         block = ((TaskContext.get().partitionId() + 1) << 24) | number
         text, shingle = np.concatenate(texts), np.concatenate(shingles)
-        bucket = (shingle % np.uint64(buckets)).astype(np.uint32)
-        order = np.argsort(bucket, kind="stable")
-        text, shingle, bounds = text[order], shingle[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+        again, counts = repeats(shingle)
+        head = (np.array(ids, np.int64), np.concatenate(sizes).astype(np.int64), np.concatenate(signs))
         rows: list[tuple] = [
-            (block % buckets, block, None, None, None, np.array(ids, np.int64).tobytes(), np.concatenate(sizes).astype(np.int64).tobytes(), np.concatenate(signs).tobytes())
+            (block % buckets, block, text[again].astype(np.uint16).tobytes(), None, None, counts.astype(np.uint32).tobytes(), *(x.tobytes() for x in head))
         ]
+        single = np.ones(len(shingle), bool)
+        single[again] = False
+        common = shingle[again[np.cumsum(counts) - 1]]
+        text, shingle = text[single], np.concatenate((shingle[single], common))
+        bucket = (shingle % np.uint64(buckets)).astype(np.uint32)
+        order = np.argsort(bucket, kind="stable")
+        shingle, bounds = shingle[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(bounds)):
             part = slice(bounds[b], bounds[b + 1])
-            steps = np.diff(text[part], prepend=0).astype(np.uint16)
+            at = order[part]
+            alone = np.searchsorted(at, len(text))
+            steps = np.diff(text[at[:alone]], prepend=0).astype(np.uint16)
             high = (shingle[part] >> np.uint64(32)).astype(np.uint16)
-            rows.append((int(b), block, steps.tobytes(), shingle[part].astype(np.uint32).tobytes(), high.tobytes(), None, None, None))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), pa.int64(), *[pa.binary()] * 6], strict=True)],
-            ["bucket", "block", "texts", "low", "high", "ids", "sizes", "signs"],
-        )
+            several = counts[at[alone:] - len(text)].astype(np.uint32)
+            rows.append((int(b), block, steps.tobytes(), shingle[part].astype(np.uint32).tobytes(), high.tobytes(), several.tobytes(), None, None, None))
+        kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 7]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], _BLOCK_COLUMNS)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, gathered, held = 0, 0, ([], [], [], [], [])
@@ -154,7 +180,7 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     """One bucket: for every block, its shingles that occur in two texts or more, with their number of texts."""
     head = rows[rows["ids"].notna()]
     rows = rows[rows["low"].notna()]
-    out = head.assign(counts=None)[["block", "texts", "low", "high", "counts", "ids", "sizes", "signs"]]
+    out = head[_BLOCK_COLUMNS[1:]]
     if not len(rows):
         return out
     low = [np.frombuffer(x, np.uint32) for x in rows["low"]]
@@ -162,8 +188,13 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     shingle |= np.concatenate([np.frombuffer(x, np.uint16) for x in rows["high"]]).astype(np.uint64) << np.uint64(32)
     ordered = np.sort(shingle)
     start = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-    count = np.diff(np.append(start, len(ordered)))
-    common, texts_with = ordered[start[count > 1]], count[count > 1]
+    count, different = np.diff(np.append(start, len(ordered))), ordered[start]
+    lo = 0
+    for part, several in zip(low, rows["counts"], strict=True):
+        lo += len(part)
+        more = np.frombuffer(several, np.uint32)  # each counted once so far
+        count[np.searchsorted(different, shingle[lo - len(more) : lo])] += more - 1
+    common, texts_with = different[count > 1], count[count > 1]
     if not len(common):
         return out
     at = np.minimum(np.searchsorted(common, shingle), len(common) - 1)
@@ -172,7 +203,8 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     for block, steps, part in zip(rows["block"], rows["texts"], low, strict=True):
         mine = hit[lo : lo + len(part)]
         if mine.any():
-            text = np.cumsum(np.frombuffer(steps, np.uint16), dtype=np.uint16)[mine]
+            text = np.cumsum(np.frombuffer(steps, np.uint16), dtype=np.uint16)
+            text = text[mine[: len(text)]]
             s, n = shingle[lo : lo + len(part)][mine], texts_with[at[lo : lo + len(part)][mine]]
             found.append((block, text.tobytes(), s.astype(np.uint32).tobytes(), (s >> np.uint64(32)).astype(np.uint16).tobytes(), n.astype(np.uint32).tobytes(), None, None, None))
         lo += len(part)
@@ -193,6 +225,12 @@ def _profiles(percent: int):
             text, count = _unpacked(rows["texts"], np.uint16), _unpacked(rows["counts"], np.uint32)
             shingle = _unpacked(rows["low"], np.uint32).astype(np.int64)
             shingle |= _unpacked(rows["high"], np.uint16).astype(np.int64) << 32
+            # The shingles of several texts, at the end of each row, take their texts from the header.
+            alone = np.concatenate([np.arange(len(x) // 4) < len(t) // 2 for x, t in zip(rows["low"], rows["texts"], strict=True)])
+            common = np.flatnonzero(~alone)
+            common = np.repeat(common[np.argsort(shingle[common])], np.frombuffer(head["counts"], np.uint32))
+            text = np.concatenate((text, np.frombuffer(head["texts"], np.uint16)))
+            shingle, count = (np.concatenate((x[alone], x[common])) for x in (shingle, count))
             held = np.bincount(text, minlength=len(ids))
             prefix = sizes + (-percent * sizes // 100) + 1 - (sizes - held)  # what the text's own shingles leave of it
             some = prefix[text] > 0
@@ -259,12 +297,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id reachable through links, its own included.
     """
     spark = docs.sparkSession
-    buckets = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(16 * int(spark.conf.get("spark.sql.shuffle.partitions")), chars // BUCKET_CHARS)
     blocks = texts.mapInArrow(_blocks(buckets), _BLOCK_SCHEMA)
-    back = blocks.groupBy("bucket").applyInPandas(
-        _shared, "block bigint, texts binary, low binary, high binary, counts binary, ids binary, sizes binary, signs binary"
-    )
+    back = blocks.groupBy("bucket").applyInPandas(_shared, _BLOCK_SCHEMA.partition(", ")[2])
     profiles = saved(
         back.groupBy("block").applyInPandas(
             _profiles(percent),
