@@ -8,7 +8,8 @@ Texts are equal when they are identical without their ASCII white space.
    here, so a text repeated a billion times costs one entry for each task.
 2. *Directory.*  Entries are counted by the leading bits of their hash.  Starting
    from one bucket, an overfull bucket is split in two by its next bit, and the
-   directory doubles when a bucket needs more bits than it has.
+   directory doubles when a bucket needs more bits than it has.  It stops at a
+   fixed size; beyond it every bucket is divided alike by the hash bits that follow.
 3. *Owners.*  The entries go to the task that owns their bucket.  It reads them in
    hash order and chains those with equal hashes; two entries are one text only
    if their bytes are the same.
@@ -37,6 +38,8 @@ from cabflow.llm.common import saved
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Entries in a bucket before it is split; fewer where that gives every task a few buckets.
 BUCKET_ENTRIES = 50_000
+#: Hash bits that the directory looks up at most, which bounds what is collected and broadcast.
+DIRECTORY_BITS = 16
 #: Compressed bytes of entries a task holds before it writes them.
 HELD_BYTES = 48 << 20
 #: Characters of kept texts a task gathers before it returns them.
@@ -148,18 +151,26 @@ def _owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done, strict=True), kinds, strict=True)], names)
 
 
-def _owned(entries: DataFrame, capacity: int) -> DataFrame:
-    """The entries in the tasks that own their buckets, in hash order."""
+def _owned(entries: DataFrame, capacity: int, most_bits: int = DIRECTORY_BITS) -> DataFrame:
+    """The entries in the tasks that own their buckets, in hash order.
+
+    The directory has at most ``2 ** most_bits`` prefixes, however many texts there are.
+    """
     spark = entries.sparkSession
     total = entries.count()
     capacity = max(1, min(capacity, total // (8 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
     # Four to eight prefixes for each bucket needed: the directory stays small beside the data.
-    bits = max(4, (4 * total // capacity).bit_length())
+    needed = max(4, (4 * total // capacity).bit_length())
+    bits = min(needed, most_bits)
+    finer = needed - bits  # doublings left to the bits after the prefix
     prefix = F.shiftrightunsigned("hash", 64 - bits).cast("int")
     counts = {r[0]: r[1] for r in entries.groupBy(prefix).count().collect()}
-    directory = build_directory(counts, bits, capacity)
+    directory = build_directory(counts, bits, capacity << finer)
     buckets = spark.createDataFrame(list(enumerate(directory.tolist())), "prefix int, bucket int")
     placed = entries.withColumn("prefix", prefix).join(F.broadcast(buckets), "prefix")
+    if finer:
+        following = F.shiftrightunsigned(F.shiftleft("hash", bits), 64 - finer)
+        placed = placed.withColumn("bucket", F.shiftleft(F.col("bucket").cast("bigint"), finer) + following)
     return placed.drop("prefix").repartition("bucket").sortWithinPartitions("hash")
 
 
