@@ -40,16 +40,18 @@ def discard(df: DataFrame) -> None:
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+def bounded_sample(rows: DataFrame, limit: int, *keys: str, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """At most ``limit`` rows, those with the smallest hash of ``keys``.
 
     A share of the hash range is cut first, so that only about ``limit`` rows
-    are ever sorted, however large the table is.
+    are ever sorted, however large the table is.  ``prepare`` changes the rows
+    of that share before they are gathered, for instance from texts to features.
     """
     total = rows.count()
     share = min(1.0, (1.2 * limit + 50) / max(total, 1))
     order = F.xxhash64(*keys)
     near = rows if share == 1.0 else rows.filter(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30)))
+    near = prepare(near) if prepare else near
     return near.orderBy(F.pmod(order, F.lit(1 << 30)), *keys).limit(limit)
 
 

@@ -13,6 +13,9 @@ trusted texts above any of its scores bounds the part of the mixture that is goo
 Features are how often each pair of neighbouring character classes occurs, and how
 long and how repetitive the text is.  Null and empty texts are scored like any
 other, from empty features.  Without trusted texts every score is 0.5.
+
+Features for learning are made where the texts are read, so the fit holds rows of
+a fixed size, however long the texts are.  Ids that repeat count with each of their texts.
 """
 
 from __future__ import annotations
@@ -118,21 +121,34 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     return float(np.clip(above_mixed[at] / above_good[at], 0.05, 0.98))
 
 
-def fit(good: list[str], mixed: list[str]) -> QualityModel:
-    """Learn from trusted good texts and a mixture of unlabelled ones."""
-    if len(good) < 4 or len(mixed) < 4:
+def fit(trusted: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+    """Learn from the :func:`features` of trusted good texts and of a mixture of unlabelled ones."""
+    if len(trusted) < 4 or len(unlabelled) < 4:
         return QualityModel(np.zeros(N_FEATURES, np.float32), 0.0, 0.5)
-    trusted, unlabelled = (np.concatenate([features(part) for _, part in text_chunks(t)]) for t in (good, mixed))
     prior = estimate_prior(trusted, unlabelled)
     return QualityModel(*_fit(trusted, unlabelled, prior), prior)
 
 
+def _described(texts: DataFrame, id_col: str) -> DataFrame:
+    """The id and the packed features of every text."""
+
+    def describe(part: list[str | None]) -> dict:
+        return {"data": [row.tobytes() for _, chunk in text_chunks(part) for row in features(chunk)]}
+
+    kind = texts.schema[id_col].dataType.simpleString()
+    return map_texts(texts, "text", [id_col], f"`{id_col}` {kind}, data binary", describe)
+
+
+def _matrix(described: DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(r[0] for r in described.select("data").collect()), np.float32).reshape(-1, N_FEATURES)
+
+
 def train(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Fit on at most :data:`TRUSTED` texts whose ids are in ``trusted`` and :data:`UNLABELLED` of all texts."""
     texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text"))
     chosen = bounded_sample(trusted.select(id_col).distinct(), TRUSTED, id_col)
-    good = [r[0] for r in texts.join(F.broadcast(chosen), id_col).select("text").collect()]
-    return fit(good, [r[1] for r in bounded_sample(texts, UNLABELLED, id_col).collect()])
+    good = _described(texts.join(F.broadcast(chosen), id_col), id_col).orderBy(F.xxhash64(id_col), "data").limit(TRUSTED)
+    return fit(_matrix(good), _matrix(bounded_sample(texts, UNLABELLED, id_col, prepare=lambda rows: _described(rows, id_col))))
 
 
 def score_texts(docs: DataFrame, model: QualityModel, keep: list[str | Column], kept_schema: str, text_col: str = "text") -> DataFrame:

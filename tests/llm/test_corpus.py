@@ -64,6 +64,23 @@ def test_near_duplicates_equal_brute_force(docs, nothing):
     assert shingle_join.near_duplicates(nothing).isEmpty()
 
 
+def test_a_line_in_every_text_is_sent_once_a_block(spark):
+    """Made-up texts with one footer: groups equal brute force, and a bucket gets the footer's shingles once from each task."""
+    rng = random.Random(4)
+    footer = " ".join(f"footer{i}" for i in range(30))
+    bodies = [[f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(0, 120))] for _ in range(60)]
+    bodies += [[*b[:-1], "changed"] for b in bodies[:40]] + bodies[:10]
+    texts = [" ".join([*b, footer]) for b in bodies]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    lowest = components(range(len(sets)), [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(table).collect()}
+    assert found == {i: (len(s), lowest[i]) for i, s in enumerate(sets)}
+    alike = spark.createDataFrame([(i, footer) for i in range(90)], "doc_id bigint, text string").repartition(3)
+    sent = alike.mapInArrow(shingle_join._blocks(4), shingle_join._BLOCK_SCHEMA).filter("low is not null")
+    assert sent.selectExpr("sum(octet_length(low)) / 4").first()[0] == 3 * 26
+
+
 def test_near_copies_leave_by_row_where_ids_are_reused(spark):
     other = " ".join(f"other{i}" for i in range(120))
     rows = [(1, PROSE), (2, PROSE + " end"), (2, other), (3, other + " end"), (4, "one"), (4, "two"), (5, PROSE + " a"), (5, PROSE + " b"), (None, "three")]
@@ -90,6 +107,16 @@ def test_distinct_rows_keep_whole_rows(docs, nothing):
     assert exact_dedup.distinct_rows(nothing).isEmpty()
 
 
+def test_buckets_beyond_the_directory_are_divided_by_the_next_bits(spark):
+    hashes = spark.range(40_000).select(F.xxhash64("id").alias("hash")).unionByName(spark.range(50).select(F.lit(7).cast("bigint").alias("hash")))
+    owned = exact_dedup._owned(hashes, 100, most_bits=2).groupBy("bucket", "hash").count().collect()
+    sizes = defaultdict(int)
+    for r in owned:
+        sizes[r.bucket] += r["count"] if r.hash != 7 else 0
+    assert len(owned) == 40_001 and sum(r["count"] for r in owned) == 40_050  # no hash in two buckets, none lost
+    assert len(sizes) > 400 and max(sizes.values()) <= 130
+
+
 def test_directory_splits_only_overfull_buckets():
     directory = exact_dedup.build_directory({0: 9, 1: 9, 12: 1}, 4, 10)
     assert directory[0] != directory[1] and len(set(directory[8:])) == 1
@@ -193,14 +220,19 @@ def test_ngrams_lie_inside_words():
     assert not len(toxicity.text_ngrams(" \n"))
 
 
-def test_quality_is_learned_without_bad_examples(docs):
+def test_quality_is_learned_without_bad_examples(spark, docs):
     rng = np.random.default_rng(1)
     good = lambda: " ".join(rng.choice(["plain", "prose", "with", "words."], 60))
     bad = lambda: " ".join(rng.choice(["BUY!!", "$$$", "NOW!!"], 60))
-    model = quality.fit([good() for _ in range(200)], [good() if i % 3 else bad() for i in range(600)])
+    model = quality.fit(quality.features([good() for _ in range(200)]), quality.features([good() if i % 3 else bad() for i in range(600)]))
     assert abs(model.prior - 2 / 3) < 0.15
     assert model.scores([good()])[0] > 0.5 > model.scores([bad()])[0]
     assert quality.score_texts(docs, model, ["doc_id"], "doc_id bigint").filter("score between 0 and 1").count() == len(TEXTS)
+    texts = [good() if i % 3 else bad() for i in range(300)]
+    table = spark.createDataFrame([(i, t, "xx", 0.0) for i, t in enumerate(texts)], SCHEMA).unionByName(docs)
+    learned = quality.train(table, table.filter("doc_id % 3 = 1 and doc_id > 20"))
+    assert learned.scores([good()])[0] > learned.scores([bad()])[0]
+    assert quality.train(docs.limit(0), docs).scores(["any text"]).tolist() == [0.5]
 
 
 def test_main_text_leaves_out_what_surrounds_it():
