@@ -34,7 +34,7 @@ def without_keys_of(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def insert_absent(
-    incoming: DataFrame, existing: DataFrame, keys: Sequence[str] | None = None, small: bool = False
+    incoming: DataFrame, existing: DataFrame, keys: Sequence[str] | None = None, small: bool = False, distinct: bool = False
 ) -> DataFrame:
     """Rows of ``incoming`` (deduplicated) that ``existing`` does not hold yet.
 
@@ -44,10 +44,10 @@ def insert_absent(
     An anti-join can only broadcast its right side, here the large one.  Pass
     ``small`` when ``incoming`` is known to fit a broadcast: it is then sent to
     ``existing``, which is scanned without a shuffle, and compared with the
-    few rows that match.
+    few rows that match.  Pass ``distinct`` when no key repeats in ``incoming``.
     """
     keys = list(keys or incoming.columns)
-    fresh = incoming.dropDuplicates(keys) if keys != list(incoming.columns) else incoming.dropDuplicates()
+    fresh = incoming if distinct else incoming.dropDuplicates(keys)
     if small:
         batch = F.broadcast(fresh.select(*keys)).alias("_r")
         existing = existing.alias("_l").join(batch, null_safe_match(keys), "left_semi")

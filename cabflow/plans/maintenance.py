@@ -40,11 +40,8 @@ from cabflow.config import (
     silver_columns,
 )
 from cabflow.functions.calendar import in_period_range
-from cabflow.functions.rules import cleaning_rules
-from cabflow.operators.filters import apply_rules
 from cabflow.operators.merge import insert_absent, latest_per_key, null_safe_match, upsert_latest
 from cabflow.plans.bronze import bronze_frame, build_bronze, ingest_new_files, reload_file_period
-from cabflow.operators.projections import typed_trips
 from cabflow.plans.gold import MONTH_KEYS, build_gold
 from cabflow.plans.silver import build_silver, read_silver, silver_frame, zoned_silver_frame
 from cabflow.sinks.tables import (
@@ -164,11 +161,23 @@ def merge_into_silver(
     inserts nothing.  A batch counted at :data:`BROADCAST_ROWS` or fewer is
     broadcast, so silver is not shuffled for it.  ``table_name`` names another
     silver table than the lake's, and ``zones`` the zone columns that it keeps.
+
+    The batch is cleaned once, into a staging table of its own beside silver,
+    which is dropped at the end; one left by an interrupted merge is overwritten.
     """
     name = table_name or lake.silver(fleet)
-    passing = apply_rules(typed_trips(incoming, fleet, keep=zones), cleaning_rules(fleet, served))
+    batch_name = f"{name}__incoming"
+    batch = stage(zoned_silver_frame(incoming, zones, fleet, served), batch_name, (), lake.table_format)
+    try:
+        return _insert_batch(batch, name, fleet, zones)
+    finally:
+        drop_staged(spark, batch_name)
+
+
+def _insert_batch(batch: DataFrame, name: str, fleet: Fleet, zones: Sequence[str]) -> int:
+    """Append the rows of ``batch``, clean and distinct, that the silver table ``name`` lacks."""
     pickup = F.col(fleet.pickup)
-    extent = passing.groupBy(*MONTH_KEYS).agg(
+    extent = batch.groupBy(*MONTH_KEYS).agg(
         F.count(F.lit(1)).alias("rows"), F.min(pickup).alias("first"), F.max(pickup).alias("last")
     )
     months = extent.collect()  # one row per pickup month
@@ -176,10 +185,11 @@ def merge_into_silver(
         return 0
     first, last = min(r["first"] for r in months), max(r["last"] for r in months)
     in_reach = (pickup >= F.lit(first.isoformat()).cast("timestamp_ntz")) & (pickup <= F.lit(last.isoformat()).cast("timestamp_ntz"))
-    existing = spark.table(name).filter(_in_months((r[TRIP_YEAR_COL], r[TRIP_MONTH_COL]) for r in months) & in_reach)
+    existing = batch.sparkSession.table(name).filter(_in_months((r[TRIP_YEAR_COL], r[TRIP_MONTH_COL]) for r in months) & in_reach)
     small = sum(r["rows"] for r in months) <= BROADCAST_ROWS
     inserted = Observation("silver_merge")
-    fresh = insert_absent(zoned_silver_frame(incoming, zones, fleet, served), existing.select(*silver_columns(fleet), *zones), small=small)
+    columns = [*silver_columns(fleet), *zones]
+    fresh = insert_absent(batch.select(*columns), existing.select(*columns), small=small, distinct=True)
     append_rows(fresh.observe(inserted, F.count(F.lit(1)).alias("rows")), name)
     return int(inserted.get["rows"])
 

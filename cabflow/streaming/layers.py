@@ -235,7 +235,7 @@ def start_landing_to_bronze(
 
 
 def _merge_batches(silver_table: str, lake: Lake, fleet: Fleet, zones: Sequence[str]):
-    """The micro-batch is read twice: once for its pickup months (one column), once to merge."""
+    """Each micro-batch is read once: cleaned into a staging table, then merged from there."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into_silver(batch.sparkSession, batch, lake, fleet, table_name=silver_table, zones=zones)
