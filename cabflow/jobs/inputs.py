@@ -30,8 +30,12 @@ REMOTE_FILES = "remote_files"
 LANDED_FILES = "landed_files"
 
 
+def table_path(source_dir: str, name: str) -> str:
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(source_dir, name))
 
 
 def yellow_layouts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -25,7 +25,8 @@ HOURLY_ANSWER_TABLE = f"{LAKE.gold('hourly_mean_passengers')}_stream"
 
 
 def _delivery_streams(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: layers.file_stream(spark, source_dir, f"{name}.parquet") for name in inputs.YELLOW_LAYOUTS}
+    """Both yellow layouts as streams; like any table, each is one file or a folder of files."""
+    return {name: layers.file_stream(spark, inputs.table_path(source_dir, name), "*") for name in inputs.YELLOW_LAYOUTS}
 
 
 def stream_landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

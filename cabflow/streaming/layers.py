@@ -151,6 +151,14 @@ def stream_owner(spark: SparkSession, table: str) -> str:
     return _table_property(spark, table, OWNER_PROPERTY) or ""
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file on the filesystem that Spark reads it from."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    found = location.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(location)
+    return found is not None and len(found) == 1 and found[0].isFile()
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,
@@ -160,8 +168,11 @@ def file_stream(
     """Stream the Parquet files of ``folder`` matching ``file_glob``, with their own schema.
 
     A file source needs its schema up front; it is read once from the footers
-    of the files present now.
+    of the files present now.  It also needs a folder: where ``folder`` is a
+    single file, its own folder is watched for that name.
     """
+    if _is_file(spark, folder):
+        folder, _, file_glob = folder.rpartition("/")
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from edge_rows import YELLOW_SCHEMA, yellow_row
+from edge_rows import EDGE_ROWS, YELLOW_SCHEMA, edge_deliveries, yellow_row
 from pyspark.sql import functions as F
 
 from cabflow.config import Lake
+from cabflow.jobs import inputs, streams
 from cabflow.operators.projections import normalize_types, rename_drifted_columns
 from cabflow.plans.bronze import bronze_frame, read_bronze
 from cabflow.plans.gold import monthly_mean_total
@@ -132,3 +133,19 @@ def test_restarted_bronze_stream_shows_a_new_column(spark, fresh_dir):
     stream = spark.readStream.schema(wider.schema).parquet(str(feed))
     layers.start_landing_to_bronze(spark, {"feed": stream}, lake.bronze(), str(feed), lake)
     assert sorted((r.surge for r in spark.table(lake.bronze()).collect()), key=str) == [1.5, None]
+
+
+def _tables_in_folders(spark, root) -> str:
+    """A source folder in which each table is a folder of several files; the trips are made up."""
+    trips = edge_deliveries(spark)
+    trips.repartition(3).write.parquet(f"{root}/yellow_trips.parquet")
+    older = trips.withColumnRenamed("airport_fee", "Airport_fee").withColumns({"extra_note": F.lit("note"), "VendorID": F.lit(7)})
+    older.repartition(2).write.parquet(f"{root}/yellow_trips_alt.parquet")
+    return str(root)
+
+
+def test_bronze_stream_reads_tables_of_several_files(spark, fresh_dir):
+    source = _tables_in_folders(spark, fresh_dir)
+    streamed = streams.stream_landing_to_bronze(spark, source).drop("_ingestion_timestamp")
+    assert streamed.count() == 2 * len(EDGE_ROWS)
+    assert _same_rows(streamed, inputs.yellow_bronze(spark, source).drop("_ingestion_timestamp"))
