@@ -19,7 +19,8 @@ persistent catalog (Hive metastore) namespaces keep their usual location.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -64,6 +65,33 @@ def _prepare(spark: SparkSession, name: str) -> None:
         ensure_namespace(spark, ns)
 
 
+OPEN_FILES_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+#: Partitions that a task keeps a file open for; only a task that meets more sorts the rest of its rows.
+OPEN_FILES = 16
+
+
+@contextmanager
+def files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Let each task of a partitioned write keep one open file per partition.
+
+    Spark otherwise sorts all rows of a task by partition first, which takes
+    memory for whole rows, growing with the task's input.  Deliveries fall in a
+    few months.  A number that the session already names is left alone.
+    """
+    current = spark.conf.get(OPEN_FILES_KEY, None)
+    if current not in (None, "0"):
+        yield
+        return
+    spark.conf.set(OPEN_FILES_KEY, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        if current is None:
+            spark.conf.unset(OPEN_FILES_KEY)
+        else:
+            spark.conf.set(OPEN_FILES_KEY, current)
+
+
 def overwrite_table(
     df: DataFrame,
     name: str,
@@ -89,7 +117,8 @@ def overwrite_table(
         writer = writer.partitionBy(*partition_by).option(PARTITION_OVERWRITE_MODE, "dynamic")
     if path:
         writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    with files_kept_open(spark):
+        writer.saveAsTable(name)
 
 
 def publish_aggregate(df: DataFrame, name: str, table_format: str = "parquet") -> None:
@@ -125,13 +154,15 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     ordered = df.select(*table_columns(spark, name))
     if _overwrites_dynamically(spark, name):
-        ordered.write.mode("overwrite").insertInto(name)
+        with files_kept_open(spark):
+            ordered.write.mode("overwrite").insertInto(name)
         return
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
-        ordered.write.mode("overwrite").insertInto(name)
+        with files_kept_open(spark):
+            ordered.write.mode("overwrite").insertInto(name)
     finally:
         if previous is None:
             spark.conf.unset(key)
@@ -166,7 +197,8 @@ def _sql_literal(value: object) -> str:
 def append_rows(df: DataFrame, name: str) -> None:
     """Append ``df`` to an existing table; only the partitions receiving rows get new files."""
     spark = df.sparkSession
-    df.select(*table_columns(spark, name)).write.mode("append").insertInto(name)
+    with files_kept_open(spark):
+        df.select(*table_columns(spark, name)).write.mode("append").insertInto(name)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

@@ -58,7 +58,14 @@ from cabflow.plans.gold import hourly_mean_passengers, monthly_mean_total
 from cabflow.plans.maintenance import merge_into_silver
 from cabflow.plans.silver import zoned_silver_frame
 from cabflow.plans.traffic import zone_bursts
-from cabflow.sinks.tables import add_missing_columns, application_root, checkpoint_root, ensure_namespace, overwrite_table
+from cabflow.sinks.tables import (
+    add_missing_columns,
+    application_root,
+    checkpoint_root,
+    ensure_namespace,
+    files_kept_open,
+    overwrite_table,
+)
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -242,7 +249,10 @@ def start_landing_to_bronze(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(_trigger(writer, available_now).toTable(table_name), wait and available_now, spark, table_name)
+    # A started query keeps the settings its session had at that moment.
+    with files_kept_open(spark):
+        query = _trigger(writer, available_now).toTable(table_name)
+    return _run(query, wait and available_now, spark, table_name)
 
 
 def _merge_batches(silver_table: str, lake: Lake, fleet: Fleet, zones: Sequence[str]):

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 from edge_rows import YELLOW_SCHEMA, edge_deliveries, yellow_row
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cabflow.config import DEFAULT_LAKE, Lake, Period
@@ -282,3 +283,22 @@ def test_corrections_outlast_a_reload_and_a_replay(spark, sf001):
     for again in (lambda: plans.reprocess_file_period(spark, layouts, Period(2023, 3), lake), lambda: plans.replay_from_landing(spark, layouts, lake)):
         again()
         assert sorted(map(str, silver.read_silver(spark, lake.silver()).collect())) == corrected
+
+
+def test_partitioned_writes_do_not_sort_their_rows(spark, monkeypatch):
+    name = "sink_checks.unsorted"
+    rows = spark.range(40).select(F.col("id"), (F.col("id") % 20).cast("int").alias("p"))
+    tables.overwrite_table(rows, name, ["p"])
+    before, plans_seen, insert = spark.conf.get(tables.OPEN_FILES_KEY, None), [], DataFrameWriter.insertInto
+
+    def explained(writer, table, overwrite=None):
+        plans_seen.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT id, CAST(id % 20 AS INT) FROM range(40)").first()[0])
+        insert(writer, table, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explained)
+    tables.append_rows(rows, name)
+    tables.overwrite_partitions(rows.filter("p = 3"), name)
+    assert len(plans_seen) == 2 and not any("Sort" in plan for plan in plans_seen)
+    assert spark.conf.get(tables.OPEN_FILES_KEY, None) == before
+    # More partitions than files kept open: every row arrives all the same.
+    assert sorted(r.id for r in spark.table(name).collect()) == sorted([*range(40), *(i for i in range(40) if i % 20 != 3)])
