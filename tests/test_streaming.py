@@ -149,3 +149,8 @@ def test_bronze_stream_reads_tables_of_several_files(spark, fresh_dir):
     streamed = streams.stream_landing_to_bronze(spark, source).drop("_ingestion_timestamp")
     assert streamed.count() == 2 * len(EDGE_ROWS)
     assert _same_rows(streamed, inputs.yellow_bronze(spark, source).drop("_ingestion_timestamp"))
+
+
+def test_silver_stream_reads_tables_of_several_files(spark, fresh_dir):
+    source = _tables_in_folders(spark, fresh_dir)
+    assert _same_rows(streams.stream_bronze_to_silver(spark, source), inputs.yellow_silver(spark, source))
