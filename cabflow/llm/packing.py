@@ -16,6 +16,7 @@ each on their own.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -23,11 +24,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cabflow.llm.bpe import byte_letters
+
 WINDOW = 4096
 END_TOKEN = 2
 #: Tokens a task gathers before it packs, and those it then keeps back for a better fit.
@@ -35,24 +40,42 @@ POOL_TOKENS = 6_000_000
 KEPT_BACK = 64 * WINDOW
 #: Encoded words kept by a process.
 CACHED = 400_000
-#: ASCII marks that the vocabulary always parts from the letters before them.
-MARKS = ".,;:!?*#$%&|()"
+#: How the vocabulary cuts a word in lower case.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Words of visible Latin characters, whose lower case is one character for each.
+LATIN = regex.compile("[!-~\u00a1-\u012f\u0131-\u017f]+")
+WORD_END = "</w>"
 
 
 class WordEncoder:
-    """Encodes whole texts word by word with a vocabulary that never joins tokens across white space."""
+    """Encodes whole texts word by word with a vocabulary that never joins tokens across white space.
+
+    Latin words go to ``tiktoken``, which takes a fraction of the time for a
+    single word.  There a space stands for the end of a word.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        letters, self.special = byte_letters(), [t["content"] for t in spec["added_tokens"]]
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in self.special:
+                stem = token.removesuffix(WORD_END)
+                ranks[bytes(letters[c] for c in stem) + b" " * (stem != token)] = i
+        self.latin = tiktoken.Encoding(path, pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {"": b""}
 
-    def _ids(self, part: str) -> bytes:
-        found = self.known.get(part)
-        if found is None:
-            found = self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        return found
+    def _ids(self, word: str) -> bytes:
+        if LATIN.fullmatch(word) and not any(s in word for s in self.special):
+            low = word.lower()
+            ids = self.latin.encode_ordinary((low if low.isalpha() else " ".join(PIECES.findall(low))) + " ")
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
@@ -66,12 +89,7 @@ class WordEncoder:
             known.clear()
             known[""] = b""
         for word in set(words).difference(known):
-            stem = word.rstrip(MARKS)
-            # Letters, then marks: encoded apart.  Lower case turns some letters into a letter and an accent, which joins the mark.
-            if stem.lower().isalpha() and stem.isalpha() and (stem != word or stem.isascii()):
-                known[word] = self._ids(stem.lower() if stem.isascii() else stem) + self._ids(word[len(stem) :])
-            else:
-                known[word] = self._ids(word)
+            known[word] = self._ids(word)
         return b"".join(map(known.__getitem__, words))
 
 

@@ -374,3 +374,10 @@ def test_pipeline_from_end_to_end(spark, tmp_path):
     assert {(r.doc_id, r.lang, r._row) for r in docs.collect()} == {(0, "xx", 0), (5, "xx", 5), (7, "xx", 7)}
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {0, 5, 7} and sum(r.length for r in packed) == sum({r.doc_id: r.doc_tokens for r in packed}.values())
+
+
+def test_latin_words_are_encoded_without_the_general_library():
+    encode = packing.WordEncoder(vocabulary("word_bpe_49k.json"))
+    library, encode.tokenizer = encode.tokenizer, None
+    for text in ("Nothing new; it'LL do.", "Äpfel, ÇA VA?! 12½ km²", "a\nb's--c"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
