@@ -6,7 +6,7 @@ from edge_rows import EDGE_ROWS, YELLOW_SCHEMA, edge_deliveries, yellow_row
 from pyspark.sql import functions as F
 
 from cabflow.config import Lake
-from cabflow.jobs import inputs, streams
+from cabflow.jobs import inputs, questions, streams
 from cabflow.operators.projections import normalize_types, rename_drifted_columns
 from cabflow.plans.bronze import bronze_frame, read_bronze
 from cabflow.plans.gold import monthly_mean_total
@@ -154,3 +154,8 @@ def test_bronze_stream_reads_tables_of_several_files(spark, fresh_dir):
 def test_silver_stream_reads_tables_of_several_files(spark, fresh_dir):
     source = _tables_in_folders(spark, fresh_dir)
     assert _same_rows(streams.stream_bronze_to_silver(spark, source), inputs.yellow_silver(spark, source))
+
+
+def test_hourly_stream_reads_tables_of_several_files(spark, fresh_dir):
+    source = _tables_in_folders(spark, fresh_dir)
+    assert _same_rows(streams.stream_hourly_mean_passengers(spark, source), questions.hourly_mean_passengers(spark, source))
