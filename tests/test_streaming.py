@@ -159,3 +159,8 @@ def test_silver_stream_reads_tables_of_several_files(spark, fresh_dir):
 def test_hourly_stream_reads_tables_of_several_files(spark, fresh_dir):
     source = _tables_in_folders(spark, fresh_dir)
     assert _same_rows(streams.stream_hourly_mean_passengers(spark, source), questions.hourly_mean_passengers(spark, source))
+
+
+def test_monthly_stream_reads_tables_of_several_files(spark, fresh_dir):
+    source = _tables_in_folders(spark, fresh_dir)
+    assert _same_rows(streams.stream_monthly_mean_total(spark, source), questions.monthly_mean_total(spark, source))
