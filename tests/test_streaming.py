@@ -11,6 +11,7 @@ from cabflow.operators.projections import normalize_types, rename_drifted_column
 from cabflow.plans.bronze import bronze_frame, read_bronze
 from cabflow.plans.gold import monthly_mean_total
 from cabflow.plans.silver import read_silver, silver_frame
+from cabflow.plans.traffic import zone_bursts
 from cabflow.streaming import layers
 
 LAKE = Lake(bronze_db="stream_bronze", silver_db="stream_silver", gold_db="stream_gold")
@@ -164,3 +165,8 @@ def test_hourly_stream_reads_tables_of_several_files(spark, fresh_dir):
 def test_monthly_stream_reads_tables_of_several_files(spark, fresh_dir):
     source = _tables_in_folders(spark, fresh_dir)
     assert _same_rows(streams.stream_monthly_mean_total(spark, source), questions.monthly_mean_total(spark, source))
+
+
+def test_burst_stream_reads_tables_of_several_files(spark, fresh_dir):
+    source = _tables_in_folders(spark, fresh_dir)
+    assert _same_rows(streams.stream_zone_bursts(spark, source), zone_bursts(inputs.zoned_trips(spark, source)))
