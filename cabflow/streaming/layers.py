@@ -132,6 +132,12 @@ def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
     return None
 
 
+def _holds_rows(spark: SparkSession, table: str) -> bool:
+    """Whether ``table`` has any row in the files it has now."""
+    spark.catalog.refreshTable(table)
+    return not spark.table(table).isEmpty()
+
+
 def claim_sink(spark: SparkSession, schema_of: DataFrame, table: str, partitions, base: str, fmt: str) -> str:
     """The checkpoint of the stream writing ``table``.
 
@@ -140,11 +146,12 @@ def claim_sink(spark: SparkSession, schema_of: DataFrame, table: str, partitions
     from it, with any column its files have since gained added to the table.
     Otherwise this is a new generation: the table is replaced by an
     empty one with the stream's schema, and a fresh checkpoint below ``base``
-    is recorded as its owner.
+    is recorded as its owner.  So is a table without rows: if its files were
+    removed, the old checkpoint would never deliver their rows again.
     """
     ensure_namespace(spark, table.split(".")[0])
     owner = _table_property(spark, table, OWNER_PROPERTY)
-    if owner and owner.startswith(base + "/"):
+    if owner and owner.startswith(base + "/") and _holds_rows(spark, table):
         add_missing_columns(spark, table, schema_of)
         return owner
     checkpoint = f"{base}/{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from cabflow.plans.bronze import bronze_frame, read_bronze
 from cabflow.plans.gold import monthly_mean_total
 from cabflow.plans.silver import read_silver, silver_frame
 from cabflow.plans.traffic import zone_bursts
+from cabflow.sinks.tables import overwrite_table
 from cabflow.streaming import layers
 
 LAKE = Lake(bronze_db="stream_bronze", silver_db="stream_silver", gold_db="stream_gold")
@@ -170,3 +171,24 @@ def test_monthly_stream_reads_tables_of_several_files(spark, fresh_dir):
 def test_burst_stream_reads_tables_of_several_files(spark, fresh_dir):
     source = _tables_in_folders(spark, fresh_dir)
     assert _same_rows(streams.stream_zone_bursts(spark, source), zone_bursts(inputs.zoned_trips(spark, source)))
+
+
+def _lose_files(spark, table) -> None:
+    """Leave ``table`` in the catalog, with the checkpoint that owns it, but without its files."""
+    owner, schema = layers.stream_owner(spark, table), spark.table(table).schema
+    overwrite_table(spark.createDataFrame([], schema), table)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{layers.OWNER_PROPERTY}' = '{owner}')")
+
+
+def test_silver_stream_starts_over_where_bronze_lost_its_files(spark, fresh_dir):
+    source = _tables_in_folders(spark, fresh_dir)
+    streams.stream_landing_to_bronze(spark, source)
+    _lose_files(spark, streams.STREAMED_BRONZE_TABLE)
+    assert _same_rows(streams.stream_bronze_to_silver(spark, source), inputs.yellow_silver(spark, source))
+
+
+def test_silver_stream_starts_over_where_silver_lost_its_files(spark, fresh_dir):
+    source = _tables_in_folders(spark, fresh_dir)
+    streams.stream_bronze_to_silver(spark, source)
+    _lose_files(spark, streams.STREAMED_SILVER_TABLE)
+    assert _same_rows(streams.stream_bronze_to_silver(spark, source), inputs.yellow_silver(spark, source))
