@@ -156,10 +156,14 @@ def claim_sink(spark: SparkSession, schema_of: DataFrame, table: str, partitions
         return owner
     checkpoint = f"{base}/{uuid.uuid4().hex}"
     overwrite_table(spark.createDataFrame([], schema_of.schema), table, partitions, None, fmt)
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = '{checkpoint}')")
+    _record_owner(spark, table, checkpoint)
     return checkpoint
 
 
+def _record_owner(spark: SparkSession, table: str, checkpoint: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = '{checkpoint}')")
+
+
 def stream_owner(spark: SparkSession, table: str) -> str:
     """The checkpoint owning a stream table (its generation), or an empty string."""
     return _table_property(spark, table, OWNER_PROPERTY) or ""
@@ -305,9 +309,12 @@ def start_bronze_to_silver(
     return _run(_trigger(writer, available_now).start(), wait and available_now, spark, silver_table)
 
 
-def _replace_answer(name: str, table_format: str):
+def _replace_answer(name: str, table_format: str, checkpoint: str):
+    """Each batch replaces the whole table, and with it the record of its owner."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_table(batch, name, (), None, table_format)
+        _record_owner(batch.sparkSession, name, checkpoint)
 
     return write
 
@@ -331,7 +338,8 @@ def start_question(
     The silver table only receives rows it did not hold, so the aggregate
     needs no deduplication of its own; its state (integer sums and counts per
     month or hour) lives in the checkpoint, so a restart resumes without
-    counting a row twice.  ``source_id`` names the deliveries upstream, as in
+    counting a row twice.  The answer table is there, empty, before silver has
+    any row.  ``source_id`` names the deliveries upstream, as in
     :func:`start_bronze_to_silver`.
     """
     rows = table_stream(spark, silver_table)
@@ -343,11 +351,11 @@ def start_question(
         answer = zone_bursts(rows)
     else:
         raise ValueError(f"unknown question {question!r}")
-    ensure_namespace(spark, table_name.split(".")[0])
-    checkpoint = stream_checkpoint(spark, query_name or question, source_id, stream_owner(spark, silver_table), table_name)
+    base = stream_checkpoint(spark, query_name or question, source_id, stream_owner(spark, silver_table), table_name)
+    checkpoint = claim_sink(spark, answer, table_name, (), base, lake.table_format)
     writer = (
         answer.writeStream.outputMode("complete")
-        .foreachBatch(_replace_answer(table_name, lake.table_format))
+        .foreachBatch(_replace_answer(table_name, lake.table_format, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     # A started query keeps the settings its session had at that moment.

@@ -192,3 +192,23 @@ def test_silver_stream_starts_over_where_silver_lost_its_files(spark, fresh_dir)
     streams.stream_bronze_to_silver(spark, source)
     _lose_files(spark, streams.STREAMED_SILVER_TABLE)
     assert _same_rows(streams.stream_bronze_to_silver(spark, source), inputs.yellow_silver(spark, source))
+
+
+def _uncounted_deliveries(spark, root) -> str:
+    """A source folder of made-up trips without passengers, none of which belongs in silver."""
+    trip = yellow_row(1, 0.0, 10.0, "2023-05-10 08:00:00", "2023-05-10 08:05:00", file_month=5)
+    for name in inputs.YELLOW_LAYOUTS:
+        spark.createDataFrame([trip], YELLOW_SCHEMA).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
+
+
+def test_hourly_stream_answers_without_silver_rows(spark, fresh_dir):
+    spark.sql(f"DROP TABLE IF EXISTS {streams.HOURLY_ANSWER_TABLE}")
+    assert streams.stream_hourly_mean_passengers(spark, _uncounted_deliveries(spark, fresh_dir)).isEmpty()
+
+
+def test_hourly_stream_starts_over_where_the_answer_lost_its_files(spark, fresh_dir):
+    source = _tables_in_folders(spark, fresh_dir)
+    streams.stream_hourly_mean_passengers(spark, source)
+    _lose_files(spark, streams.HOURLY_ANSWER_TABLE)
+    assert _same_rows(streams.stream_hourly_mean_passengers(spark, source), questions.hourly_mean_passengers(spark, source))
