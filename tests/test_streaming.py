@@ -212,3 +212,8 @@ def test_hourly_stream_starts_over_where_the_answer_lost_its_files(spark, fresh_
     streams.stream_hourly_mean_passengers(spark, source)
     _lose_files(spark, streams.HOURLY_ANSWER_TABLE)
     assert _same_rows(streams.stream_hourly_mean_passengers(spark, source), questions.hourly_mean_passengers(spark, source))
+
+
+def test_monthly_stream_answers_without_silver_rows(spark, fresh_dir):
+    spark.sql(f"DROP TABLE IF EXISTS {streams.MONTHLY_ANSWER_TABLE}")
+    assert streams.stream_monthly_mean_total(spark, _uncounted_deliveries(spark, fresh_dir)).isEmpty()
