@@ -217,3 +217,8 @@ def test_hourly_stream_starts_over_where_the_answer_lost_its_files(spark, fresh_
 def test_monthly_stream_answers_without_silver_rows(spark, fresh_dir):
     spark.sql(f"DROP TABLE IF EXISTS {streams.MONTHLY_ANSWER_TABLE}")
     assert streams.stream_monthly_mean_total(spark, _uncounted_deliveries(spark, fresh_dir)).isEmpty()
+
+
+def test_burst_stream_answers_without_silver_rows(spark, fresh_dir):
+    spark.sql(f"DROP TABLE IF EXISTS {streams.ZONE_BURSTS_TABLE}")
+    assert streams.stream_zone_bursts(spark, _uncounted_deliveries(spark, fresh_dir)).isEmpty()
